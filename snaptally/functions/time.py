@@ -42,4 +42,4 @@ def millis_between(later: str | Column, earlier: str | Column) -> Column:
     """Whole milliseconds from ``earlier`` to ``later`` (negative if reversed)."""
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.timestampdiff("MILLISECOND", b, a)
+    return F.timestamp_diff("MILLISECOND", b, a)
