@@ -131,3 +131,46 @@ def describe_snapshots(spark: SparkSession, folder: str, preview: int = 20) -> d
 def snapshot_schema_profile(spark: SparkSession, root: str, snapshot_dir: str | None = None) -> DataFrame:
     folder = write_snapshots(spark, root, SNAPSHOTS, snapshot_dir)
     return profile_json_fields(spark, folder, list(SNAPSHOTS))
+
+
+# --- reference SQL (DuckDB, over views named like the stored tables) ---------
+
+CATEGORY_RESOURCE_LISTING_SQL = """
+SELECT c.categoryId, c.categoryName, r.resourceId, r.resourceName, r.providerId, r.promotion,
+       r.createdAt
+FROM categories c JOIN resources r ON c.categoryId = r.categoryId
+"""
+
+EXPLORE_CATALOG_SQL = CATEGORY_RESOURCE_LISTING_SQL
+
+LATEST_RESOURCE_SNAPSHOT_SQL = """
+SELECT resourceId, resourceName, categoryId, providerId, promotion, createdAt, versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY resourceId ORDER BY createdAt DESC NULLS LAST,
+               resourceName ASC NULLS FIRST, categoryId ASC NULLS FIRST,
+               providerId ASC NULLS FIRST, promotion ASC NULLS FIRST) AS rn,
+           COUNT(*) OVER (PARTITION BY resourceId) AS versions
+    FROM resources WHERE resourceId IS NOT NULL
+) WHERE rn = 1
+"""
+
+RESOURCE_CHANGE_HISTORY_SQL = """
+WITH o AS (
+    SELECT resourceId, resourceName, categoryId, providerId, promotion, createdAt,
+           lag(resourceName) OVER w AS pn, lag(categoryId) OVER w AS pc,
+           lag(providerId) OVER w AS pp, lag(promotion) OVER w AS pr,
+           row_number() OVER w AS rn
+    FROM resources WHERE resourceId IS NOT NULL
+    WINDOW w AS (PARTITION BY resourceId ORDER BY createdAt ASC NULLS FIRST,
+                 resourceName ASC NULLS FIRST, categoryId ASC NULLS FIRST,
+                 providerId ASC NULLS FIRST, promotion ASC NULLS FIRST)
+), v AS (
+    SELECT * FROM o
+    WHERE rn = 1 OR NOT (resourceName IS NOT DISTINCT FROM pn AND categoryId IS NOT DISTINCT FROM pc
+                         AND providerId IS NOT DISTINCT FROM pp AND promotion IS NOT DISTINCT FROM pr)
+)
+SELECT resourceId, CAST(row_number() OVER (PARTITION BY resourceId ORDER BY rn) AS INTEGER) AS version,
+       resourceName, categoryId, providerId, promotion, createdAt AS valid_from,
+       lead(createdAt) OVER (PARTITION BY resourceId ORDER BY rn) AS valid_to,
+       lead(createdAt) OVER (PARTITION BY resourceId ORDER BY rn) IS NULL AS is_current
+FROM v
+"""

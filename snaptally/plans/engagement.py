@@ -385,3 +385,235 @@ def co_engaged_resource_pairs(spark: SparkSession, root: str, min_users: int = 2
     return pairs.where(F.col("users") >= min_users).select(
         F.col("item_a").alias("resource_a"), F.col("item_b").alias("resource_b"), "users"
     )
+
+
+# --- reference SQL (DuckDB, over views named like the stored tables) ---------
+
+_DAY = "CAST(eventProcessingTime AS DATE)"
+_COUNTRY = "NULLIF(UPPER(TRIM(countryCode)), '')"
+
+RESOURCES_WITHOUT_EVENTS_SQL = """
+SELECT resourceId, COUNT(*) AS "rows", MIN(createdAt) AS first_created
+FROM resources r
+WHERE resourceId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM resource_events e WHERE e.resourceId = r.resourceId)
+GROUP BY 1
+"""
+
+ORPHAN_EVENTS_SQL = """
+SELECT resourceId, CASE WHEN resourceId IS NULL THEN 'null' ELSE 'unknown' END AS reason,
+       COUNT(*) AS events, MIN(eventProcessingTime) AS first_seen, MAX(eventProcessingTime) AS last_seen
+FROM resource_events e
+WHERE resourceId IS NULL
+   OR NOT EXISTS (SELECT 1 FROM resources r WHERE r.resourceId = e.resourceId)
+GROUP BY 1
+"""
+
+CATEGORY_CATALOG_SUMMARY_SQL = """
+WITH s AS (
+    SELECT categoryId, COUNT(DISTINCT resourceId) AS resources, COUNT(*) AS "rows",
+           COUNT(*) FILTER (WHERE promotion) AS promoted_rows,
+           COUNT(DISTINCT providerId) AS providers
+    FROM resources GROUP BY 1
+)
+SELECT s.*, COALESCE(s.categoryId IN (SELECT categoryId FROM categories WHERE categoryId IS NOT NULL),
+                     false) AS named
+FROM s
+"""
+
+RESOURCE_ENGAGEMENT_TOTALS_SQL = """
+WITH ids AS (SELECT DISTINCT resourceId FROM resources WHERE resourceId IS NOT NULL),
+t AS (
+    SELECT resourceId, COUNT(*) AS events, COUNT(DISTINCT eventId) AS event_ids,
+           COUNT(DISTINCT userId) AS users, MIN(eventProcessingTime) AS first_seen,
+           MAX(eventProcessingTime) AS last_seen
+    FROM resource_events GROUP BY 1
+)
+SELECT ids.resourceId, COALESCE(t.events, 0) AS events, COALESCE(t.event_ids, 0) AS event_ids,
+       COALESCE(t.users, 0) AS users, t.first_seen, t.last_seen
+FROM ids LEFT JOIN t ON ids.resourceId = t.resourceId
+"""
+
+CATEGORY_DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(e.eventProcessingTime AS DATE) AS day, r.categoryId, COUNT(*) AS events,
+       COUNT(DISTINCT e.userId) AS users
+FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+GROUP BY 1, 2
+"""
+
+COUNTRY_DAILY_EVENT_COUNTS_SQL = f"""
+SELECT {_DAY} AS day, {_COUNTRY} AS country, COUNT(*) AS events, COUNT(DISTINCT userId) AS users
+FROM resource_events GROUP BY 1, 2
+"""
+
+PROVIDER_DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(e.eventProcessingTime AS DATE) AS day, r.providerId, COUNT(*) AS events,
+       COUNT(DISTINCT e.resourceId) AS resources, COUNT(DISTINCT e.userId) AS users
+FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+GROUP BY 1, 2
+"""
+
+PROMOTION_DAILY_SHARE_SQL = """
+SELECT day, events, promoted, unknown, CAST(promoted AS DOUBLE) / events AS share FROM (
+    SELECT CAST(e.eventProcessingTime AS DATE) AS day, COUNT(*) AS events,
+           COUNT(*) FILTER (WHERE r.promotion) AS promoted,
+           COUNT(*) FILTER (WHERE r.promotion IS NULL) AS unknown
+    FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+    GROUP BY 1
+)
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS day, COUNT(DISTINCT userId) AS users, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE userId IS NULL) AS anonymous
+FROM resource_events GROUP BY 1
+"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+SELECT userId, {_DAY} AS day, COUNT(*) AS events, COUNT(DISTINCT resourceId) AS resources,
+       MIN(eventProcessingTime) AS first_seen, MAX(eventProcessingTime) AS last_seen
+FROM resource_events WHERE userId IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT date_trunc('hour', eventProcessingTime) AS hour, COUNT(*) AS events,
+       COUNT(DISTINCT eventId) AS event_ids, COUNT(DISTINCT resourceId) AS resources
+FROM resource_events GROUP BY 1
+"""
+
+EVENT_ARRIVAL_LAG_SQL = f"""
+WITH l AS (
+    SELECT {_DAY} AS day, epoch_ms(eventProcessingTime) - epoch_ms(eventTime) AS lag
+    FROM resource_events WHERE eventTime IS NOT NULL
+), r AS (
+    SELECT day, lag, row_number() OVER (PARTITION BY day ORDER BY lag) AS rn,
+           COUNT(*) OVER (PARTITION BY day) AS n
+    FROM l
+)
+SELECT day, COUNT(*) AS "rows", MIN(lag) AS min_ms, MAX(lag) AS max_ms,
+       AVG(lag)::DOUBLE AS mean_ms,
+       MIN(lag) FILTER (WHERE rn >= CEIL(n * 0.5)) AS p50_ms,
+       MIN(lag) FILTER (WHERE rn >= CEIL(n * 0.99)) AS p99_ms
+FROM r GROUP BY 1
+"""
+
+LATE_EVENTS_SQL = """
+SELECT eventId, resourceId, userId, eventTime, eventProcessingTime,
+       CASE WHEN eventTime > eventProcessingTime THEN 'future' ELSE 'late' END AS kind,
+       CAST(trunc((epoch_ms(eventProcessingTime) - epoch_ms(eventTime)) / 1000.0) AS BIGINT) AS lag_seconds
+FROM resource_events
+WHERE eventTime IS NOT NULL
+  AND (eventTime < eventProcessingTime - INTERVAL 1 HOUR OR eventTime > eventProcessingTime)
+"""
+
+DUPLICATE_EVENT_IDS_SQL = f"""
+WITH d AS (
+    SELECT eventId, COUNT(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM resource_events WHERE eventId IS NOT NULL) GROUP BY 1
+)
+SELECT e.eventId, COUNT(*) AS "rows", MAX(d.distinct_rows) AS distinct_rows,
+       COUNT(DISTINCT eventProcessingTime) AS stamps, MIN(eventProcessingTime) AS first_seen,
+       MAX(eventProcessingTime) AS last_seen, COUNT(DISTINCT {_DAY}) AS days
+FROM resource_events e JOIN d ON e.eventId = d.eventId
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT eventId, eventTime, eventProcessingTime, resourceId, userId, countryCode, copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY eventProcessingTime ASC NULLS FIRST,
+               eventTime ASC NULLS FIRST, resourceId ASC NULLS FIRST, userId ASC NULLS FIRST,
+               countryCode ASC NULLS FIRST) AS rn,
+           COUNT(*) OVER (PARTITION BY eventId) AS copies
+    FROM resource_events WHERE eventId IS NOT NULL
+) WHERE rn = 1
+"""
+
+COUNTRY_TOP_RESOURCES_SQL = f"""
+WITH c AS (
+    SELECT {_COUNTRY} AS country, resourceId, COUNT(*) AS events
+    FROM resource_events WHERE resourceId IS NOT NULL GROUP BY 1, 2
+)
+SELECT country, CAST(rank AS INTEGER) AS rank, resourceId, events FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY events DESC, resourceId ASC NULLS FIRST) AS rank
+    FROM c
+) WHERE rank <= 5
+"""
+
+ENGAGEMENT_BY_AGE_BAND_SQL = """
+WITH ages AS (
+    SELECT userId, MAX(age) AS age FROM app_users WHERE userId IS NOT NULL GROUP BY 1
+    HAVING COUNT(DISTINCT age) = 1 AND COUNT(*) FILTER (WHERE age IS NULL) = 0
+), b AS (
+    SELECT e.userId,
+           CASE WHEN a.age IS NULL THEN 'unknown'
+                WHEN a.age BETWEEN 13 AND 17 THEN '13-17'
+                WHEN a.age BETWEEN 18 AND 24 THEN '18-24'
+                WHEN a.age BETWEEN 25 AND 34 THEN '25-34'
+                WHEN a.age BETWEEN 35 AND 44 THEN '35-44'
+                WHEN a.age BETWEEN 45 AND 54 THEN '45-54'
+                WHEN a.age BETWEEN 55 AND 64 THEN '55-64'
+                WHEN a.age BETWEEN 65 AND 120 THEN '65+'
+                ELSE 'invalid' END AS band
+    FROM resource_events e LEFT JOIN ages a ON e.userId = a.userId
+)
+SELECT band, COUNT(*) AS events, COUNT(DISTINCT userId) AS users FROM b GROUP BY 1
+"""
+
+USER_SESSIONS_SQL = """
+WITH f AS (
+    SELECT userId, eventProcessingTime AS ts, resourceId,
+           CASE WHEN lag(eventProcessingTime) OVER w IS NULL
+                  OR eventProcessingTime > lag(eventProcessingTime) OVER w + INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS new
+    FROM resource_events WHERE userId IS NOT NULL
+    WINDOW w AS (PARTITION BY userId ORDER BY eventProcessingTime
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), g AS (
+    SELECT *, SUM(new) OVER (PARTITION BY userId ORDER BY ts, new DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    FROM f
+)
+SELECT userId, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS events,
+       COUNT(DISTINCT resourceId) AS resources
+FROM g GROUP BY userId, sid
+"""
+
+RESOURCE_UNIQUE_USERS_SQL = """
+SELECT resourceId, COUNT(DISTINCT userId) AS users, COUNT(*) AS events
+FROM resource_events WHERE resourceId IS NOT NULL GROUP BY 1
+"""
+
+_DAILY_RESOURCE_COUNTS = f"""
+    SELECT resourceId, {_DAY} AS day, COUNT(*) AS n
+    FROM resource_events WHERE resourceId IS NOT NULL GROUP BY 1, 2
+"""
+
+RESOURCE_DAILY_CHANGE_SQL = f"""
+WITH c AS ({_DAILY_RESOURCE_COUNTS})
+SELECT c.resourceId, c.day, c.n, COALESCE(p.n, 0) AS prev, c.n - COALESCE(p.n, 0) AS change
+FROM c LEFT JOIN c p ON p.resourceId = c.resourceId AND p.day = c.day - 1
+"""
+
+CO_ENGAGED_RESOURCE_PAIRS_SQL = """
+WITH u AS (
+    SELECT DISTINCT userId, resourceId FROM resource_events
+    WHERE userId IS NOT NULL AND resourceId IS NOT NULL
+)
+SELECT a.resourceId AS resource_a, b.resourceId AS resource_b, COUNT(*) AS users
+FROM u a JOIN u b ON a.userId = b.userId AND a.resourceId < b.resourceId
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+TRENDING_DECAY_SCORES_SQL = f"""
+WITH c AS ({_DAILY_RESOURCE_COUNTS}),
+last AS (SELECT MAX({_DAY}) AS ld FROM resource_events),
+f AS (SELECT resourceId, MIN(day) AS fd FROM c GROUP BY 1),
+g AS (
+    SELECT f.resourceId, CAST(unnest(generate_series(f.fd, last.ld, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM f, last
+)
+SELECT g.resourceId, g.day, COALESCE(MAX(CASE WHEN c.day = g.day THEN c.n END), 0) AS n,
+       SUM(c.n * POWER(0.5, g.day - c.day)) AS score
+FROM g JOIN c ON c.resourceId = g.resourceId AND c.day <= g.day
+GROUP BY 1, 2
+"""

@@ -244,3 +244,79 @@ def processing_vs_event_day(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(event_day > day).alias("later"),
         F.count_if(F.col("eventTime").isNull()).alias("no_event_time"),
     )
+
+
+# --- reference SQL (DuckDB, over views named like the stored tables) ---------
+
+_COUNTS = """
+    SELECT CAST(e.eventProcessingTime AS DATE) AS day, r.categoryId, r.resourceId,
+           COUNT(e.eventId) AS n
+    FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+    GROUP BY 1, 2, 3
+"""
+
+DAILY_RESOURCE_EVENT_COUNTS_SQL = _COUNTS
+
+TOP_DAILY_RESOURCE_GROUPS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, day, categoryId, resourceId, n FROM (
+    SELECT row_number() OVER (ORDER BY n DESC, day ASC NULLS FIRST,
+               categoryId ASC NULLS FIRST, resourceId ASC NULLS FIRST) AS rank, *
+    FROM ({_COUNTS})
+) WHERE rank <= 10
+"""
+
+EVENTS_WITH_RESOURCES_SQL = """
+SELECT e.eventId, e.eventTime, e.eventProcessingTime, e.resourceId, e.userId, e.countryCode,
+       r.resourceName, r.categoryId, r.providerId, r.promotion, r.createdAt
+FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+"""
+
+DISTINCT_CATEGORY_NAMES_SQL = "SELECT DISTINCT categoryId, categoryName FROM categories"
+
+CATEGORY_NAME_CONFLICTS_SQL = """
+WITH ids AS (
+    SELECT categoryId FROM categories WHERE categoryId IS NOT NULL
+    UNION SELECT categoryId FROM resources WHERE categoryId IS NOT NULL
+), names AS (
+    SELECT categoryId,
+           COUNT(DISTINCT categoryName) + MAX(CASE WHEN categoryName IS NULL THEN 1 ELSE 0 END) AS names,
+           MAX(categoryName) AS name
+    FROM categories WHERE categoryId IS NOT NULL GROUP BY 1
+), used AS (
+    SELECT categoryId, COUNT(*) AS resources FROM resources WHERE categoryId IS NOT NULL GROUP BY 1
+)
+SELECT i.categoryId, CAST(COALESCE(n.names, 0) AS BIGINT) AS names,
+       CASE WHEN n.names = 1 THEN n.name END AS categoryName,
+       COALESCE(n.names, 0) > 1 AS ambiguous,
+       CAST(COALESCE(u.resources, 0) AS BIGINT) AS resources
+FROM ids i LEFT JOIN names n ON i.categoryId = n.categoryId
+LEFT JOIN used u ON i.categoryId = u.categoryId
+"""
+
+DUPLICATE_RESOURCE_ROWS_SQL = """
+WITH d AS (
+    SELECT resourceId, COUNT(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM resources WHERE resourceId IS NOT NULL) GROUP BY 1
+)
+SELECT r.resourceId, COUNT(*) AS "rows", MAX(d.distinct_rows) AS distinct_rows,
+       COUNT(DISTINCT r.resourceName) AS names,
+       MIN(r.createdAt) AS first_created, MAX(r.createdAt) AS last_created
+FROM resources r JOIN d ON r.resourceId = d.resourceId
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+DAILY_TOP_RESOURCES_PER_CATEGORY_SQL = f"""
+SELECT day, categoryId, CAST(rank AS INTEGER) AS rank, resourceId, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, categoryId
+                                 ORDER BY n DESC, resourceId ASC NULLS FIRST) AS rank
+    FROM ({_COUNTS})
+) WHERE rank <= 10
+"""
+
+PROCESSING_VS_EVENT_DAY_SQL = """
+SELECT CAST(eventProcessingTime AS DATE) AS day, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE CAST(eventTime AS DATE) < CAST(eventProcessingTime AS DATE)) AS earlier,
+       COUNT(*) FILTER (WHERE CAST(eventTime AS DATE) > CAST(eventProcessingTime AS DATE)) AS later,
+       COUNT(*) FILTER (WHERE eventTime IS NULL) AS no_event_time
+FROM resource_events GROUP BY 1
+"""
