@@ -52,7 +52,7 @@ class EntitySpec:
         return [(name, F.col(f"_c_{name}"), F.col(f"_k_{name}")) for name, _ in self.fields]
 
     def table_ok(self) -> Column:
-        result = F.col("fields").isNotNull()
+        result = F.col("is_object")
         for _, _, ok in self.converted():
             result = result & ok
         return result
@@ -154,3 +154,9 @@ def with_field_columns(df: DataFrame) -> DataFrame:
         converted += [value.alias(f"_c_{name}"), ok.alias(f"_k_{name}")]
     return with_types.select("*", *converted)
 
+
+
+def helper_columns() -> list[str]:
+    """The per-field variant, schema and type columns: needed to judge a
+    delivery, not afterwards."""
+    return [f"_{k}_{n}" for n in field_names() for k in "vst"]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptally.entities import SPECS, by_entity, with_field_columns
+from snaptally.entities import SPECS, by_entity, helper_columns, with_field_columns
 from snaptally.functions.payload import field, json_type, payload_fields, stamped_payload
 from snaptally.functions.time import local_day, processing_day, truncate_ms
 from snaptally.schemas import DELIVERY_KEY
@@ -41,26 +41,35 @@ def document_id(entity="entity", source="source", seq="seq"):
 def validate(deliveries: DataFrame) -> DataFrame:
     """Adds the parsed fields and each store's verdict to every delivery.
 
-    Columns added: fields (map<string,variant>), stamp, is_object, record_id,
-    table_ok, archive_ok, document_ok, rejected_fields.
+    Columns added: fields (map<string,variant>), stamp, is_object, stamped
+    (the stamped payload as JSON text), record_id, table_ok, archive_ok,
+    document_ok, rejected_fields, and per-field helper columns.
     """
     entity = F.col("entity")
-    parsed = deliveries.withColumn("fields", payload_fields("payload")).withColumn(
-        "stamp", truncate_ms("createdAt")
+    parsed = (
+        deliveries.withColumn("fields", payload_fields("payload"))
+        .withColumn("stamp", truncate_ms("createdAt"))
+        .withColumn("is_object", F.col("fields").isNotNull())
     )
-    m = F.col("fields")
     typed = with_field_columns(parsed)
     record_id = by_entity(entity, lambda spec: spec.record_id())
-    judged = typed.select(
+    m = F.col("fields")
+    return typed.select(
         "*",
-        m.isNotNull().alias("is_object"),
+        F.when(m.isNotNull(), stamped_payload(m, F.col("stamp"))).alias("stamped"),
         F.when(m.isNotNull(), record_id).alias("record_id"),
         F.coalesce(by_entity(entity, lambda spec: spec.table_ok()), F.lit(False)).alias("table_ok"),
         (m.isNotNull() & record_id.isNotNull()).alias("archive_ok"),
         m.isNotNull().alias("document_ok"),
         by_entity(entity, lambda spec: spec.rejected_fields()).alias("rejected_fields"),
     )
-    return judged
+
+
+def slim(validated: DataFrame) -> DataFrame:
+    """The validated deliveries without the parsed map and per-field helpers:
+    what the stores, receipts and dead letters read. This is the form worth
+    caching, as variant columns make cached batches very large."""
+    return validated.drop("fields", *helper_columns())
 
 
 def receipts(validated: DataFrame, table_written=True, archive_written=True, document_written=True) -> DataFrame:
@@ -125,7 +134,7 @@ def archive_rows(validated: DataFrame, tz: str = "UTC") -> DataFrame:
         "entity",
         local_day("createdAt", tz).alias("day"),
         F.col("record_id").alias("id"),
-        stamped_payload(F.col("fields"), F.col("stamp")).alias("payload"),
+        F.col("stamped").alias("payload"),
         "createdAt",
         "source",
         "seq",
@@ -139,7 +148,7 @@ def document_rows(validated: DataFrame) -> DataFrame:
         "entity",
         "source",
         "seq",
-        stamped_payload(F.col("fields"), F.col("stamp")).alias("doc"),
+        F.col("stamped").alias("doc"),
     )
 
 
@@ -202,9 +211,7 @@ def dead_letters(spark: SparkSession, root: str, out_dir: str | None = None, bat
 
 def stamp_payloads(spark: SparkSession, root: str) -> DataFrame:
     v = _validated(spark, root).where(F.col("is_object"))
-    return v.select(
-        *DELIVERY_KEY, F.col("stamp"), stamped_payload(F.col("fields"), F.col("stamp")).alias("payload")
-    )
+    return v.select(*DELIVERY_KEY, F.col("stamp"), F.col("stamped").alias("payload"))
 
 
 def project_event_rows(spark: SparkSession, root: str) -> DataFrame:
