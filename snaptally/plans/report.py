@@ -68,14 +68,16 @@ def report_rows(
     categories: DataFrame,
     run_date: str | dt.date | None = None,
     k: int = 10,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """Report rows with their ``rank`` and counted ``day`` kept for ordering.
 
     position is the count, date the run date. Category names come from the
     distinct names in ``categories``, resource names from the resource's single
-    row; two candidates fail the job when the rows are computed.
+    row; two candidates fail the job when the rows are computed. ``top`` may be
+    the already computed :func:`top_groups`.
     """
-    top = top_groups(events, resources, k)
+    top = top if top is not None else top_groups(events, resources, k)
     named = guarded_lookup(
         top, categories, "categoryId", "categoryName", "categoryName",
         distinct_values=True, what="category name",
@@ -126,6 +128,17 @@ def render_report(rows: DataFrame, run_date: str | dt.date | None = None) -> Dat
 # --- jobs over a folder of stored tables ------------------------------------
 
 
+def _materialized_rows(spark: SparkSession, root: str, run: str, k: int) -> DataFrame:
+    """Report rows over the stored tables, with the top-k groups written once
+    to the shared folder: the rows and both name lookups read those at most k
+    rows instead of each re-aggregating every (day, resource) group."""
+    from snaptally.config import materialize
+
+    events, resources = read_events(spark, root), read_resources(spark, root)
+    top = materialize(top_groups(events, resources, k), "report_top_groups")
+    return report_rows(events, resources, read_categories(spark, root), run, k, top=top)
+
+
 def _resolved_run_date(spark: SparkSession, run_date):
     """One run date for both the rows and the file name (read once)."""
     if run_date is not None:
@@ -149,11 +162,8 @@ def top_resources_report(
 
     run = _resolved_run_date(spark, run_date)
     # At most k rows: cached so the published text and the returned rows come
-    # from one evaluation of the scan, join and top-k.
-    rows = report_rows(
-        read_events(spark, root), read_resources(spark, root), read_categories(spark, root),
-        run, k,
-    ).cache()
+    # from one evaluation of the name lookups.
+    rows = _materialized_rows(spark, root, run, k).cache()
     target = out_dir or work_dir(spark, "top_resources_report")
     published = rows.select("rank", report_line(*REPORT_COLUMNS).alias("line"))
     write_dated_text(published, target, run)
@@ -162,10 +172,7 @@ def top_resources_report(
 
 def report_text(spark: SparkSession, root: str, run_date: str | dt.date | None = None) -> DataFrame:
     run = _resolved_run_date(spark, run_date)
-    rows = report_rows(
-        read_events(spark, root), read_resources(spark, root), read_categories(spark, root), run
-    )
-    return render_report(rows, run)
+    return render_report(_materialized_rows(spark, root, run, 10), run)
 
 
 def top_daily_resource_groups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
