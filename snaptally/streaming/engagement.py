@@ -137,42 +137,59 @@ def streaming_event_dedup(
 ) -> DataFrame:
     """Pass on each event id's first arrival once, across batches and restarts.
 
-    Each batch is reduced to its first arrival per id, then ids already emitted
-    by earlier batches are removed with an anti-join against the output table
-    (its eventId column only). Output files are partitioned by batch_id and
-    overwritten per batch, so a replayed batch cannot emit an id twice.
+    A streaming aggregation keeps, per event id in the state store, the first
+    arrival seen so far (the least row by arrival stamp, then eventTime,
+    resourceId, userId, countryCode) and the first and last micro-batch times
+    that touched the id; ``current_timestamp()`` is the micro-batch's fixed
+    time, stored in the offset log, so a replayed batch sees the same value.
+    In update mode each batch hands over only the ids it touched; those whose
+    first batch is this one are new and are appended. The work per batch is
+    proportional to the batch, never to the ids emitted before. Output files
+    are partitioned by batch_id and overwritten per batch, so a replay cannot
+    emit an id twice.
     """
     out = out_dir or work_dir(spark, "streaming_event_dedup")
     table = f"{out}/result"
     stream = stream_table(spark, root, "resource_events", max_files_per_trigger)
+    order = F.struct(*[F.col(c) for c in FIRST_ARRIVAL_ORDER])
+    firsts = (
+        stream.where(F.col("eventId").isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy("eventId")
+        .agg(
+            F.min(order).alias("_first"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
+        )
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        configure(session)
-        order = F.struct(*[F.col(c) for c in FIRST_ARRIVAL_ORDER])
-        firsts = (
-            batch.where(F.col("eventId").isNotNull())
-            .groupBy("eventId")
-            .agg(F.min(order).alias("_first"))
-            .select("eventId", *[F.col(f"_first.{c}").alias(c) for c in FIRST_ARRIVAL_ORDER])
+        configure(batch.sparkSession)
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "eventId", *[F.col(f"_first.{c}").alias(c) for c in FIRST_ARRIVAL_ORDER]
         )
-        if _exists(session, table):
-            emitted = (
-                session.read.parquet(table)
-                .where(F.col("batch_id") < batch_id)
-                .select("eventId")
-            )
-            firsts = firsts.join(emitted, "eventId", "left_anti")
         (
-            firsts.select(*EVENT_COLUMNS, F.lit(int(batch_id)).cast("long").alias("batch_id"))
+            new.select(*EVENT_COLUMNS, F.lit(int(batch_id)).cast("long").alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(table)
         )
 
-    run_available(stream, handle, f"{out}/_checkpoint")
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    query = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(
+        "eventId string, eventTime timestamp_ntz, eventProcessingTime timestamp_ntz, "
+        "resourceId string, userId string, countryCode string, batch_id long"
+    ).parquet(table).select(*EVENT_COLUMNS)
 
 
 # --- event-time windows ---------------------------------------------------------
@@ -221,8 +238,3 @@ def streaming_event_time_windows(
         "hour timestamp_ntz, hour_end timestamp_ntz, events bigint, users_approx bigint"
     ).parquet(f"{out}/result")
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
