@@ -84,6 +84,11 @@ def scalar_text(value: Column, t: Column | None = None) -> Column:
 # ``t`` (computed once per field by the caller) and returns (value, ok).
 
 
+def strip_space(c: Column) -> Column:
+    """Text without leading or trailing white space (tabs and newlines too)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def _absent(t: Column) -> Column:
     return t.isNull() | (t == "null")
 
@@ -109,7 +114,7 @@ def as_utc_timestamp(v: Column, s: Column, t: Column) -> tuple[Column, Column]:
 def as_flag(v: Column, s: Column, t: Column) -> tuple[Column, Column]:
     """true, false, 1, 0, or text true/false/yes/no in any case with outer
     white space ignored. Missing or null gives null; anything else is rejected."""
-    word = F.lower(F.trim(v.cast("string")))
+    word = F.lower(strip_space(v.cast("string")))
     number = F.try_variant_get(v, "$", "double")
     parsed = (
         F.when(t == "boolean", F.try_variant_get(v, "$", "boolean"))
@@ -128,7 +133,7 @@ def as_whole_number(v: Column, s: Column, t: Column) -> tuple[Column, Column]:
     whole = F.when(_is_integral(s), F.try_variant_get(v, "$", "bigint")).otherwise(
         F.try_variant_get(v, "$", "double").try_cast("long")
     )
-    text = F.trim(v.cast("string"))
+    text = strip_space(v.cast("string"))
     parsed = F.when(t == "number", whole).when(
         (t == "string") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaptally.functions.payload import strip_space
 from snaptally.functions.time import millis_between, processing_day, utc_hour
 from snaptally.operators.joins import EVENT_COLUMNS, pair_counts_with_resources
 from snaptally.operators.percentiles import nearest_rank_percentiles
@@ -20,8 +21,9 @@ from snaptally.sources.tables import read_categories, read_events, read_resource
 
 
 def normalized_country(col: str = "countryCode"):
-    """Country code trimmed and upper-cased; empty or null gives null."""
-    c = F.upper(F.trim(F.col(col)))
+    """Country code without outer white space, upper-cased; empty or null
+    gives null."""
+    c = F.upper(strip_space(F.col(col)))
     return F.when(c != "", c)
 
 
@@ -390,7 +392,7 @@ def co_engaged_resource_pairs(spark: SparkSession, root: str, min_users: int = 2
 # --- reference SQL (DuckDB, over views named like the stored tables) ---------
 
 _DAY = "CAST(eventProcessingTime AS DATE)"
-_COUNTRY = "NULLIF(UPPER(TRIM(countryCode)), '')"
+_COUNTRY = r"NULLIF(UPPER(regexp_replace(countryCode, '^\s+|\s+$', '', 'g')), '')"
 
 RESOURCES_WITHOUT_EVENTS_SQL = """
 SELECT resourceId, COUNT(*) AS "rows", MIN(createdAt) AS first_created

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,51 +42,46 @@ def _interval_ms(spark: SparkSession, gap: str) -> int:
 def session_updates(gap_ms: int):
     """The stateful step, as a function for ``applyInPandasWithState``."""
 
+    columns = ["userId", "session_start_ms", "session_end_ms", "events", "resources"]
+
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.hasTimedOut:
             start, end, events, resources = state.get
             state.remove()
-            yield pd.DataFrame(
-                {"userId": [user], "session_start_ms": [start], "session_end_ms": [end],
-                 "events": [events], "resources": [len(resources)]}
-            )
+            yield pd.DataFrame([(user, start, end, events, len(resources))], columns=columns)
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("ts_ms", kind="stable")
-        ts = rows["ts_ms"].to_numpy()
-        previous = pd.Series(ts).shift(1).to_numpy()
-        if state.exists:
-            start, end, events, resources = state.get
-            previous[0] = end
-        new = pd.isna(previous) | (ts > previous + gap_ms)
-        session = new.cumsum()  # 0 = continues the open session from state
-        rows = rows.assign(_s=session)
-        summary = rows.groupby("_s").agg(
-            start=("ts_ms", "min"), end=("ts_ms", "max"), events=("ts_ms", "size"),
-        )
-        sets = rows.dropna(subset=["resourceId"]).groupby("_s")["resourceId"].agg(lambda s: set(s))
+        rows = pd.concat(list(batches), ignore_index=True)
+        ts = rows["ts_ms"].to_numpy(dtype=np.int64)
+        order = np.argsort(ts, kind="stable")
+        ts = ts[order]
+        res = rows["resourceId"].to_numpy(dtype=object)[order]
+        # Row i starts a session when it is more than the gap after row i-1;
+        # the first row continues the stored session when it is close enough.
+        starts = np.flatnonzero(np.diff(ts) > gap_ms) + 1
+        bounds = np.concatenate(([0], starts, [len(ts)]))
         closed = []
-        if state.exists and 0 in summary.index:
-            carried = set(resources) | sets.get(0, set())
-            summary.loc[0, "start"] = start
-            summary.loc[0, "events"] = summary.loc[0, "events"] + events
-            sets.loc[0] = carried
-        elif state.exists:
-            # The first new row starts a new session: the stored one is closed.
-            closed.append((start, end, events, len(resources)))
-        ids = list(summary.index)
-        for s in ids[:-1]:
-            r = summary.loc[s]
-            closed.append((int(r["start"]), int(r["end"]), int(r["events"]), len(sets.get(s, set()))))
-        last = summary.loc[ids[-1]]
-        open_set = sorted(sets.get(ids[-1], set()))
-        state.update((int(last["start"]), int(last["end"]), int(last["events"]), open_set))
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(last["end"]) + gap_ms, watermark + 1))
+        if state.exists:
+            o_start, o_end, o_events, o_res = state.get
+            open_ = [o_start, o_end, o_events, set(o_res)]
+            if ts[0] > o_end + gap_ms:
+                closed.append((user, o_start, o_end, o_events, len(open_[3])))
+                open_ = None
+        else:
+            open_ = None
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            seen = {r for r in res[a:b] if r is not None}
+            if open_ is None:
+                open_ = [int(ts[a]), int(ts[b - 1]), int(b - a), seen]
+            elif a == 0:
+                open_ = [open_[0], int(ts[b - 1]), open_[2] + int(b - a), open_[3] | seen]
+            else:
+                closed.append((user, open_[0], open_[1], open_[2], len(open_[3])))
+                open_ = [int(ts[a]), int(ts[b - 1]), int(b - a), seen]
+        state.update((open_[0], open_[1], open_[2], sorted(open_[3])))
+        state.setTimeoutTimestamp(max(open_[1] + gap_ms, state.getCurrentWatermarkMs() + 1))
         if closed:
-            yield pd.DataFrame(
-                closed, columns=["session_start_ms", "session_end_ms", "events", "resources"]
-            ).assign(userId=user)[["userId", "session_start_ms", "session_end_ms", "events", "resources"]]
+            yield pd.DataFrame(closed, columns=columns)
 
     return step
 
