@@ -32,7 +32,14 @@ def normalized_country(col: str = "countryCode"):
 
 def resources_without_events(spark: SparkSession, root: str) -> DataFrame:
     resources = read_resources(spark, root).where(F.col("resourceId").isNotNull())
-    seen = read_events(spark, root).select("resourceId").where(F.col("resourceId").isNotNull())
+    # Distinct ids first: map-side partial dedup shrinks the events side to one
+    # row per id and task before the anti-join shuffles it.
+    seen = (
+        read_events(spark, root)
+        .select("resourceId")
+        .where(F.col("resourceId").isNotNull())
+        .distinct()
+    )
     return (
         resources.join(seen, "resourceId", "left_anti")
         .groupBy("resourceId")
@@ -42,14 +49,25 @@ def resources_without_events(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
     """Events the report cannot count: null or unknown resource id."""
-    events = read_events(spark, root)
+    # Summarise per resourceId first, so the anti-join moves one row per id
+    # (a hot resource included) instead of every event.
+    per_id = (
+        read_events(spark, root)
+        .groupBy("resourceId")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min("eventProcessingTime").alias("first_seen"),
+            F.max("eventProcessingTime").alias("last_seen"),
+        )
+    )
     known = read_resources(spark, root).select("resourceId").where(F.col("resourceId").isNotNull())
-    orphans = events.join(known, "resourceId", "left_anti")
-    return orphans.groupBy("resourceId").agg(
+    orphans = per_id.join(known, "resourceId", "left_anti")
+    return orphans.select(
+        "resourceId",
         F.when(F.col("resourceId").isNull(), "null").otherwise("unknown").alias("reason"),
-        F.count(F.lit(1)).alias("events"),
-        F.min("eventProcessingTime").alias("first_seen"),
-        F.max("eventProcessingTime").alias("last_seen"),
+        "events",
+        "first_seen",
+        "last_seen",
     )
 
 
