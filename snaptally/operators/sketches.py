@@ -36,11 +36,13 @@ def approx_distinct_with_exact_small(
         *(extra_aggs or []), F.approx_count_distinct(value, rsd).alias("_approx")
     )
     small = estimates.where(F.col("_approx") < exact_below).select(*group)
+    # Distinct (group, value) pairs first: partial dedup on the map side means
+    # a hot group reaches the join as its distinct values, not as raw rows.
+    pairs = df.where(F.col(value).isNotNull()).select(*group, value).distinct()
     exact = (
-        df.where(F.col(value).isNotNull())
-        .join(small, group, "left_semi")
+        pairs.join(small, group, "left_semi")
         .groupBy(*group)
-        .agg(F.count_distinct(value).alias("_exact"))
+        .agg(F.count(F.lit(1)).alias("_exact"))
     )
     # null-safe join keys: a null group key is a group of its own
     cond = [estimates[g].eqNullSafe(exact[g]) for g in group]

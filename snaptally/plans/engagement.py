@@ -297,7 +297,14 @@ def dedup_events(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     target = out_dir or work_dir(spark, "dedup_events")
     deduped = first_arrivals(read_events(spark, root)).withColumn("day", processing_day())
-    deduped.write.mode("overwrite").partitionBy("day").parquet(target)
+    # Range-partition by (day, eventId) so each task writes one or two day
+    # folders: a plain partitioned write would open a file per task and day.
+    (
+        deduped.repartitionByRange("day", "eventId")
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(target)
+    )
     return spark.read.parquet(target).select(*EVENT_COLUMNS, "copies")
 
 

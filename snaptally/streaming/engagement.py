@@ -49,18 +49,60 @@ def _update_counts(spark: SparkSession, root: str, out: str, top_k: int | None):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        refresh_rollup(batch_resource_counts(batch, resources), batch_id, out, "day", _sum_counts)
+        touched = refresh_rollup(batch_resource_counts(batch, resources), batch_id, out, "day", _sum_counts)
         if top_k:
-            counts = read_result(spark, out, COUNT_COLUMNS)
-            top = top_k_global(counts, GROUP_ORDER, top_k).select(
-                F.col("rank").cast("int"), "day", "categoryId", "resourceId", "n"
-            )
-            # At most top_k rows: one small file replaced after every batch.
-            top.coalesce(1).write.mode("overwrite").parquet(f"{out}/top")
+            _refresh_top(batch.sparkSession, out, touched, batch_id, top_k)
 
     return handle
 
 
+def _refresh_top(spark: SparkSession, out: str, touched: DataFrame, batch_id: int, k: int) -> None:
+    """Republish the top-k after a batch without rescanning every group.
+
+    Counts only grow (events are appended), and only the touched days
+    changed, so the new top-k lies within the previous top-k (minus the
+    touched days, which are recomputed) plus the touched days' groups. The
+    result is written under ``top/batch_id=<id>``; readers take the latest.
+    """
+    path = f"{out}/top"
+    counts = read_result(spark, out, COUNT_COLUMNS).join(F.broadcast(touched), "day", "left_semi")
+    candidates = counts
+    previous = _latest_top(spark, path, before=batch_id)
+    if previous is not None:
+        kept = previous.select(*COUNT_COLUMNS).join(F.broadcast(touched), "day", "left_anti")
+        candidates = counts.unionByName(kept)
+    top = top_k_global(candidates, GROUP_ORDER, k).select(
+        F.col("rank").cast("int"), "day", "categoryId", "resourceId", "n",
+        F.lit(int(batch_id)).cast("long").alias("batch_id"),
+    )
+    # At most k rows: one small file per batch.
+    (
+        top.coalesce(1).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+TOP_SCHEMA = "rank int, day date, categoryId string, resourceId string, n bigint, batch_id bigint"
+
+
+def _latest_top(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The most recent published top-k (optionally from a batch before
+    ``before``), or None when none was published yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    tops = spark.read.schema(TOP_SCHEMA).parquet(path)
+    if before is not None:
+        tops = tops.where(F.col("batch_id") < before)
+    latest = tops.agg(F.max("batch_id").alias("batch_id"))
+    # ``latest`` is a single row, so broadcasting it is bounded.
+    chosen = tops.join(F.broadcast(latest), "batch_id", "left_semi")
+    return chosen
+
+
 def streaming_daily_resource_counts(
     spark: SparkSession, root: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -81,7 +123,7 @@ def streaming_top_resources(
     out = out_dir or work_dir(spark, "streaming_top_resources")
     stream = stream_table(spark, root, "resource_events", max_files_per_trigger)
     run_available(stream, _update_counts(spark, root, out, k), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/top").select("rank", "day", "categoryId", "resourceId", "n")
+    return _latest_top(spark, f"{out}/top").select("rank", "day", "categoryId", "resourceId", "n")
 
 
 # --- ingest health --------------------------------------------------------------

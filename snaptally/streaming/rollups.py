@@ -40,20 +40,24 @@ def refresh_rollup(
     root: str,
     day: str,
     rollup: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> DataFrame:
     """Store ``facts`` of one batch and recompute the touched ``day`` partitions
-    of ``<root>/result`` with ``rollup`` (facts -> result rows with ``day``)."""
+    of ``<root>/result`` with ``rollup`` (facts -> result rows with ``day``).
+    Returns the touched days."""
     spark = facts.sparkSession
     facts_path = f"{root}/facts"
     result_path = f"{root}/result"
     tagged = facts.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     _write_partitions(tagged, facts_path, [day, "batch_id"])
-    # The days of this batch: a handful of values, bounded by the batch's
-    # time span, so broadcasting them to prune the facts read is bounded.
-    touched = facts.select(day).distinct()
-    stored = spark.read.parquet(facts_path).drop("batch_id")
+    stored_all = spark.read.parquet(facts_path)
+    # The days of this batch, read back from the facts just written (a
+    # partition listing, not a recomputation of the batch): a handful of
+    # values bounded by the batch's time span, so broadcasting them is bounded.
+    touched = stored_all.where(F.col("batch_id") == int(batch_id)).select(day).distinct()
+    stored = stored_all.drop("batch_id")
     affected = stored.join(F.broadcast(touched), day, "left_semi")
     _write_partitions(rollup(affected), result_path, [day])
+    return touched
 
 
 def run_available(
