@@ -135,7 +135,9 @@ def _health_facts(batch: DataFrame) -> DataFrame:
     parsed = with_field_columns(batch.withColumn("fields", payload_fields("payload")))
     record_id = by_entity(F.col("entity"), lambda spec: spec.record_id())
     return parsed.select(
-        processing_day("createdAt").alias("day"),
+        # Facts are kept and recomputed per arrival hour, so a micro-batch
+        # re-reads only the hours it touched.
+        F.date_format("createdAt", "yyyyMMddHH").alias("hour_key"),
         utc_hour("createdAt").alias("hour"),
         "entity",
         "source",
@@ -147,7 +149,7 @@ def _health_facts(batch: DataFrame) -> DataFrame:
 
 def _health_rollup(facts: DataFrame) -> DataFrame:
     delivery = F.struct("source", "seq")
-    return facts.groupBy("day", "hour", "entity").agg(
+    return facts.groupBy("hour_key", "hour", "entity").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(delivery).alias("deliveries"),
         F.count_distinct(F.when(F.col("not_object"), delivery)).alias("not_object"),
@@ -165,7 +167,7 @@ def streaming_ingest_health(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        refresh_rollup(_health_facts(batch), batch_id, out, "day", _health_rollup)
+        refresh_rollup(_health_facts(batch), batch_id, out, "hour_key", _health_rollup)
 
     run_available(stream, handle, f"{out}/_checkpoint")
     return read_result(spark, out, ["hour", "entity", "rows", "deliveries", "not_object", "no_id"])

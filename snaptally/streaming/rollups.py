@@ -41,9 +41,9 @@ def refresh_rollup(
     day: str,
     rollup: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Store ``facts`` of one batch and recompute the touched ``day`` partitions
-    of ``<root>/result`` with ``rollup`` (facts -> result rows with ``day``).
-    Returns the touched days."""
+    """Store ``facts`` of one batch and recompute the touched partitions of
+    ``<root>/result`` with ``rollup`` (facts -> result rows keeping the
+    partition column named by ``day``). Returns the touched partition values."""
     spark = facts.sparkSession
     facts_path = f"{root}/facts"
     result_path = f"{root}/result"
