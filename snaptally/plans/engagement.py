@@ -414,6 +414,68 @@ def co_engaged_resource_pairs(spark: SparkSession, root: str, min_users: int = 2
     )
 
 
+
+# --- cohorts and breakdowns ---------------------------------------------------
+
+
+def resource_retention_cohorts(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """Per resource and cohort week (the Monday of each user's first
+    engagement with the resource): cohort size and how many of those users
+    engaged with it again 1..``weeks`` weeks later.
+
+    Activity is first reduced to distinct (resource, user, week) rows; the
+    first week comes from a window over each (resource, user), so a hot
+    resource is spread over its users rather than held by one task.
+    """
+    events = read_events(spark, root).where(
+        F.col("resourceId").isNotNull() & F.col("userId").isNotNull()
+    )
+    activity = events.select(
+        "resourceId", "userId", F.date_trunc("week", processing_day()).cast("date").alias("week")
+    ).distinct()
+    first = F.min("week").over(Window.partitionBy("resourceId", "userId"))
+    offsets = activity.select(
+        "resourceId",
+        "userId",
+        first.alias("cohort_week"),
+        (F.datediff("week", first) / 7).cast("int").alias("offset"),
+    )
+    counts = offsets.groupBy("resourceId", "cohort_week").agg(
+        F.count_if(F.col("offset") == 0).alias("users"),
+        *[F.count_if(F.col("offset") == w).alias(f"week_{w}") for w in range(1, weeks + 1)],
+    )
+    return counts
+
+
+def category_country_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Events per processing day, category and normalized client country,
+    over (event, resources row) pairs."""
+    pairs = _paired_daily_by(spark, root, ["categoryId"], normalized_country().alias("country"))
+    return pairs.groupBy("day", "categoryId", "country").agg(
+        F.sum("_events").cast("long").alias("events")
+    )
+
+
+def provider_top_resources(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k resources with the most paired events for each provider over all
+    history (rank 1..k, ties broken by resourceId)."""
+    events = read_events(spark, root).where(F.col("resourceId").isNotNull())
+    per_resource = events.groupBy("resourceId").agg(F.count(F.lit(1)).alias("_events"))
+    pairs = pair_counts_with_resources(per_resource, read_resources(spark, root), ["providerId"])
+    totals = pairs.groupBy("providerId", "resourceId").agg(F.sum("_events").cast("long").alias("events"))
+    ranked = top_k_per_group(totals, ["providerId"], [("events", True), ("resourceId", False)], k)
+    return ranked.select("providerId", F.col("rank").cast("int"), "resourceId", "events")
+
+
+def _paired_daily_by(spark: SparkSession, root: str, attributes: list[str], key):
+    """Like the daily pairing above, with one extra computed grouping key."""
+    events = read_events(spark, root).where(F.col("resourceId").isNotNull())
+    partial = events.groupBy(processing_day().alias("day"), "resourceId", key).agg(
+        F.count(F.lit(1)).alias("_events")
+    )
+    return pair_counts_with_resources(partial, read_resources(spark, root), attributes)
+
+
 # --- reference SQL (DuckDB, over views named like the stored tables) ---------
 
 _DAY = "CAST(eventProcessingTime AS DATE)"
@@ -644,3 +706,38 @@ SELECT g.resourceId, g.day, COALESCE(MAX(CASE WHEN c.day = g.day THEN c.n END),
 FROM g JOIN c ON c.resourceId = g.resourceId AND c.day <= g.day
 GROUP BY 1, 2
 """
+
+RESOURCE_RETENTION_COHORTS_SQL = f"""
+WITH a AS (
+    SELECT DISTINCT resourceId, userId, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+    FROM resource_events WHERE resourceId IS NOT NULL AND userId IS NOT NULL
+), f AS (
+    SELECT resourceId, userId, MIN(week) AS cohort_week FROM a GROUP BY 1, 2
+), o AS (
+    SELECT a.resourceId, f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS off
+    FROM a JOIN f ON a.resourceId = f.resourceId AND a.userId = f.userId
+)
+SELECT resourceId, cohort_week, COUNT(*) FILTER (WHERE off = 0) AS users,
+       COUNT(*) FILTER (WHERE off = 1) AS week_1, COUNT(*) FILTER (WHERE off = 2) AS week_2,
+       COUNT(*) FILTER (WHERE off = 3) AS week_3, COUNT(*) FILTER (WHERE off = 4) AS week_4
+FROM o GROUP BY 1, 2
+"""
+
+CATEGORY_COUNTRY_MIX_SQL = f"""
+SELECT CAST(e.eventProcessingTime AS DATE) AS day, r.categoryId,
+       {_COUNTRY.replace("countryCode", "e.countryCode")} AS country, COUNT(*) AS events
+FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+GROUP BY 1, 2, 3
+"""
+
+PROVIDER_TOP_RESOURCES_SQL = """
+WITH t AS (
+    SELECT r.providerId, e.resourceId, COUNT(*) AS events
+    FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+    GROUP BY 1, 2
+)
+SELECT providerId, CAST(rank AS INTEGER) AS rank, resourceId, events FROM (
+    SELECT *, row_number() OVER (PARTITION BY providerId ORDER BY events DESC, resourceId ASC NULLS FIRST) AS rank
+    FROM t
+) WHERE rank <= 5
+"""
