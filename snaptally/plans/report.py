@@ -129,13 +129,16 @@ def render_report(rows: DataFrame, run_date: str | dt.date | None = None) -> Dat
 
 
 def _materialized_rows(spark: SparkSession, root: str, run: str, k: int) -> DataFrame:
-    """Report rows over the stored tables, with the top-k groups written once
-    to the shared folder: the rows and both name lookups read those at most k
-    rows instead of each re-aggregating every (day, resource) group."""
-    from snaptally.config import materialize
+    """Report rows over the stored tables, with the top-k groups computed once:
+    the rows and both name lookups read the same cached at most k rows instead
+    of each re-aggregating every (day, resource) group. The cache is tagged
+    with a run id, so a later run never reuses rows computed from older files;
+    a lost block is recomputed from lineage."""
+    import uuid
 
     events, resources = read_events(spark, root), read_resources(spark, root)
-    top = materialize(top_groups(events, resources, k), "report_top_groups")
+    tagged = top_groups(events, resources, k).withColumn("_run", F.lit(uuid.uuid4().hex)).cache()
+    top = tagged.drop("_run")
     return report_rows(events, resources, read_categories(spark, root), run, k, top=top)
 
 
