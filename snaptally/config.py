@@ -53,13 +53,3 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """
     return f"{shared_root(spark)}/snaptally/{name}/{run_id or uuid.uuid4().hex}"
 
-
-def materialize(df, name: str):
-    """Write ``df`` to a new folder below the shared root and return it read
-    back. Used for small results that several later steps read (a top-k that
-    both the output and its lookups need), so they are computed once and the
-    later steps do not depend on recomputing them."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
