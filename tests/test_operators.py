@@ -6,7 +6,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from snaptally.operators.cooccurrence import co_occurrence_counts
 from snaptally.operators.decay import decayed_scores
