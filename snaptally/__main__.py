@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files snaptally.zip -m snaptally JOB TABLES_FOLDER OUTPUT [key=value ...]
+    spark-submit --py-files snaptally.zip snaptally/__main__.py JOB TABLES_FOLDER OUTPUT [key=value ...]
 
 or, with PySpark installed locally, ``python -m snaptally ...``. Extra
 ``key=value`` arguments are passed to the job (for example ``run_date=2026-12-08``
