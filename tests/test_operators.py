@@ -6,6 +6,8 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+
 
 from snaptally.operators.cooccurrence import co_occurrence_counts
 from snaptally.operators.decay import decayed_scores
@@ -13,14 +15,18 @@ from snaptally.operators.percentiles import nearest_rank_percentiles
 from snaptally.operators.sessions import sessionize
 
 
-def test_co_occurrence_over_many_blocks(spark):
+@pytest.mark.parametrize("light_degree", [0, 3, 1000], ids=["all-heavy", "mixed", "all-light"])
+def test_co_occurrence_over_many_blocks(spark, light_degree):
     rng = random.Random(3)
     links = {(f"u{rng.randrange(30)}", f"i{rng.randrange(25)}") for _ in range(300)}
     links |= {("bot", f"i{i}") for i in range(25)}  # one owner linked to every item
     df = spark.createDataFrame(sorted(links), "owner string, item string")
     got = {
         (r["item_a"], r["item_b"]): r["users"]
-        for r in co_occurrence_counts(df, "owner", "item", owners_per_block=4, items_per_block=3).collect()
+        for r in co_occurrence_counts(
+            df, "owner", "item", light_degree=light_degree, links_per_block=40, pairs_per_slice=7,
+            owners_per_block=4, items_per_block=3,
+        ).collect()
     }
     owners = {}
     for o, i in links:
