@@ -22,11 +22,12 @@ def decayed_scores(counts: DataFrame, last_day: DataFrame, decay: float = 0.5) -
     holding the last day of data. Returns (resourceId, day, n, score) for every
     calendar day from each resource's first day to the last day."""
     first = counts.groupBy("resourceId").agg(F.min("day").alias("_first"))
-    # The last day is a single row, so broadcasting it is bounded.
-    grid = first.crossJoin(F.broadcast(last_day)).select(
+    # The last day is attached as a scalar subquery, computed once.
+    last = last_day.select("last_day").scalar()
+    grid = first.select(
         "resourceId",
         "_first",
-        F.explode(F.sequence(F.col("_first"), F.col("last_day"))).alias("day"),
+        F.explode(F.sequence(F.col("_first"), last)).alias("day"),
     )
     dense = grid.join(counts, ["resourceId", "day"], "left").select(
         "resourceId",

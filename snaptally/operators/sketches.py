@@ -66,10 +66,8 @@ def misra_gries_counts(
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             values = batch[item].dropna()
-            total += len(values)
             if values.empty:
                 continue
             counters = counters.add(values.value_counts(), fill_value=0)
@@ -79,22 +77,14 @@ def misra_gries_counts(
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.astype("int64").values})
-        out["partition_total"] = 0
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "count": [0], "partition_total": [total]})],
-            ignore_index=True,
-        )
+        yield pd.DataFrame({"item": counters.index.astype(str), "count": counters.astype("int64").values})
 
-    summaries = df.select(item).mapInPandas(
-        summarize, "item string, count long, partition_total long"
-    )
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("count"), F.sum("partition_total").alias("_total")
-    )
-    total = merged.where(F.col("item").isNull()).select(F.col("_total").alias("total"))
-    # ``total`` is exactly one row, so broadcasting it is bounded.
-    return merged.where(F.col("item").isNotNull()).drop("_total").crossJoin(F.broadcast(total))
+    summaries = df.select(item).mapInPandas(summarize, "item string, count long")
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    # N is a plain count over the same column (a native pass), attached to
+    # every item as a scalar subquery.
+    total = df.agg(F.count(item)).scalar()
+    return merged.withColumn("total", total)
 
 
 def heavy_hitters(df: DataFrame, item: str, share: float, error: float = 0.001) -> DataFrame:
