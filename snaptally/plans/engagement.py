@@ -467,6 +467,81 @@ def provider_top_resources(spark: SparkSession, root: str, k: int = 5) -> DataFr
     return ranked.select("providerId", F.col("rank").cast("int"), "resourceId", "events")
 
 
+def user_category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and category: the user's paired events in the category and
+    their share of all the user's paired events, as input to recommendation
+    and targeting. A null categoryId is a category of its own.
+
+    Events are first reduced to (userId, resourceId) counts, so a bot or a hot
+    resource crosses the shuffle as partial counts; after pairing, a user holds
+    at most one row per category, which bounds the window that sums the
+    user's total.
+    """
+    events = read_events(spark, root).where(
+        F.col("resourceId").isNotNull() & F.col("userId").isNotNull()
+    )
+    per_resource = events.groupBy("userId", "resourceId").agg(F.count(F.lit(1)).alias("_events"))
+    pairs = pair_counts_with_resources(per_resource, read_resources(spark, root), ["categoryId"])
+    per_category = pairs.groupBy("userId", "categoryId").agg(
+        F.sum("_events").cast("long").alias("events")
+    )
+    total = F.sum("events").over(Window.partitionBy("userId"))
+    return per_category.withColumn("share", (F.col("events") / total).cast("double"))
+
+
+def resource_promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Events per resource before and after it was first stored as promoted,
+    as daily rates, to measure what promotion brings.
+
+    ``promoted_at`` is the earliest createdAt of a resources row of the id with
+    promotion true. Each event row of the id counts once, before when its
+    arrival stamp is earlier than ``promoted_at`` and after otherwise. Rates
+    are per day of the events table's time span (first to last arrival stamp)
+    on each side of ``promoted_at``; a side with no time in the span has a null
+    rate, and ``lift`` (after / before) is null when the rate before is null or
+    zero.
+
+    Only the two needed event columns are shuffled; a resource with a large
+    share of all events is split over several tasks by AQE's skewed-join
+    handling, since the promoted side holds one row per resource.
+    """
+    events = read_events(spark, root).where(F.col("resourceId").isNotNull())
+    promoted = (
+        read_resources(spark, root)
+        .where(F.col("promotion") & F.col("resourceId").isNotNull())
+        .groupBy("resourceId")
+        .agg(F.min("createdAt").alias("promoted_at"))
+    )
+    span = events.agg(
+        F.min("eventProcessingTime").alias("_start"), F.max("eventProcessingTime").alias("_end")
+    )
+    start = span.select("_start").scalar()
+    end = span.select("_end").scalar()
+    stamps = events.select("resourceId", F.col("eventProcessingTime").alias("_t"))
+    counts = promoted.join(stamps, "resourceId", "left").groupBy("resourceId", "promoted_at").agg(
+        F.count_if(F.col("_t") < F.col("promoted_at")).alias("events_before"),
+        F.count_if(F.col("_t") >= F.col("promoted_at")).alias("events_after"),
+    )
+    day_ms = 86_400_000.0
+
+    def rate(n, earlier, later):
+        ms = millis_between(later, earlier)
+        return F.when(ms > 0, n / (ms / F.lit(day_ms))).cast("double")
+
+    out = counts.select(
+        "resourceId",
+        "promoted_at",
+        "events_before",
+        "events_after",
+        rate(F.col("events_before"), start, F.col("promoted_at")).alias("daily_before"),
+        rate(F.col("events_after"), F.col("promoted_at"), end).alias("daily_after"),
+    )
+    return out.withColumn(
+        "lift",
+        F.when(F.col("daily_before") > 0, F.col("daily_after") / F.col("daily_before")).cast("double"),
+    )
+
+
 def _paired_daily_by(spark: SparkSession, root: str, attributes: list[str], key):
     """Like the daily pairing above, with one extra computed grouping key."""
     events = read_events(spark, root).where(F.col("resourceId").isNotNull())
@@ -741,3 +816,37 @@ SELECT providerId, CAST(rank AS INTEGER) AS rank, resourceId, events FROM (
     FROM t
 ) WHERE rank <= 5
 """
+
+USER_CATEGORY_AFFINITY_SQL = """
+WITH p AS (
+    SELECT e.userId, r.categoryId, COUNT(*) AS events
+    FROM resource_events e JOIN resources r ON e.resourceId = r.resourceId
+    WHERE e.userId IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT userId, categoryId, events, events / SUM(events) OVER (PARTITION BY userId) AS share FROM p
+"""
+
+RESOURCE_PROMOTION_LIFT_SQL = """
+WITH p AS (
+    SELECT resourceId, MIN(createdAt) AS promoted_at FROM resources
+    WHERE promotion AND resourceId IS NOT NULL GROUP BY 1
+), c AS (
+    SELECT p.resourceId, p.promoted_at,
+           COUNT(*) FILTER (WHERE e.eventProcessingTime < p.promoted_at) AS events_before,
+           COUNT(*) FILTER (WHERE e.eventProcessingTime >= p.promoted_at) AS events_after
+    FROM p LEFT JOIN resource_events e ON e.resourceId = p.resourceId
+    GROUP BY 1, 2
+), r AS (
+    SELECT c.*,
+           epoch_ms(c.promoted_at) - epoch_ms((SELECT MIN(eventProcessingTime) FROM resource_events)) AS ms_before,
+           epoch_ms((SELECT MAX(eventProcessingTime) FROM resource_events)) - epoch_ms(c.promoted_at) AS ms_after
+    FROM c
+), d AS (
+    SELECT resourceId, promoted_at, events_before, events_after,
+           CASE WHEN ms_before > 0 THEN events_before / (ms_before / 86400000.0) END AS daily_before,
+           CASE WHEN ms_after > 0 THEN events_after / (ms_after / 86400000.0) END AS daily_after
+    FROM r
+)
+SELECT *, CASE WHEN daily_before > 0 THEN daily_after / daily_before END AS lift FROM d
+"""
