@@ -6,8 +6,9 @@ holds the user's open session (start, end, events, distinct resources). Each
 micro-batch's rows for a user are split at gaps with vectorised pandas; every
 session that a later row closes is emitted at once, and the open one is
 emitted when the watermark passes its end plus the gap (an event-time
-timeout). The file sink appends each emitted session exactly once, and the
-state is restored from the checkpoint on restart, so open sessions survive.
+timeout, checked in the next micro-batch with data). The file sink appends
+each emitted session exactly once, and the state is restored from the
+checkpoint on restart, so open sessions survive.
 
 Arrival stamps come in order, so the watermark on them drops nothing; it only
 decides when a quiet user's session is closed. Sessions still open when the
@@ -141,15 +142,27 @@ def streaming_user_sessions(
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    query = (
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out}/closed")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Timeouts fire in the micro-batches that carry data. The extra batch
+    # Spark would run after the input ends, only to time sessions out, is
+    # skipped: sessions still open then are read back from the state below.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = (
+            sessions.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", f"{out}/closed")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     if query.exception() is not None:
         raise query.exception()
     closed = _as_output(spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/closed"))
