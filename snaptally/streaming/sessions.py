@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from snaptally.config import configure, work_dir
+from snaptally.config import configure, data_batches_only, work_dir
 from snaptally.sources.tables import stream_table
 
 SESSION_SCHEMA = "userId string, session_start_ms long, session_end_ms long, events long, resources long"
@@ -145,10 +145,7 @@ def streaming_user_sessions(
     # Timeouts fire in the micro-batches that carry data. The extra batch
     # Spark would run after the input ends, only to time sessions out, is
     # skipped: sessions still open then are read back from the state below.
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with data_batches_only(spark):
         query = (
             sessions.writeStream.outputMode("append")
             .format("parquet")
@@ -158,11 +155,6 @@ def streaming_user_sessions(
             .start()
         )
         query.awaitTermination()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
     if query.exception() is not None:
         raise query.exception()
     closed = _as_output(spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/closed"))
