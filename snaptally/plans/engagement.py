@@ -505,14 +505,15 @@ def resource_promotion_lift(spark: SparkSession, root: str) -> DataFrame:
     share of all events is split over several tasks by AQE's skewed-join
     handling, since the promoted side holds one row per resource.
     """
-    events = read_events(spark, root).where(F.col("resourceId").isNotNull())
+    all_events = read_events(spark, root)
+    events = all_events.where(F.col("resourceId").isNotNull())
     promoted = (
         read_resources(spark, root)
         .where(F.col("promotion") & F.col("resourceId").isNotNull())
         .groupBy("resourceId")
         .agg(F.min("createdAt").alias("promoted_at"))
     )
-    span = events.agg(
+    span = all_events.agg(
         F.min("eventProcessingTime").alias("_start"), F.max("eventProcessingTime").alias("_end")
     )
     start = span.select("_start").scalar()
