@@ -15,8 +15,11 @@ from snaptally.operators.percentiles import nearest_rank_percentiles
 from snaptally.operators.sessions import sessionize
 
 
-@pytest.mark.parametrize("light_degree", [0, 3, 1000], ids=["all-heavy", "mixed", "all-light"])
-def test_co_occurrence_over_many_blocks(spark, light_degree):
+@pytest.mark.parametrize(
+    "light_degree", [0, 3, 1000, None], ids=["all-heavy", "mixed", "all-light", "automatic"]
+)
+@pytest.mark.parametrize("pairs_per_slice", [7, 20])
+def test_co_occurrence_over_many_blocks(spark, light_degree, pairs_per_slice):
     rng = random.Random(3)
     links = {(f"u{rng.randrange(30)}", f"i{rng.randrange(25)}") for _ in range(300)}
     links |= {("bot", f"i{i}") for i in range(25)}  # one owner linked to every item
@@ -24,7 +27,7 @@ def test_co_occurrence_over_many_blocks(spark, light_degree):
     got = {
         (r["item_a"], r["item_b"]): r["users"]
         for r in co_occurrence_counts(
-            df, "owner", "item", light_degree=light_degree, links_per_block=40, pairs_per_slice=7,
+            df, "owner", "item", light_degree=light_degree, links_per_block=40, pairs_per_slice=pairs_per_slice,
             owners_per_block=4, items_per_block=3,
         ).collect()
     }
