@@ -59,16 +59,26 @@ def test_decay_across_epochs(spark):
             day += dt.timedelta(days=1)
 
 
-def test_nearest_rank_percentiles(spark):
+@pytest.mark.parametrize("sub_buckets", [1, 16])
+def test_nearest_rank_percentiles(spark, sub_buckets):
     rng = random.Random(5)
     values = [("g", rng.randrange(-50, 500)) for _ in range(997)] + [("h", 7)]
+    # wide magnitudes with many repeats, negatives and zero
+    values += [("w", rng.choice([-(10**15), -3, 0, 0, 1, 2**40, 2**40 + 1, 10**17])) for _ in range(300)]
+    values += [(None, rng.randrange(-5, 5)) for _ in range(50)]  # null group key
+    values += [("n", None)]  # only nulls: no row
     df = spark.createDataFrame(values, "g string, v long")
-    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99}).collect()}
-    for group in ("g", "h"):
-        vs = sorted(v for g, v in values if g == group)
-        for name, p in (("p50", 0.5), ("p99", 0.99)):
-            k = -(-len(vs) * int(p * 100) // 100)
-            assert got[group][name] == vs[k - 1]
+    percentiles = {"p1": 0.01, "p50": 0.5, "p57": 0.57, "p99": 0.99, "p100": 1.0}
+    got = {
+        r["g"]: r
+        for r in nearest_rank_percentiles(df, ["g"], "v", percentiles, sub_buckets).collect()
+    }
+    assert set(got) == {"g", "h", "w", None}
+    for group in got:
+        vs = sorted(v for g, v in values if g == group and v is not None)
+        for name, p in percentiles.items():
+            k = -(-len(vs) * round(p * 100) // 100)
+            assert got[group][name] == vs[k - 1], (group, name)
 
 
 def test_sessions_chain_across_chunks(spark):
