@@ -54,26 +54,72 @@ def latest_resource_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_resources(read_resources(spark, root))
 
 
-def resource_versions(resources: DataFrame) -> DataFrame:
-    """Validity intervals: consecutive rows with equal values form one version."""
+def resource_versions(resources: DataFrame, chunk_days: int = 1) -> DataFrame:
+    """Validity intervals: consecutive rows with equal values form one version.
+
+    Rows are ordered per resource by createdAt, then the version columns
+    (nulls first). A window over a resource's whole history would sort a
+    resource resent very often in one task, so the history is cut into chunks
+    of ``chunk_days`` days: changes are flagged within each (resource, chunk),
+    and a second window over each resource's chunk summaries (one row per
+    chunk) decides whether a chunk's first row starts a version and numbers the
+    versions across chunks. ``valid_to`` is found the same way.
+    """
     rows = resources.where(F.col("resourceId").isNotNull())
-    w = Window.partitionBy("resourceId").orderBy(
-        F.col("createdAt").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]
+    values = F.struct(*VERSION_COLUMNS)
+    # Rows without a stamp sort first, as a chunk of their own.
+    day = F.unix_date(F.to_date("createdAt"))
+    rows = rows.withColumn(
+        "_chunk", F.coalesce(F.floor(day / F.lit(chunk_days)), F.lit(-(2**62))).cast("long")
+    )
+    order = [F.col("createdAt").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]]
+    in_chunk = Window.partitionBy("resourceId", "_chunk").orderBy(*order)
+    prev = F.lag(values).over(in_chunk)
+    flagged = rows.select(
+        "resourceId", "_chunk", *VERSION_COLUMNS, "createdAt",
+        F.row_number().over(in_chunk).alias("_pos"),
+        F.lead(F.lit(1)).over(in_chunk).isNull().alias("_last"),
+        # A null-safe comparison: structs with equal fields (nulls equal) match.
+        F.when(prev.isNotNull() & ~prev.eqNullSafe(values), 1).otherwise(0).alias("_change"),
+    )
+
+    # One row per (resource, chunk): its first and last values and the changes
+    # inside it; the window over chunks carries the state across chunk edges.
+    chunks = flagged.groupBy("resourceId", "_chunk").agg(
+        F.max(F.when(F.col("_pos") == 1, values)).alias("_first"),
+        F.max(F.when(F.col("_last"), values)).alias("_final"),
+        F.sum("_change").alias("_changes"),
+    )
+    across = Window.partitionBy("resourceId").orderBy("_chunk")
+    before = F.lag("_final").over(across)
+    opens = F.when(before.isNull() | ~before.eqNullSafe(F.col("_first")), 1).otherwise(0)
+    chunks = chunks.withColumn("_opens", opens).withColumn(
+        "_offset",
+        F.sum(F.col("_opens") + F.col("_changes")).over(across) - F.col("_opens") - F.col("_changes"),
+    ).select("resourceId", "_chunk", "_opens", "_offset")
+
+    starts = flagged.join(chunks, ["resourceId", "_chunk"]).withColumn(
+        "_new", F.when(F.col("_pos") == 1, F.col("_opens")).otherwise(F.col("_change"))
     )
-    prev = F.lag(F.struct(*VERSION_COLUMNS)).over(w)
-    current = F.struct(*VERSION_COLUMNS)
-    # A null-safe comparison: structs with equal fields (nulls equal) match.
-    changed = prev.isNull() | ~prev.eqNullSafe(current)
-    flagged = rows.withColumn("_new", changed.cast("int")).withColumn(
+    numbered = starts.withColumn(
         "version",
-        F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+        (F.col("_offset") + F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .cast("int"),
     )
-    versions = flagged.where(F.col("_new") == 1).select(
-        "resourceId", "version", *VERSION_COLUMNS, F.col("createdAt").alias("valid_from")
+    versions = numbered.where(F.col("_new") == 1).select(
+        "resourceId", "_chunk", "version", *VERSION_COLUMNS, F.col("createdAt").alias("valid_from")
     )
-    nxt = F.lead("valid_from").over(Window.partitionBy("resourceId").orderBy("version"))
-    return versions.withColumn("valid_to", nxt).withColumn(
-        "is_current", F.col("valid_to").isNull()
+
+    # valid_to: the next version's start, within the chunk or else the first
+    # version of the next chunk that has one.
+    firsts = versions.groupBy("resourceId", "_chunk").agg(F.min("valid_from").alias("_first_from"))
+    firsts = firsts.withColumn("_next_from", F.lead("_first_from").over(across)).drop("_first_from")
+    by_version = Window.partitionBy("resourceId", "_chunk").orderBy("version")
+    return (
+        versions.join(firsts, ["resourceId", "_chunk"])
+        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(by_version), F.col("_next_from")))
+        .withColumn("is_current", F.col("valid_to").isNull())
+        .drop("_chunk", "_next_from")
     )
 
 
