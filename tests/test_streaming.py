@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from snaptally.config import data_batches_only
 from snaptally.plans import engagement, intake, report
 from snaptally.sources.tables import read_events, read_intake, read_resources
 from snaptally.streaming import engagement as streaming
@@ -103,3 +104,21 @@ def test_event_time_windows_never_overcount(spark, landing, sf001, scratch):
     assert got
     for hour, n in got.items():
         assert n <= exact[hour]
+
+
+@pytest.mark.parametrize("before", [None, "true"])
+def test_data_batches_only_restores_the_setting(spark, before):
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    if before is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, before)
+    with pytest.raises(RuntimeError):
+        with data_batches_only(spark):
+            assert spark.conf.get(key) == "false"
+            raise RuntimeError("leave the block by an error")
+    if before is None:
+        # unset again: the session reports Spark's default
+        assert spark.conf.get(key) == "true"
+    else:
+        assert spark.conf.get(key) == before
