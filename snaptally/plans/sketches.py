@@ -18,10 +18,14 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return out.select("day", "events", F.col("userId_approx").alias("users_approx"))
 
 
-def approx_resource_unique_users(spark: SparkSession, root: str) -> DataFrame:
+def approx_resource_unique_users(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Per resource: events and estimated distinct users. There is one sketch
+    per resource in every partial aggregation, so the register count matters:
+    rsd 0.02 (4096 registers, about 3 KB) keeps a 15% error more than nine
+    standard errors away, while small resources are recounted exactly."""
     events = read_events(spark, root).where(F.col("resourceId").isNotNull())
     out = approx_distinct_with_exact_small(
-        events, ["resourceId"], "userId", extra_aggs=[F.count(F.lit(1)).alias("events")]
+        events, ["resourceId"], "userId", rsd=rsd, extra_aggs=[F.count(F.lit(1)).alias("events")]
     )
     return out.select("resourceId", "events", F.col("userId_approx").alias("users_approx"))
 
