@@ -1,11 +1,13 @@
 """Gap-based sessionization that does not put a hot key in one task.
 
 A window partitioned by user alone would sort a bot's whole history in one
-task. Instead each user's timeline is cut into hourly chunks and sessionized
-per (user, chunk) in parallel; the resulting pieces (a few per user and hour)
-are then chained across chunk boundaries with a second, tiny window, and the
-per-session totals are computed by a normal distributed aggregation keyed on
-(user, session start), whose distinct count spreads over (key, value) pairs.
+task. Instead each user's distinct stamps are cut into hourly chunks and
+sessionized per (user, chunk) in parallel, so a window holds at most one hour
+of distinct stamp values whatever the row count; the resulting pieces (a few
+per user and hour) are then chained across chunk boundaries with a second,
+tiny window, and the per-session totals are computed by a normal distributed
+aggregation keyed on (user, session start), whose distinct count spreads over
+(key, value) pairs.
 """
 
 from __future__ import annotations
@@ -25,12 +27,16 @@ def sessionize(
     ``resources`` counts distinct non-null ``distinct_of`` values.
     """
     gap_expr = F.expr(f"INTERVAL {gap}")
-    rows = df.select(key, ts, distinct_of).withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+    rows = df.select(key, ts, distinct_of)
+    # Rows with equal stamps share a session, so the windows run over each
+    # key's distinct stamps: a chunk holds at most one entry per stamp value,
+    # however many rows a bot sends.
+    stamps = rows.select(key, ts).distinct().withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
 
     # 1. Pieces: sessions within one (key, chunk).
     w1 = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(w1)
-    starts = rows.withColumn(
+    starts = stamps.withColumn(
         "_new", F.when(prev.isNull() | (F.col(ts) > prev + gap_expr), 1).otherwise(0)
     ).withColumn(
         "_piece", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -51,8 +57,15 @@ def sessionize(
     session_start = F.min("_start").over(Window.partitionBy(key, "_session"))
     mapping = chained.select(key, "_chunk", "_piece", session_start.alias("session_start"))
 
-    # 3. Totals per session from the rows, keyed by the session start.
-    labelled = starts.join(mapping, [key, "_chunk", "_piece"])
+    # 3. Each stamp's session, then totals per session from the rows. The rows
+    # reach the join by (key, stamp), which spreads a bot over its stamps.
+    stamp_sessions = starts.join(mapping, [key, "_chunk", "_piece"]).select(
+        F.col(key).alias("_k"), F.col(ts).alias("_t"), "session_start"
+    )
+    labelled = rows.join(
+        stamp_sessions,
+        rows[key].eqNullSafe(stamp_sessions["_k"]) & rows[ts].eqNullSafe(stamp_sessions["_t"]),
+    )
     return labelled.groupBy(key, "session_start").agg(
         F.max(ts).alias("session_end"),
         F.count(F.lit(1)).alias("events"),
