@@ -65,7 +65,13 @@ def resource_versions(resources: DataFrame, chunk_days: int = 1) -> DataFrame:
     chunk) decides whether a chunk's first row starts a version and numbers the
     versions across chunks. ``valid_to`` is found the same way.
     """
-    rows = resources.where(F.col("resourceId").isNotNull())
+    # Identical rows sit next to each other in the order and never open a
+    # version, so only distinct rows enter the windows.
+    rows = (
+        resources.where(F.col("resourceId").isNotNull())
+        .select("resourceId", *VERSION_COLUMNS, "createdAt")
+        .distinct()
+    )
     values = F.struct(*VERSION_COLUMNS)
     # Rows without a stamp sort first, as a chunk of their own.
     day = F.unix_date(F.to_date("createdAt"))
