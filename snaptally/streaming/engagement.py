@@ -17,6 +17,7 @@ from snaptally.functions.payload import payload_fields
 from snaptally.functions.time import processing_day, utc_hour
 from snaptally.operators.joins import EVENT_COLUMNS, pair_counts_with_resources
 from snaptally.operators.ranking import top_k_global
+from snaptally.plans import report
 from snaptally.plans.engagement import FIRST_ARRIVAL_ORDER
 from snaptally.entities import by_entity
 from snaptally.sources.tables import read_resources, stream_table
@@ -282,3 +283,20 @@ def streaming_event_time_windows(
         "hour timestamp_ntz, hour_end timestamp_ntz, events bigint, users_approx bigint"
     ).parquet(f"{out}/result")
 
+
+# --- reference SQL (DuckDB, over views named like the stored tables) ---------
+# Each stream, run to the end of its input, holds what these queries return
+# over the same rows.
+
+STREAMING_DAILY_RESOURCE_COUNTS_SQL = report.DAILY_RESOURCE_EVENT_COUNTS_SQL
+
+STREAMING_TOP_RESOURCES_SQL = report.TOP_DAILY_RESOURCE_GROUPS_SQL
+
+STREAMING_EVENT_DEDUP_SQL = """
+SELECT eventId, eventTime, eventProcessingTime, resourceId, userId, countryCode FROM (
+    SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY eventProcessingTime ASC NULLS FIRST,
+               eventTime ASC NULLS FIRST, resourceId ASC NULLS FIRST, userId ASC NULLS FIRST,
+               countryCode ASC NULLS FIRST) AS rn
+    FROM resource_events WHERE eventId IS NOT NULL
+) WHERE rn = 1
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from snaptally.config import configure, data_batches_only, work_dir
+from snaptally.plans import engagement
 from snaptally.sources.tables import stream_table
 
 SESSION_SCHEMA = "userId string, session_start_ms long, session_end_ms long, events long, resources long"
@@ -159,3 +160,8 @@ def streaming_user_sessions(
         raise query.exception()
     closed = _as_output(spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/closed"))
     return closed.unionByName(open_sessions(spark, checkpoint))
+
+
+# Reference SQL (DuckDB): run to the end of its input, the stream holds the
+# sessions of the batch query over the same rows.
+STREAMING_USER_SESSIONS_SQL = engagement.USER_SESSIONS_SQL

@@ -13,6 +13,7 @@ from snaptally.plans import engagement, intake, report
 from snaptally.sources.tables import read_events, read_intake, read_resources
 from snaptally.streaming import engagement as streaming
 from snaptally.streaming import sessions
+from tests.helpers import assert_same_rows, duckdb_rows
 
 CUTS = [dt.datetime(2026, 9, 20), dt.datetime(2026, 10, 15), dt.datetime(2026, 11, 5)]
 
@@ -122,3 +123,18 @@ def test_data_batches_only_restores_the_setting(spark, before):
         assert spark.conf.get(key) == "true"
     else:
         assert spark.conf.get(key) == before
+
+
+STREAMS_WITH_SQL = [
+    (streaming.streaming_daily_resource_counts, streaming.STREAMING_DAILY_RESOURCE_COUNTS_SQL),
+    (streaming.streaming_top_resources, streaming.STREAMING_TOP_RESOURCES_SQL),
+    (streaming.streaming_event_dedup, streaming.STREAMING_EVENT_DEDUP_SQL),
+    (sessions.streaming_user_sessions, sessions.STREAMING_USER_SESSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAMS_WITH_SQL, ids=[j.__name__ for j, _ in STREAMS_WITH_SQL])
+def test_streams_match_reference_sql(spark, landing, sf001, scratch, job, sql):
+    got = job(spark, landing, scratch, max_files_per_trigger=2)
+    names, expected = duckdb_rows(sf001, sql)
+    assert_same_rows(got, names, expected)
