@@ -121,9 +121,13 @@ def resource_versions(resources: DataFrame, chunk_days: int = 1) -> DataFrame:
     firsts = versions.groupBy("resourceId", "_chunk").agg(F.min("valid_from").alias("_first_from"))
     firsts = firsts.withColumn("_next_from", F.lead("_first_from").over(across)).drop("_first_from")
     by_version = Window.partitionBy("resourceId", "_chunk").orderBy("version")
+    has_next = F.lead(F.lit(1)).over(by_version).isNotNull()
     return (
         versions.join(firsts, ["resourceId", "_chunk"])
-        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(by_version), F.col("_next_from")))
+        .withColumn(
+            "valid_to",
+            F.when(has_next, F.lead("valid_from").over(by_version)).otherwise(F.col("_next_from")),
+        )
         .withColumn("is_current", F.col("valid_to").isNull())
         .drop("_chunk", "_next_from")
     )

@@ -50,6 +50,7 @@ def test_versions_across_chunks(spark, chunk_days):
         ("edge", "z", "c1", "p", True, edge + dt.timedelta(days=2)),
         ("edge", "x", "c1", "p", True, None),  # no stamp: sorts first
         ("edge", "x", "c1", "p", True, None),
+        ("edge", "w", "c1", "p", True, None),  # a second unstamped version
     ]
     df = spark.createDataFrame(rows, RESOURCES)
     got = sorted(
