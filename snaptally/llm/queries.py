@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.quality_rules import judge_quality, measure_text
+from snaptally.llm.source_mix import mix_sources
 from snaptally.llm.tables import read_documents, saved
 
 
@@ -19,3 +21,22 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(c[k].alias(k) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         *(c[k].alias(k) for k in ("base_failed", "kept", "quality")),
     )
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's lines, how many are dropped as shared, and the rest's digest."""
+    docs = read_documents(spark, tables_dir, "doc_id", "text")
+    return drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, its source's target and the words that the mix takes."""
+    mixed = mix_sources(read_documents(spark, tables_dir, "doc_id", "text", "source"))
+    m = F.col("mix")
+    return mixed.select(
+        "doc_id",
+        m["size"].alias("size"),
+        m["source_size"].alias("source_size"),
+        m["target"].alias("target"),
+        (m["size"] * m["copies"]).alias("taken"),
+    )
