@@ -14,6 +14,15 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
+# Long texts would make batches of Spark's default 10,000 rows too large for a worker.
+BATCH_BYTES = 16 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes that Spark hands to Python at once, in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -21,6 +30,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     read the table instead of computing it again.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = work_dir(spark, f"llm/{name}")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
