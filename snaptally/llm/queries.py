@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.quality_rules import judge_quality, measure_text
 from snaptally.llm.source_mix import mix_sources
 from snaptally.llm.tables import read_documents, saved
+from snaptally.llm.token_order import write_in_training_order
+from snaptally.llm.warc import page_id_of, read_archives, write_archives
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +45,36 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         m["target"].alias("target"),
         (m["size"] * m["copies"]).alias("taken"),
     )
+
+
+def default_vocabulary() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents tokenised and written in training order: one row for each sequence."""
+    return write_in_training_order(read_documents(spark, tables_dir, "doc_id", "text"), default_vocabulary())
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages written to web archives, and what each record says when read back."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    id_type = pages.schema["page_id"].dataType
+    return (
+        read_archives(write_archives(pages), with_payload=False)
+        .filter("is_last")
+        .select(
+            page_id_of("record_id").cast(id_type).alias("page_id"),
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            page_id_of("refers_to").cast(id_type).alias("refers_to"),
+        )
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place in the documents where a benchmark passage occurs, exactly or nearly."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return find_passages(read_documents(spark, tables_dir, "doc_id", "text"), benchmark)
