@@ -19,7 +19,7 @@ from snaptally.llm.tables import free_name, saved, word_count
 
 # Documents rounded together in one task, and how many tasks' leftovers meet
 # in one task of the next level.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 FAN_IN = 5_000
 
 
