@@ -43,6 +43,7 @@ class Passages:
     ids: list
     codes: list[np.ndarray]
     edits: np.ndarray
+    needed: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -59,7 +60,7 @@ class Passages:
         place = np.concatenate([np.arange(len(h)) for h in hashes])
         flat = np.concatenate(hashes)
         order = np.argsort(flat, kind="stable")
-        return cls(ids, codes, edits, flat[order], item[order], place[order])
+        return cls(ids, codes, edits, lengths - GRAM + 1 - edits * GRAM, flat[order], item[order], place[order])
 
     def slots(self) -> np.ndarray:
         """Which leading bits of a hash occur at all: a quick first test."""
@@ -67,10 +68,6 @@ class Passages:
         seen[self.hashes >> np.uint64(64 - _SLOT_BITS)] = True
         return seen
 
-    def needed(self, item: np.ndarray) -> np.ndarray:
-        lengths = np.array([len(c) for c in self.codes])
-        return lengths[item] - GRAM + 1 - self.edits[item] * GRAM
-
 
 def _fewest_edits(passage: np.ndarray, text: np.ndarray, free_start: bool) -> tuple[int, int]:
     """Edits between ``passage`` and the best part of ``text``, and where the part ends.
@@ -101,13 +98,21 @@ def _matches(text: np.ndarray, passages: Passages, slots: np.ndarray) -> list[tu
     width = passages.edits[item] + 1
     # Each diagonal is in two bands, so that any width neighbours share a band.
     band = np.floor_divide(diagonal, width)
-    keys = np.concatenate([np.stack([item, band], 1), np.stack([item, band - 1], 1)])
-    bands, shared = np.unique(keys, axis=0, return_counts=True)
+    low_band, bands_each = int(band.min()) - 1, int(band.max()) - int(band.min()) + 2
+    keys, shared = np.unique(
+        np.concatenate([item * bands_each + band - low_band, item * bands_each + band - 1 - low_band]), return_counts=True
+    )
+    keys = keys[shared >= passages.needed[keys // bands_each]]
     found = {}
-    for which, band_at in bands[shared >= passages.needed(bands[:, 0])].tolist():
+    for which, band_at in zip((keys // bands_each).tolist(), (keys % bands_each + low_band).tolist()):
         passage, most = passages.codes[which], int(passages.edits[which])
         begin = max(band_at * (most + 1), 0)
         window = text[begin : max((band_at + 2) * (most + 1), 0) + len(passage) + most]
+        same = window.tobytes().find(passage.tobytes())
+        if same >= 0 and same % 4 == 0:
+            end = begin + same // 4 + len(passage)
+            found[which, end] = (which, end - len(passage), end, 0)
+            continue
         edits, end = _fewest_edits(passage, window, free_start=True)
         if edits <= most:
             backward, length = _fewest_edits(passage[::-1], window[:end][::-1], free_start=False)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
+from snaptally.llm.quality_classifier import score_quality
 from snaptally.llm.quality_rules import judge_quality, measure_text
 from snaptally.llm.source_mix import mix_sources
 from snaptally.llm.tables import read_documents, saved
@@ -16,6 +17,11 @@ from snaptally.llm.token_order import write_in_training_order
 from snaptally.llm.warc import page_id_of, read_archives, write_archives
 
 
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score from a model that learned the rules' votes."""
+    return score_quality(read_documents(spark, tables_dir, "doc_id", "text"))
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's counts, the rules' posterior quality and the verdict."""
     docs = read_documents(spark, tables_dir, "doc_id", "text")
