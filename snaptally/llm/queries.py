@@ -11,6 +11,7 @@ from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.quality_classifier import score_quality
 from snaptally.llm.quality_rules import judge_quality, measure_text
+from snaptally.llm.shingle_join import similar_components
 from snaptally.llm.source_mix import mix_sources
 from snaptally.llm.tables import read_documents, saved
 from snaptally.llm.token_order import write_in_training_order
@@ -84,3 +85,10 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each place in the documents where a benchmark passage occurs, exactly or nearly."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return find_passages(read_documents(spark, tables_dir, "doc_id", "text"), benchmark)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 85% of their four-word shingles."""
+    docs = read_documents(spark, tables_dir, "doc_id", "text")
+    groups = similar_components(docs, width=4, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
