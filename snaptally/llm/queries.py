@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.quality_classifier import score_quality
 from snaptally.llm.quality_rules import judge_quality, measure_text
+from snaptally.llm.repeated_strings import repeated_spans, without_spans
 from snaptally.llm.shingle_join import similar_components
 from snaptally.llm.source_mix import mix_sources
 from snaptally.llm.tables import read_documents, saved
@@ -92,3 +96,27 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     groups = similar_components(docs, width=4, similarity=0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def _span_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, starts, ends in zip(*(batch.column(name).to_pylist() for name in ("text", "starts", "ends"))):
+            kept = without_spans(text, starts, ends)
+            removed = sum(ends) - sum(starts)
+            rows.append((len(kept) + removed, removed, len(starts), hashlib.sha256(kept).hexdigest()))
+        columns = zip(*rows) if rows else [()] * 4
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+        yield pa.record_batch(
+            [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+        )
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's bytes, how many repeat an earlier document, and the rest's digest."""
+    spans = repeated_spans(read_documents(spark, tables_dir, "doc_id", "text"))
+    id_type = spans.schema["doc_id"].dataType.simpleString()
+    return spans.mapInArrow(
+        _span_digests, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )
