@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
+from snaptally.llm.passage_dedup import repeated_passages
 from snaptally.llm.quality_classifier import score_quality
 from snaptally.llm.quality_rules import judge_quality, measure_text
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
@@ -115,7 +116,15 @@ def _span_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes, how many repeat an earlier document, and the rest's digest."""
-    spans = repeated_spans(read_documents(spark, tables_dir, "doc_id", "text"))
+    return _digests(repeated_spans(read_documents(spark, tables_dir, "doc_id", "text")))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's bytes, how many are in passages of earlier documents, and the rest's digest."""
+    return _digests(repeated_passages(read_documents(spark, tables_dir, "doc_id", "text")))
+
+
+def _digests(spans: DataFrame) -> DataFrame:
     id_type = spans.schema["doc_id"].dataType.simpleString()
     return spans.mapInArrow(
         _span_digests, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

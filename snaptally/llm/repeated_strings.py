@@ -15,17 +15,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptally.config import work_dir
+from snaptally.llm.group_tables import by_group, for_group, is_in
 from snaptally.llm.suffix_array import common_prefixes, suffix_array
 from snaptally.llm.tables import saved
 from snaptally.llm.text_windows import window_hashes
@@ -61,35 +58,9 @@ def cut_by_content(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return begins, ends, least[begins]
 
 
-@lru_cache(maxsize=2)
-def _for_group(folder: str, group: int) -> dict[str, np.ndarray]:
-    """The rows that a folder holds for one stored partition, sorted by their first column."""
-    files, root = pa.fs.FileSystem.from_uri(folder)
-    path = f"{root}/group={group}"
-    if files.get_file_info(path).type != pa.fs.FileType.Directory:
-        return {}
-    table = pa.dataset.dataset(path, filesystem=files, format="parquet").to_table()
-    table = table.sort_by(table.column_names[0])
-    return {name: table.column(name).to_numpy() for name in table.column_names}
-
-
-def _by_group(rows: DataFrame, name: str) -> str:
-    """Write ``rows`` with one folder for each value of ``group``; returns the path."""
-    path = work_dir(rows.sparkSession, f"llm/{name}")
-    rows.repartition("group").write.partitionBy("group").option("compression", "zstd").parquet(path)
-    return path
-
-
-def _found(sorted_values: np.ndarray | None, wanted: np.ndarray) -> np.ndarray:
-    if sorted_values is None or not len(sorted_values):
-        return np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
-    return sorted_values[at] == wanted
-
-
 def _is_copy(copies: str, group: int, version: int, rank: int) -> bool:
     """Whether a document with a smaller id has the same text."""
-    known = _for_group(copies, group)
+    known = for_group(copies, group)
     if not known:
         return False
     at = np.searchsorted(known["version"], version)
@@ -140,7 +111,7 @@ def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _shared_pieces(text: np.ndarray, length: int, shared: dict[str, np.ndarray]):
     begins, ends, hashes = cut_by_content(text, length)
-    for at in np.flatnonzero(_found(shared.get("hash"), hashes.view(np.int64))):
+    for at in np.flatnonzero(is_in(shared.get("hash"), hashes.view(np.int64))):
         yield int(begins[at]), int(hashes[at].view(np.int64)), text[begins[at] : ends[at] + length - 1].tobytes()
 
 
@@ -151,7 +122,7 @@ def _pieces(length: int, copies: str, shared: str):
             for group, version, rank, text in _texts(batch):
                 if _is_copy(copies, group, version, rank):
                     continue
-                for _, piece_hash, piece in _shared_pieces(_bytes(text), length, _for_group(shared, group)):
+                for _, piece_hash, piece in _shared_pieces(_bytes(text), length, for_group(shared, group)):
                     known = found.setdefault((piece_hash, piece, group), [rank, False])
                     if known[0] != rank:
                         known[:] = min(known[0], rank), True
@@ -242,8 +213,8 @@ def _cleaned(length: int, copies: str, shared: str, repeats: str):
                 if _is_copy(copies, group, version, rank):
                     removed[1:-1] = len(text) >= length
                 else:
-                    known = _for_group(repeats, group)
-                    for begin, _, piece in _shared_pieces(text, length, _for_group(shared, group)) if known else ():
+                    known = for_group(repeats, group)
+                    for begin, _, piece in _shared_pieces(text, length, for_group(shared, group)) if known else ():
                         key = piece_key(piece)
                         for at in range(*np.searchsorted(known["piece"], [key, key + 1 if key < LAST else key])):
                             if known["first"][at] < rank:
@@ -282,11 +253,11 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     heads = texts.select("version", "rank", "group")
     first = heads.groupBy("version").agg(F.min("rank").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
-    copies = _by_group(heads.join(first, "version").select("version", "first", "group").distinct(), "copies")
+    copies = by_group(heads.join(first, "version").select("version", "first", "group").distinct(), "copies")
 
     hashes = texts.select("group", "version", "rank", "text").mapInArrow(_hashes(length, copies), "hash long, owner long")
     shared = hashes.repartition("hash").sortWithinPartitions("hash", "owner").mapInArrow(_shared_hashes, "hash long, group long")
-    shared = _by_group(shared, "shared_hashes")
+    shared = by_group(shared, "shared_hashes")
 
     pieces = texts.select("group", "version", "rank", "text").mapInArrow(
         _pieces(length, copies, shared), "hash long, piece binary, group long, rank long, several boolean"
@@ -296,7 +267,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .sortWithinPartitions("hash")
         .mapInArrow(_repeats(length), "piece long, start long, end long, first long, group long")
     )
-    repeats = _by_group(repeats, "repeats")
+    repeats = by_group(repeats, "repeats")
     bounds = T.ArrayType(T.LongType())
     return texts.mapInArrow(
         _cleaned(length, copies, shared, repeats),
