@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptally.llm.tables import free_name, saved, word_count
@@ -141,7 +141,7 @@ def mix_sources(
         .withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
         "source_targets",
     )
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    wanted = _copies(F.col("source_size"), F.col("target"))
     planned = (
         rows.select(
             F.col(row).alias("row"), F.col(source).alias("of"), F.col(size).alias("size"), F.xxhash64(doc_id).alias("order")
@@ -167,22 +167,28 @@ def mix_sources(
             break
         undecided = level.filter("not whole").withColumn("part", F.floor(F.col("part") / FAN_IN)).drop("whole")
         parts = -(-parts // FAN_IN)
-    extra = decided.select(F.col("row").alias(row), F.lit(1).alias("extra"))
-    result = rows.join(extra, row, "left").join(
-        numbered.select(F.col("source").alias("of"), "source_size", "target"),
-        F.col(f"`{source}`").eqNullSafe(F.col("of")),
+    more, share = free_name(taken, "_more"), free_name(taken, "_share")
+    result = rows.join(decided.select(F.col("row").alias(row), F.lit(1).alias(more)), row, "left").join(
+        numbered.select(F.struct("source", "source_size", "target").alias(share)),
+        F.col(f"`{source}`").eqNullSafe(F.col(f"{share}.source")),
     )
+    size_of_source, target = F.col(f"{share}.source_size"), F.col(f"{share}.target")
     return result.select(
         *docs.columns,
         F.struct(
             F.col(size).alias("size"),
-            "source_size",
-            "target",
-            (F.floor(wanted) + F.coalesce("extra", F.lit(0))).cast("long").alias("copies"),
+            size_of_source.alias("source_size"),
+            target.alias("target"),
+            (F.floor(_copies(size_of_source, target)) + F.coalesce(more, F.lit(0))).cast("long").alias("copies"),
         ).alias(into),
     )
 
 
+def _copies(source_size: Column, target: Column) -> Column:
+    """How often each document of a source is taken on average."""
+    return F.when(source_size > 0, target / source_size).otherwise(F.lit(0.0))
+
+
 def take_copies(docs: DataFrame, mix: str = "mix") -> DataFrame:
     """Repeat each row as often as :func:`mix_sources` says, without its column."""
     copy = free_name(docs.columns, "_copy")
