@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,27 +52,3 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     tables.
     """
     return f"{shared_root(spark)}/snaptally/{name}/{run_id or uuid.uuid4().hex}"
-
-
-
-@contextmanager
-def data_batches_only(spark: SparkSession) -> Iterator[None]:
-    """Within the block, streams started in this session run micro-batches
-    only for new input.
-
-    After the last input Spark would run one more batch that only advances
-    the watermark, to evict or time out state. For a stream run to the end of
-    the available input that batch changes nothing the job returns: state
-    evicted later gives the same rows, and sessions still open are read from
-    the state. The previous setting is restored on exit.
-    """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)

@@ -25,11 +25,15 @@ def payload_fields(payload: str | Column = "payload") -> Column:
     the text (after surrounding white space) is not exactly one JSON object:
     truncated or malformed text, arrays, scalars, 'null' and empty bodies."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.try_parse_json(p)
-    as_map = F.try_variant_get(parsed, "$", "map<string,variant>")
-    # The parser stops after the first complete value; requiring the closing
-    # brace at the end rejects trailing text after it.
-    return F.when(F.rtrim(p).endswith("}"), as_map)
+    # The parser stops after the first complete value, so text after it goes
+    # unnoticed. Inside brackets, and as the value of a key, it does not: only a
+    # single value leaves an array of one element and an object of one key.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit('{"x":'), p, F.lit("}"))), "$", "map<string,variant>"
+    )
+    single = (F.size(listed) == 1) & (F.size(keyed) == 1)
+    return F.when(single, F.try_variant_get(F.get(listed, F.lit(0)), "$", "map<string,variant>"))
 
 
 def field(fields: Column, name: str) -> Column:

@@ -1,13 +1,11 @@
 """Gap-based sessionization that does not put a hot key in one task.
 
 A window partitioned by user alone would sort a bot's whole history in one
-task. Instead each user's distinct stamps are cut into hourly chunks and
-sessionized per (user, chunk) in parallel, so a window holds at most one hour
-of distinct stamp values whatever the row count; the resulting pieces (a few
-per user and hour) are then chained across chunk boundaries with a second,
-tiny window, and the per-session totals are computed by a normal distributed
-aggregation keyed on (user, session start), whose distinct count spreads over
-(key, value) pairs.
+task. Instead rows are counted per user and stamp, the stamps are cut into
+hourly chunks and sessionized per (user, chunk) in parallel, and the resulting
+pieces (a few per user and hour) are chained across chunk boundaries with a
+second, small window. The counts and the distinct values travel with the
+stamps and pieces, so the rows are read once and never joined back.
 """
 
 from __future__ import annotations
@@ -17,57 +15,56 @@ from pyspark.sql import functions as F
 
 
 def sessionize(
-    df: DataFrame, key: str, ts: str, gap: str, distinct_of: str, chunk: str = "hour"
+    df: DataFrame, key: str, ts: str, gap: str, distinct_of: str, chunk: str = "hour", count: str | None = None
 ) -> DataFrame:
     """One row per session of each ``key``: a row starts a new session when it is
     the key's first or comes more than ``gap`` after the previous row. Rows with
     equal stamps share a session.
 
     Returns (key, session_start, session_end, events, resources), where
-    ``resources`` counts distinct non-null ``distinct_of`` values.
+    ``resources`` counts distinct non-null ``distinct_of`` values. With
+    ``count``, each row stands for that many events.
     """
     gap_expr = F.expr(f"INTERVAL {gap}")
-    rows = df.select(key, ts, distinct_of)
-    # Rows with equal stamps share a session, so the windows run over each
-    # key's distinct stamps: a chunk holds at most one entry per stamp value,
-    # however many rows a bot sends.
-    stamps = rows.select(key, ts).distinct().withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+    events = F.sum(count) if count else F.count(F.lit(1))
+    stamps = (
+        df.groupBy(key, ts)
+        .agg(events.alias("_events"), F.collect_set(distinct_of).alias("_values"))
+        .withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+    )
 
     # 1. Pieces: sessions within one (key, chunk).
     w1 = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(w1)
-    starts = stamps.withColumn(
-        "_new", F.when(prev.isNull() | (F.col(ts) > prev + gap_expr), 1).otherwise(0)
-    ).withColumn(
-        "_piece", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    pieces = starts.groupBy(key, "_chunk", "_piece").agg(
-        F.min(ts).alias("_start"), F.max(ts).alias("_end")
+    pieces = (
+        stamps.withColumn("_new", F.when(prev.isNull() | (F.col(ts) > prev + gap_expr), 1).otherwise(0))
+        .withColumn("_piece", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(key, "_chunk", "_piece")
+        .agg(
+            F.min(ts).alias("_start"),
+            F.max(ts).alias("_end"),
+            F.sum("_events").alias("_events"),
+            F.array_distinct(F.flatten(F.collect_list("_values"))).alias("_values"),
+        )
     )
 
     # 2. Chain pieces across chunks: a piece continues the previous session when
     # it starts within the gap of the previous piece's end.
     w2 = Window.partitionBy(key).orderBy("_start")
     prev_end = F.lag("_end").over(w2)
-    chained = pieces.withColumn(
-        "_new", F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap_expr), 1).otherwise(0)
-    ).withColumn(
-        "_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chained = (
+        pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap_expr), 1).otherwise(0))
+        .withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("session_start", F.min("_start").over(Window.partitionBy(key, "_session")))
     )
-    session_start = F.min("_start").over(Window.partitionBy(key, "_session"))
-    mapping = chained.select(key, "_chunk", "_piece", session_start.alias("session_start"))
 
-    # 3. Each stamp's session, then totals per session from the rows. The rows
-    # reach the join by (key, stamp), which spreads a bot over its stamps.
-    stamp_sessions = starts.join(mapping, [key, "_chunk", "_piece"]).select(
-        F.col(key).alias("_k"), F.col(ts).alias("_t"), "session_start"
-    )
-    labelled = rows.join(
-        stamp_sessions,
-        rows[key].eqNullSafe(stamp_sessions["_k"]) & rows[ts].eqNullSafe(stamp_sessions["_t"]),
+    # 3. Totals. A piece's events go with its first value, so that the distinct
+    # count spreads over the values.
+    values = chained.select(
+        key, "session_start", "_end", "_events", F.posexplode_outer("_values").alias("_at", "_value")
     )
-    return labelled.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(distinct_of).alias("resources"),
+    return values.groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_events")).otherwise(0)).alias("events"),
+        F.count_distinct("_value").alias("resources"),
     )

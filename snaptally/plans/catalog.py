@@ -148,10 +148,13 @@ def explore_catalog(spark: SparkSession, root: str, snapshot_dir: str | None = N
     """Snapshot the three tables as JSON lines, read them back with inferred
     schemas, and list every category joined to its resources.
 
-    The schema profile of each snapshot and a preview of resource category ids
-    are available from :func:`describe_snapshots`; the listing is returned.
+    The listing is returned. Beside the snapshots, in ``reports/<name>``, the run
+    writes what :func:`describe_snapshots` finds: each snapshot's fields and
+    types and the two previews.
     """
     folder = write_snapshots(spark, root, SNAPSHOTS, snapshot_dir)
+    for name, report in describe_snapshots(spark, folder).items():
+        report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/reports/{name}")
     categories = read_snapshot(spark, folder, "categories")
     resources = read_snapshot(spark, folder, "resources")
     listing = categories_with_resources(categories, resources)

@@ -72,9 +72,12 @@ def slim(validated: DataFrame) -> DataFrame:
     return validated.drop("fields", *helper_columns())
 
 
-def receipts(validated: DataFrame, table_written=True, archive_written=True, document_written=True) -> DataFrame:
+def receipts(
+    validated: DataFrame, table_written=True, archive_written=True, document_written=True, extra: tuple = ()
+) -> DataFrame:
     """One receipt per delivery. ``*_written`` say whether the store's write job
-    succeeded; a record counts as stored only if it passed and was written."""
+    succeeded; a record counts as stored only if it passed and was written.
+    ``extra`` columns follow."""
     table = F.col("table_ok") & F.lit(table_written)
     archive = F.col("archive_ok") & F.lit(archive_written)
     document = F.col("document_ok") & F.lit(document_written)
@@ -89,6 +92,7 @@ def receipts(validated: DataFrame, table_written=True, archive_written=True, doc
         F.when(archive, F.col("record_id")).alias("resp"),
         F.when(document, document_id()).alias("externalId"),
         F.when(status == 500, F.lit(STORE_ERROR)).alias("error"),
+        *extra,
     )
 
 
@@ -167,6 +171,13 @@ def latest_versions(archive: DataFrame) -> DataFrame:
 # --- jobs over the stored intake -------------------------------------------
 
 
+DEAD_LETTER_SCHEMA = "source string, seq long, sink string, error string, payload string, entity string"
+ARCHIVE_SCHEMA = (
+    "id string, payload string, createdAt timestamp_ntz, source string, seq long, entity string, day date"
+)
+DOCUMENT_SCHEMA = "externalId string, source string, seq long, doc string, entity string"
+
+
 def _validated(spark: SparkSession, root: str) -> DataFrame:
     return validate(distinct_deliveries(read_intake(spark, root)))
 
@@ -202,9 +213,8 @@ def dead_letters(spark: SparkSession, root: str, out_dir: str | None = None, bat
     from snaptally.config import work_dir
 
     target = out_dir or work_dir(spark, "dead_letters")
-    letters = dead_letter_rows(_validated(spark, root)).withColumn("batch_id", F.lit(batch_id))
-    stores.write_dead_letters(letters, target)
-    return stores.read_store(spark, target, stores.DEAD_LETTERS).select(
+    stores.write_dead_letters(dead_letter_rows(_validated(spark, root)), target, batch_id)
+    return stores.read_store(spark, target, stores.DEAD_LETTERS, DEAD_LETTER_SCHEMA).select(
         *DELIVERY_KEY, "sink", "error", "payload"
     )
 
@@ -235,12 +245,10 @@ def archive_raw_payloads(
     """Write the archive as JSON lines split by entity and local day; return it
     as read back. A rerun with the same ``batch_id`` adds no rows."""
     from snaptally.config import work_dir
-    from snaptally.streaming.ingest import ARCHIVE_SCHEMA
 
     target = out_dir or work_dir(spark, "archive")
-    rows = archive_rows(_validated(spark, root), tz).withColumn("batch_id", F.lit(batch_id))
-    stores.write_archive(rows, target)
-    return stores.read_store(spark, target, stores.ARCHIVE, schema=ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+    stores.write_archive(archive_rows(_validated(spark, root), tz), target, batch_id)
+    return stores.read_store(spark, target, stores.ARCHIVE, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
 def latest_archive_versions(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
@@ -254,9 +262,8 @@ def document_records(
     from snaptally.config import work_dir
 
     target = out_dir or work_dir(spark, "documents")
-    docs = document_rows(_validated(spark, root)).withColumn("batch_id", F.lit(batch_id))
-    stores.write_documents(docs, target)
-    return stores.read_store(spark, target, stores.DOCUMENTS).select(
+    stores.write_documents(document_rows(_validated(spark, root)), target, batch_id)
+    return stores.read_store(spark, target, stores.DOCUMENTS, DOCUMENT_SCHEMA).select(
         "externalId", *DELIVERY_KEY, "doc"
     )
 
@@ -303,7 +310,7 @@ def merged_resources(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Latest version per resourceId over stored rows and delivered rows.
 
     Order: stamp, then deliveries before stored rows on equal stamps, then
-    source and seq. ``candidates`` counts every candidate row of the id.
+    source and seq, then the values. ``candidates`` counts every candidate row of the id.
     """
     stored_c = stored.select(
         *RESOURCE_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("source"),
@@ -311,7 +318,7 @@ def merged_resources(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     delivered_c = delivered.select(*RESOURCE_COLUMNS, F.lit(1).alias("_src"), "source", "seq")
     both = stored_c.unionByName(delivered_c).where(F.col("resourceId").isNotNull())
-    order = F.struct("createdAt", "_src", "source", "seq")
+    order = F.struct("createdAt", "_src", "source", "seq", *RESOURCE_COLUMNS[1:-1])
     winner = both.groupBy("resourceId").agg(
         F.max_by(F.struct(*RESOURCE_COLUMNS[1:]), order).alias("_w"),
         F.count(F.lit(1)).alias("candidates"),

@@ -56,5 +56,8 @@ def sample_events(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability
-    ``fraction``; the same input files, fraction and seed give the same rows."""
-    return read_events(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    ``fraction``. The draw is a hash of the row's place in its file and the seed,
+    so it does not depend on how the files are split among tasks."""
+    events = read_events(spark, root)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return events.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

@@ -21,9 +21,12 @@ from snaptally.plans import report
 from snaptally.plans.engagement import FIRST_ARRIVAL_ORDER
 from snaptally.entities import by_entity
 from snaptally.sources.tables import read_resources, stream_table
+from snaptally.sinks.stores import read_written
 from snaptally.streaming.rollups import read_result, refresh_rollup, run_available
 
 COUNT_COLUMNS = ["day", "categoryId", "resourceId", "n"]
+COUNT_SCHEMA = "day date, categoryId string, resourceId string, n long"
+HEALTH_SCHEMA = "hour timestamp_ntz, entity string, rows long, deliveries long, not_object long, no_id long"
 GROUP_ORDER = [("n", True), ("day", False), ("categoryId", False), ("resourceId", False)]
 
 
@@ -66,13 +69,10 @@ def _refresh_top(spark: SparkSession, out: str, touched: DataFrame, batch_id: in
     result is written under ``top/batch_id=<id>``; readers take the latest.
     """
     path = f"{out}/top"
-    counts = read_result(spark, out, COUNT_COLUMNS).join(F.broadcast(touched), "day", "left_semi")
-    candidates = counts
+    counts = read_result(spark, out, COUNT_SCHEMA).join(F.broadcast(touched), "day", "left_semi")
     previous = _latest_top(spark, path, before=batch_id)
-    if previous is not None:
-        kept = previous.select(*COUNT_COLUMNS).join(F.broadcast(touched), "day", "left_anti")
-        candidates = counts.unionByName(kept)
-    top = top_k_global(candidates, GROUP_ORDER, k).select(
+    kept = previous.select(*COUNT_COLUMNS).join(F.broadcast(touched), "day", "left_anti")
+    top = top_k_global(counts.unionByName(kept), GROUP_ORDER, k).select(
         F.col("rank").cast("int"), "day", "categoryId", "resourceId", "n",
         F.lit(int(batch_id)).cast("long").alias("batch_id"),
     )
@@ -88,14 +88,10 @@ def _refresh_top(spark: SparkSession, out: str, touched: DataFrame, batch_id: in
 TOP_SCHEMA = "rank int, day date, categoryId string, resourceId string, n bigint, batch_id bigint"
 
 
-def _latest_top(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def _latest_top(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """The most recent published top-k (optionally from a batch before
-    ``before``), or None when none was published yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    tops = spark.read.schema(TOP_SCHEMA).parquet(path)
+    ``before``); empty when none was published yet."""
+    tops = read_written(spark, path, TOP_SCHEMA)
     if before is not None:
         tops = tops.where(F.col("batch_id") < before)
     latest = tops.agg(F.max("batch_id").alias("batch_id"))
@@ -112,7 +108,7 @@ def streaming_daily_resource_counts(
     out = out_dir or work_dir(spark, "streaming_daily_resource_counts")
     stream = stream_table(spark, root, "resource_events", max_files_per_trigger)
     run_available(stream, _update_counts(spark, root, out, None), f"{out}/_checkpoint")
-    return read_result(spark, out, COUNT_COLUMNS)
+    return read_result(spark, out, COUNT_SCHEMA)
 
 
 def streaming_top_resources(
@@ -171,7 +167,7 @@ def streaming_ingest_health(
         refresh_rollup(_health_facts(batch), batch_id, out, "hour_key", _health_rollup)
 
     run_available(stream, handle, f"{out}/_checkpoint")
-    return read_result(spark, out, ["hour", "entity", "rows", "deliveries", "not_object", "no_id"])
+    return read_result(spark, out, HEALTH_SCHEMA)
 
 
 # --- first arrivals ---------------------------------------------------------------

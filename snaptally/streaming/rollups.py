@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptally.config import configure
+from snaptally.sinks.stores import read_written
 
 
 def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -49,7 +50,7 @@ def refresh_rollup(
     result_path = f"{root}/result"
     tagged = facts.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     _write_partitions(tagged, facts_path, [day, "batch_id"])
-    stored_all = spark.read.parquet(facts_path)
+    stored_all = read_written(spark, facts_path, tagged.schema)
     # The days of this batch, read back from the facts just written (a
     # partition listing, not a recomputation of the batch): a handful of
     # values bounded by the batch's time span, so broadcasting them is bounded.
@@ -77,6 +78,8 @@ def run_available(
         raise query.exception()
 
 
-def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def read_result(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The maintained rows, with the columns of ``schema``; empty before the first batch."""
     configure(spark)
-    return spark.read.parquet(f"{root}/result").select(*columns)
+    names = [field.split()[0] for field in schema.split(",")]
+    return read_written(spark, f"{root}/result", schema).select(*names)

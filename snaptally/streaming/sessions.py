@@ -1,118 +1,51 @@
-"""Streaming sessionization with a per-user open session in state.
+"""Sessions kept up to date over a stream whose rows come in any order.
 
-Spark's built-in ``session_window`` cannot count distinct values exactly, so
-sessions are kept with ``applyInPandasWithState`` keyed by user: the state
-holds the user's open session (start, end, events, distinct resources). Each
-micro-batch's rows for a user are split at gaps with vectorised pandas; every
-session that a later row closes is emitted at once, and the open one is
-emitted when the watermark passes its end plus the gap (an event-time
-timeout, checked in the next micro-batch with data). The file sink appends
-each emitted session exactly once, and the state is restored from the
-checkpoint on restart, so open sessions survive.
-
-Arrival stamps come in order, so the watermark on them drops nothing; it only
-decides when a quiet user's session is closed. Sessions still open when the
-input ends are read back from the checkpointed state by
-:func:`open_sessions`.
+Each micro-batch adds its events to a facts table and sessionizes the users it
+touched anew from all their facts. What it publishes replaces those users'
+earlier sessions, so a late row can extend a session or join two, and no event
+is ever in two of them. Everything lives in tables with one folder for each
+batch: a repeated batch replaces its own, and nothing depends on a watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from snaptally.config import configure, data_batches_only, work_dir
+from snaptally.config import configure, work_dir
+from snaptally.operators.sessions import sessionize
 from snaptally.plans import engagement
+from snaptally.sinks.stores import read_written
 from snaptally.sources.tables import stream_table
-
-SESSION_SCHEMA = "userId string, session_start_ms long, session_end_ms long, events long, resources long"
-STATE_SCHEMA = "start_ms long, end_ms long, events long, resources array<string>"
-OUTPUT_COLUMNS = ["userId", "session_start", "session_end", "events", "resources"]
-
-
-def _interval_ms(spark: SparkSession, gap: str) -> int:
-    """Length of an interval literal such as '30 minutes', in milliseconds."""
-    epoch = "TIMESTAMP'1970-01-01 00:00:00 UTC'"
-    return int(spark.sql(f"SELECT unix_millis({epoch} + INTERVAL {gap})").first()[0])
-
-
-def session_updates(gap_ms: int):
-    """The stateful step, as a function for ``applyInPandasWithState``."""
-
-    columns = ["userId", "session_start_ms", "session_end_ms", "events", "resources"]
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            start, end, events, resources = state.get
-            state.remove()
-            yield pd.DataFrame([(user, start, end, events, len(resources))], columns=columns)
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        ts = rows["ts_ms"].to_numpy(dtype=np.int64)
-        order = np.argsort(ts, kind="stable")
-        ts = ts[order]
-        res = rows["resourceId"].to_numpy(dtype=object)[order]
-        # Row i starts a session when it is more than the gap after row i-1;
-        # the first row continues the stored session when it is close enough.
-        starts = np.flatnonzero(np.diff(ts) > gap_ms) + 1
-        bounds = np.concatenate(([0], starts, [len(ts)]))
-        closed = []
-        if state.exists:
-            o_start, o_end, o_events, o_res = state.get
-            open_ = [o_start, o_end, o_events, set(o_res)]
-            if ts[0] > o_end + gap_ms:
-                closed.append((user, o_start, o_end, o_events, len(open_[3])))
-                open_ = None
-        else:
-            open_ = None
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            seen = {r for r in res[a:b] if r is not None}
-            if open_ is None:
-                open_ = [int(ts[a]), int(ts[b - 1]), int(b - a), seen]
-            elif a == 0:
-                open_ = [open_[0], int(ts[b - 1]), open_[2] + int(b - a), open_[3] | seen]
-            else:
-                closed.append((user, open_[0], open_[1], open_[2], len(open_[3])))
-                open_ = [int(ts[a]), int(ts[b - 1]), int(b - a), seen]
-        state.update((open_[0], open_[1], open_[2], sorted(open_[3])))
-        state.setTimeoutTimestamp(max(open_[1] + gap_ms, state.getCurrentWatermarkMs() + 1))
-        if closed:
-            yield pd.DataFrame(closed, columns=columns)
-
-    return step
-
-
-def _as_output(df: DataFrame) -> DataFrame:
-    def ts(col: str):
-        return F.timestamp_millis(F.col(col)).cast("timestamp_ntz")
-
-    return df.select(
-        "userId", ts("session_start_ms").alias("session_start"), ts("session_end_ms").alias("session_end"),
-        "events", "resources",
+from snaptally.streaming.rollups import run_available
+
+FACTS_SCHEMA = "userId string, eventProcessingTime timestamp_ntz, resourceId string, n long, batch_id long"
+SESSIONS_SCHEMA = (
+    "userId string, session_start timestamp_ntz, session_end timestamp_ntz, events long, resources long, batch_id long"
+)
+
+
+def _publish(batch: DataFrame, batch_id: int, out: str, gap: str) -> None:
+    spark = configure(batch.sparkSession)
+    stamp = "eventProcessingTime"
+    facts = batch.where(F.col("userId").isNotNull()).groupBy("userId", stamp, "resourceId").agg(F.count("*").alias("n"))
+    facts.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{out}/facts/batch_id={batch_id}")
+    # A repeated batch must not see facts of later ones.
+    stored = read_written(spark, f"{out}/facts", FACTS_SCHEMA).where(F.col("batch_id") <= batch_id)
+    touched = stored.where(F.col("batch_id") == batch_id).select("userId").distinct()
+    sessions = sessionize(
+        stored.join(touched, "userId", "left_semi"), "userId", stamp, gap, distinct_of="resourceId", count="n"
+    )
+    sessions.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        f"{out}/sessions/batch_id={batch_id}"
     )
 
 
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Sessions still open in the checkpointed state (not yet closed by the
-    watermark), as of the last committed batch. Read with Spark's state data
-    source, in the session that ran the stream."""
-    state = spark.read.format("statestore").load(checkpoint)
-    value = F.col("value.groupState")
-    return _as_output(
-        state.select(
-            F.col("key.userId").alias("userId"),
-            value["start_ms"].alias("session_start_ms"),
-            value["end_ms"].alias("session_end_ms"),
-            value["events"].alias("events"),
-            F.size(value["resources"]).cast("long").alias("resources"),
-        ).where(F.col("session_start_ms").isNotNull())
-    )
+def published_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every user's sessions as the last batch with rows of theirs left them."""
+    sessions = read_written(spark, f"{out_dir}/sessions", SESSIONS_SCHEMA)
+    last = sessions.groupBy("userId").agg(F.max("batch_id").alias("batch_id"))
+    return sessions.join(last, ["userId", "batch_id"], "left_semi").drop("batch_id")
 
 
 def streaming_user_sessions(
@@ -120,46 +53,15 @@ def streaming_user_sessions(
     root: str,
     out_dir: str | None = None,
     gap: str = "30 minutes",
-    lateness: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Sessionize the event stream per user; returns the closed sessions the
-    stream appended plus the sessions still open when the input ran out."""
+    """Sessionize the event stream per user; returns all sessions, those still
+    open when the input ran out included."""
     configure(spark)
     out = out_dir or work_dir(spark, "streaming_user_sessions")
-    checkpoint = f"{out}/_checkpoint"
-    gap_ms = _interval_ms(spark, gap)
-    events = (
-        stream_table(spark, root, "resource_events", max_files_per_trigger)
-        .where(F.col("userId").isNotNull())
-        .withColumn("_t", F.col("eventProcessingTime").cast("timestamp"))
-        .withWatermark("_t", lateness)
-        .select("userId", "_t", F.unix_millis("_t").alias("ts_ms"), "resourceId")
-    )
-    sessions = events.groupBy("userId").applyInPandasWithState(
-        session_updates(gap_ms),
-        SESSION_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    # Timeouts fire in the micro-batches that carry data. The extra batch
-    # Spark would run after the input ends, only to time sessions out, is
-    # skipped: sessions still open then are read back from the state below.
-    with data_batches_only(spark):
-        query = (
-            sessions.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", f"{out}/closed")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    closed = _as_output(spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/closed"))
-    return closed.unionByName(open_sessions(spark, checkpoint))
+    stream = stream_table(spark, root, "resource_events", max_files_per_trigger)
+    run_available(stream, lambda batch, batch_id: _publish(batch, batch_id, out, gap), f"{out}/_checkpoint")
+    return published_sessions(spark, out)
 
 
 # Reference SQL (DuckDB): run to the end of its input, the stream holds the

@@ -8,11 +8,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snaptally.config import data_batches_only
 from snaptally.plans import engagement, intake, report
 from snaptally.sources.tables import read_events, read_intake, read_resources
 from snaptally.streaming import engagement as streaming
-from snaptally.streaming import sessions
+from snaptally.streaming import ingest, sessions
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CUTS = [dt.datetime(2026, 9, 20), dt.datetime(2026, 10, 15), dt.datetime(2026, 11, 5)]
@@ -107,22 +106,42 @@ def test_event_time_windows_never_overcount(spark, landing, sf001, scratch):
         assert n <= exact[hour]
 
 
-@pytest.mark.parametrize("before", [None, "true"])
-def test_data_batches_only_restores_the_setting(spark, before):
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    if before is None:
-        spark.conf.unset(key)
-    else:
-        spark.conf.set(key, before)
-    with pytest.raises(RuntimeError):
-        with data_batches_only(spark):
-            assert spark.conf.get(key) == "false"
-            raise RuntimeError("leave the block by an error")
-    if before is None:
-        # unset again: the session reports Spark's default
-        assert spark.conf.get(key) == "true"
-    else:
-        assert spark.conf.get(key) == before
+@pytest.fixture(scope="module")
+def shuffled(spark, sf001, tmp_path_factory):
+    """The same events and deliveries landed as four files each, in no order of time."""
+    root = str(tmp_path_factory.mktemp("shuffled"))
+    for table, key in (("resource_events", "eventProcessingTime"), ("intake_records", "payload")):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        for part in (2, 0, 3, 1):
+            chosen = rows.where(F.pmod(F.xxhash64(key), F.lit(4)) == part)
+            chosen.coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+    return root
+
+
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark, shuffled, sf001, scratch):
+    want = _rows(engagement.user_sessions(spark, sf001))
+    got = sessions.streaming_user_sessions(spark, shuffled, scratch, max_files_per_trigger=1)
+    assert _rows(got) == want
+    again = sessions.streaming_user_sessions(spark, shuffled, scratch, max_files_per_trigger=1)
+    assert _rows(again) == want
+
+
+def test_late_deliveries_are_stored_once(spark, shuffled, sf001, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    events = read_intake(spark, shuffled).where("entity = 'events'")
+    want = events.select("source", "seq").distinct().count()
+    cut = dt.datetime(2026, 12, 4)
+    # The later half lands first and the earlier one in a second run.
+    late, early = events.where(F.col("createdAt") >= F.lit(cut)), events.where(F.col("createdAt") < F.lit(cut))
+    late.coalesce(1).write.mode("append").parquet(f"{landing}/intake_records.parquet")
+    first = ingest.ingest_events(spark, landing, out).count()
+    early.coalesce(1).write.mode("append").parquet(f"{landing}/intake_records.parquet")
+    assert 0 < first < ingest.ingest_events(spark, landing, out).count() == want
+    stored = spark.read.parquet(f"{out}/tables/events").count()
+    # The same lines read again long after add nothing anywhere.
+    late.limit(200).coalesce(1).write.mode("append").parquet(f"{landing}/intake_records.parquet")
+    assert ingest.ingest_events(spark, landing, out).count() == want
+    assert spark.read.parquet(f"{out}/tables/events").count() == stored
 
 
 STREAMS_WITH_SQL = [
