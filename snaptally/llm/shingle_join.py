@@ -13,7 +13,8 @@ Then each region is split by pivots among its members. Shingles are folded into
 a short vector of counts, whose own Jaccard distance is a metric too and never
 more than that of the sets. Members go to the nearest pivot and, if the triangle
 inequality lets them have a partner there, to others; the parts are joined in
-the same way until they are small. Pairs that remain are compared by their texts.
+the same way until they are small. Pairs that remain are compared by longer
+vectors, which grow with the text, and in the end by the texts themselves.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FOLDS = 32
 # Shingles in more than this share of documents come last in the order of pivots.
 COMMON_SHARE = 0.001
 SMALL_REGION = 128
+# Shingles for each count of the longer vectors.
+PER_COUNT = 8
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -85,7 +88,7 @@ def _placed(width: int, similarity: float, common):
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
         for batch in batches:
-            regions, folds = [], []
+            regions, folds, counts = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 size = len(shingles)
@@ -93,15 +96,19 @@ def _placed(width: int, similarity: float, common):
                 is_common = last[at] == shingles if len(last) else np.zeros(size, bool)
                 ordered = np.concatenate([shingles[~is_common], shingles[is_common]])
                 regions.append(ordered[: size - math.ceil(similarity * size - 1e-9) + 1].view(np.int64))
-                folds.append(np.bincount((shingles >> np.uint64(7)) % np.uint64(FOLDS), minlength=FOLDS).astype("<i4").tobytes())
+                length = max(FOLDS, 1 << (size // PER_COUNT).bit_length())
+                counted = np.bincount((shingles >> np.uint64(7)) % np.uint64(length), minlength=length)
+                counts.append(counted.astype("<i4").tobytes())
+                folds.append(counted.reshape(-1, FOLDS).sum(0).astype("<i4").tobytes())
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
                     batch.column("version"),
                     pa.array(regions, pa.list_(pa.int64())),
                     pa.array(folds, pa.binary()),
+                    pa.array(counts, pa.binary()),
                 ],
-                names=["doc_id", "version", "regions", "fold"],
+                names=["doc_id", "version", "regions", "fold", "counts"],
             )
 
     return placed
@@ -194,6 +201,22 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _may_be_similar(similarity: float):
+    """Drops pairs whose count vectors are too far apart. Halves of the longer one are added up."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("counts_a"), batch.column("counts_b")):
+                a, b = np.frombuffer(a.as_buffer(), "<i4"), np.frombuffer(b.as_buffer(), "<i4")
+                length = min(len(a), len(b))
+                a, b = a.reshape(-1, length).sum(0), b.reshape(-1, length).sum(0)
+                keep.append(np.minimum(a, b).sum() >= similarity * np.maximum(a, b).sum() - 1e-6)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return check
+
+
 def _similar(width: int, similarity: float):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,9 +284,9 @@ def similar_components(
     )
     sketches = rows.mapInArrow(
         _placed(width, similarity, common),
-        T.StructType([*id_fields, T.StructField("regions", T.ArrayType(T.LongType())), T.StructField("fold", T.BinaryType())]),
+        T.StructType([*id_fields, T.StructField("regions", T.ArrayType(T.LongType())), T.StructField("fold", T.BinaryType()), T.StructField("counts", T.BinaryType())]),
     )
-    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "fold"), "shingle_sketches")
+    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "fold", "counts"), "shingle_sketches")
     links = _links(rows, nodes, sketches, width, similarity)
 
     found = members.drop("frequent").distinct().join(nodes.select("set_key", "node"), "set_key", "left")
@@ -297,12 +320,11 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
             grouped = regions.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
         ordered = grouped.repartition("region").sortWithinPartitions("region", "node")
         pairs = ordered.mapInArrow(_join_regions(radius, first_only=groups is None), "a long, b long")
-        return saved(pairs.distinct(), "candidate_pairs")
+        near = _with_both(pairs.distinct(), sketches, "counts").mapInArrow(_may_be_similar(similarity), "a long, b long")
+        return saved(near, "candidate_pairs")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        with_b = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        return saved(with_b.mapInArrow(_similar(width, similarity), "a long, b long"), "similar_pairs")
+        return saved(_with_both(pairs, texts, "text").mapInArrow(_similar(width, similarity), "a long, b long"), "similar_pairs")
 
     # Most links are found through each node's first partner. Only pairs between
     # the groups that this leaves apart need a look after that.
@@ -310,6 +332,13 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     return links.unionByName(linked(candidates(connected_components(links))))
 
 
+def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with the column of node ``a`` and that of node ``b``."""
+    for end in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs
+
+
 def drop_near_duplicates(
     docs: DataFrame, text: str = "text", width: int = 5, similarity: float = 0.8
 ) -> DataFrame:
