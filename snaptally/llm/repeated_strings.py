@@ -13,7 +13,6 @@ the task that reads the partition looks up.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from snaptally.llm.text_windows import window_hashes
 
 GRAM = 16
 LONGEST_PIECE = 1024
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 LAST = (1 << 63) - 1
 
 
@@ -173,7 +172,8 @@ def _repeats(length: int):
         part = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(row))
         useful = (first[begins[part]] < own[row]) | np.array([r[4] for r in rows], bool)[row]
         row, part = row[useful], part[useful]
-        keys = np.array([piece_key(r[1]) for r in rows], np.int64)
+        # Spark gives all its Python workers the same seed, so their hashes of bytes agree.
+        keys = np.array([hash(r[1]) for r in rows], np.int64)
         columns = [
             keys[row],
             place[begins[part]],
@@ -199,10 +199,6 @@ def _repeats(length: int):
     return repeats
 
 
-def piece_key(piece: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True)
-
-
 def _cleaned(length: int, copies: str, shared: str, repeats: str):
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,11 +210,17 @@ def _cleaned(length: int, copies: str, shared: str, repeats: str):
                     removed[1:-1] = len(text) >= length
                 else:
                     known = for_group(repeats, group)
-                    for begin, _, piece in _shared_pieces(text, length, for_group(shared, group)) if known else ():
-                        key = piece_key(piece)
-                        for at in range(*np.searchsorted(known["piece"], [key, key + 1 if key < LAST else key])):
-                            if known["first"][at] < rank:
-                                removed[begin + known["start"][at] + 1 : begin + known["end"][at] + 1] = 1
+                    pieces = list(_shared_pieces(text, length, for_group(shared, group))) if known else []
+                    keys = np.array([hash(piece) for _, _, piece in pieces], np.int64)
+                    low = np.searchsorted(known["piece"], keys) if pieces else keys
+                    count = np.searchsorted(known["piece"], keys, "right") - low if pieces else keys
+                    row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    begin = np.repeat(np.array([piece[0] for piece in pieces], np.int64), count) + 1
+                    if len(row):
+                        earlier = known["first"][row] < rank
+                        row, begin = row[earlier], begin[earlier]
+                        for start, end in zip((begin + known["start"][row]).tolist(), (begin + known["end"][row]).tolist()):
+                            removed[start:end] = 1
                 edges = np.diff(removed)
                 starts.append(np.flatnonzero(edges == 1))
                 ends.append(np.flatnonzero(edges == -1))
