@@ -1,9 +1,8 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-- Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-  state per group is a fixed register array. Groups whose estimate is small
-  are recounted exactly, from the (group, value) pairs of those groups only, so
-  every small group is exact while large groups stay in bounded state.
+- Distinct counts use theta sketches. A group's state is the hashes of its
+  values while they are few, so small groups are exact, and a sample of bounded
+  size after that. One aggregation over the rows gives both.
 - Heavy hitters use Misra-Gries summaries: each partition keeps at most
   ``capacity`` counters, updated batch by batch with vectorised pandas, and
   emits them; summaries are merged by summing. Every count is an undercount by
@@ -21,40 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_with_exact_small(
-    df: DataFrame,
-    group: list[str],
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    extra_aggs: list | None = None,
+def approx_distinct(
+    df: DataFrame, group: list[str], value: str, log_entries: int = 12, extra_aggs: list | None = None
 ) -> DataFrame:
     """``group`` columns, any ``extra_aggs`` and ``<value>_approx``: an estimate
-    of the distinct non-null values per group. Groups estimated under
-    ``exact_below`` get the exact count instead."""
-    estimates = df.groupBy(*group).agg(
-        *(extra_aggs or []), F.approx_count_distinct(value, rsd).alias("_approx")
+    of the distinct non-null values per group, exact for fewer than
+    2^``log_entries`` of them."""
+    # A theta sketch skips empty text, so each value gets a letter in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("v"), F.col(value).cast("string")), log_entries)
+    return df.groupBy(*group).agg(
+        *(extra_aggs or []), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias(f"{value}_approx")
     )
-    small = estimates.where(F.col("_approx") < exact_below).select(*group)
-    # Distinct (group, value) pairs first: partial dedup on the map side means
-    # a hot group reaches the join as its distinct values, not as raw rows.
-    pairs = df.where(F.col(value).isNotNull()).select(*group, value).distinct()
-    exact = (
-        pairs.join(small, group, "left_semi")
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    # null-safe join keys: a null group key is a group of its own
-    cond = [estimates[g].eqNullSafe(exact[g]) for g in group]
-    joined = estimates.join(exact, cond, "left").select(
-        *[estimates[g] for g in group],
-        *[estimates[c] for c in estimates.columns if c not in group and c != "_approx"],
-        F.coalesce(
-            exact["_exact"],
-            F.when(estimates["_approx"] < exact_below, F.lit(0)).otherwise(estimates["_approx"]),
-        ).cast("long").alias(f"{value}_approx"),
-    )
-    return joined
 
 
 def misra_gries_counts(

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptally.functions.time import millis_between, processing_day
-from snaptally.operators.sketches import approx_distinct_with_exact_small, heavy_hitters
+from snaptally.operators.sketches import approx_distinct, heavy_hitters
 from snaptally.sources.tables import read_events
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     events = read_events(spark, root).withColumn("day", processing_day())
-    out = approx_distinct_with_exact_small(
-        events, ["day"], "userId", extra_aggs=[F.count(F.lit(1)).alias("events")]
+    out = approx_distinct(
+        events, ["day"], "userId", log_entries=14, extra_aggs=[F.count(F.lit(1)).alias("events")]
     )
     return out.select("day", "events", F.col("userId_approx").alias("users_approx"))
 
 
-def approx_resource_unique_users(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_resource_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Per resource: events and estimated distinct users. There is one sketch
-    per resource in every partial aggregation, so the register count matters:
-    rsd 0.02 (4096 registers, about 3 KB) keeps a 15% error more than nine
-    standard errors away, while small resources are recounted exactly."""
+    per resource in every partial aggregation, so the size matters: 4,096 hashes
+    (32 KB at most) keep a 15% error more than nine standard errors away."""
     events = read_events(spark, root).where(F.col("resourceId").isNotNull())
-    out = approx_distinct_with_exact_small(
-        events, ["resourceId"], "userId", rsd=rsd, extra_aggs=[F.count(F.lit(1)).alias("events")]
+    out = approx_distinct(
+        events, ["resourceId"], "userId", extra_aggs=[F.count(F.lit(1)).alias("events")]
     )
     return out.select("resourceId", "events", F.col("userId_approx").alias("users_approx"))
 
