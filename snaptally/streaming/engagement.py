@@ -217,20 +217,28 @@ def streaming_event_dedup(
             .parquet(table)
         )
 
-    query = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Every id ever seen stays in the state, so it is kept on disk, not in memory.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            firsts.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{out}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(
+    schema = (
         "eventId string, eventTime timestamp_ntz, eventProcessingTime timestamp_ntz, "
         "resourceId string, userId string, countryCode string, batch_id long"
-    ).parquet(table).select(*EVENT_COLUMNS)
+    )
+    return read_written(spark, table, schema).select(*EVENT_COLUMNS)
 
 
 # --- event-time windows ---------------------------------------------------------
@@ -241,17 +249,20 @@ def streaming_event_time_windows(
     root: str,
     out_dir: str | None = None,
     lateness: str = "2 hours",
+    clock_error: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly event counts by client event time. An hour is emitted once the
     watermark (latest event time seen minus ``lateness``) passes its end;
     events older than the watermark are dropped, and hours still open when the
-    input ends are emitted by later runs.
+    input ends are emitted by later runs. An event dated more than
+    ``clock_error`` after its arrival comes from a wrong clock and is left out:
+    it would move the watermark past everybody else's events.
     """
     out = out_dir or work_dir(spark, "streaming_event_time_windows")
     stream = stream_table(spark, root, "resource_events", max_files_per_trigger)
     windows = (
-        stream.where(F.col("eventTime").isNotNull())
+        stream.where(F.col("eventTime") <= F.col("eventProcessingTime") + F.expr(f"INTERVAL {clock_error}"))
         # Watermarks need TIMESTAMP; the session zone is UTC.
         .withColumn("_t", F.col("eventTime").cast("timestamp"))
         .withWatermark("_t", lateness)
