@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from snaptally.llm.components import connected_components
 from snaptally.llm.group_tables import by_group, for_group, is_in
 from snaptally.llm.tables import saved
-from snaptally.llm.text_windows import mixed
+from snaptally.llm.text_windows import mixed, window_minima
 
 # A cut is the smallest hash among this many word pairs to either side.
 REACH = 10
@@ -56,7 +57,7 @@ class Paragraphs:
             with np.errstate(over="ignore"):
                 pairs = mixed(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
             padded = np.pad(pairs, REACH, constant_values=np.uint64((1 << 64) - 1))
-            least = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(1)
+            least = window_minima(padded, 2 * REACH + 1)
             cuts = np.unique(np.concatenate([[0, count], np.flatnonzero(pairs == least) + 1]))
         self.begins, self.ends = np.array(cuts[:-1], np.int64), np.array(cuts[1:], np.int64)
         long = self.ends - self.begins > REACH
@@ -74,23 +75,23 @@ class Paragraphs:
         """``count`` band hashes for each paragraph."""
         if not len(self.begins):
             return np.empty((0, count), np.int64)
-        shingles = np.zeros(len(self.words) - SHINGLE + 1, np.uint64)
+        # One entry more, so that the last paragraph's end is a valid index.
+        shingles = np.zeros(len(self.words) - SHINGLE + 2, np.uint64)
         bounds = np.stack([self.begins, self.ends - SHINGLE + 1], 1).ravel()
-        minima = []
         with np.errstate(over="ignore"):
             for at in range(SHINGLE):
-                shingles = (shingles + self.hashes[at : at + len(shingles)]) * np.uint64(0x9E3779B97F4A7C15)
+                shingles[:-1] += self.hashes[at : at + len(shingles) - 1]
+                shingles *= np.uint64(0x9E3779B97F4A7C15)
                 shingles ^= shingles >> np.uint64(32)
-            for factor in np.random.default_rng(5).integers(1 << 62, 1 << 63, count * BAND_ROWS, dtype=np.uint64):
-                ordered = np.append(shingles * (factor | np.uint64(1)), np.uint64((1 << 64) - 1))
-                minima.append(np.minimum.reduceat(ordered, bounds)[::2])
-            return np.stack(
-                [
-                    mixed(minima[BAND_ROWS * band] * np.uint64(3) + minima[BAND_ROWS * band + 1] + np.uint64(band))
-                    for band in range(count)
-                ],
-                1,
-            ).view(np.int64)
+            minima = np.stack([np.minimum.reduceat(shingles * f, bounds)[::2] for f in _factors(count * BAND_ROWS)], 1)
+            joined = minima[:, ::2] * np.uint64(3) + minima[:, 1::2] + np.arange(count, dtype=np.uint64)
+        return mixed(joined).view(np.int64)
+
+
+@lru_cache
+def _factors(count: int) -> np.ndarray:
+    """Odd numbers; the products with each put the shingles in another order."""
+    return np.random.default_rng(5).integers(1 << 62, 1 << 63, count, dtype=np.uint64) | np.uint64(1)
 
 
 def _texts(batch: pa.RecordBatch):

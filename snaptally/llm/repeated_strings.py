@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from snaptally.llm.group_tables import by_group, for_group, is_in
 from snaptally.llm.suffix_array import common_prefixes, suffix_array
 from snaptally.llm.tables import saved
-from snaptally.llm.text_windows import window_hashes
+from snaptally.llm.text_windows import window_hashes, window_minima
 
 GRAM = 16
 LONGEST_PIECE = 1024
@@ -43,12 +43,7 @@ def cut_by_content(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     """
     if len(text) < length:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    least, width = window_hashes(text, GRAM), 1
-    wanted = length - GRAM + 1
-    while width < wanted:
-        step = min(width, wanted - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
+    least = window_minima(window_hashes(text, GRAM), length - GRAM + 1)
     begins = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     ends = np.append(begins[1:], len(least))
     if (ends - begins).max() > LONGEST_PIECE:

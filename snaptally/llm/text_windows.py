@@ -42,3 +42,13 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
                 return joined[: len(values) - width + 1]
             power = power[: len(power) - size] * factor + power[size:]
             factor, size = factor * factor, 2 * size
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` values, by its first position."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
