@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptally.operators.joins import categories_with_resources
+from snaptally.schemas import CATEGORIES, EVENTS, RESOURCES
 from snaptally.sources.snapshots import (
     profile_json_fields,
     read_snapshot,
@@ -155,8 +156,8 @@ def explore_catalog(spark: SparkSession, root: str, snapshot_dir: str | None = N
     folder = write_snapshots(spark, root, SNAPSHOTS, snapshot_dir)
     for name, report in describe_snapshots(spark, folder).items():
         report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/reports/{name}")
-    categories = read_snapshot(spark, folder, "categories")
-    resources = read_snapshot(spark, folder, "resources")
+    categories = read_snapshot(spark, folder, "categories", CATEGORIES)
+    resources = read_snapshot(spark, folder, "resources", RESOURCES)
     listing = categories_with_resources(categories, resources)
     return listing.select(
         F.col("categoryId").cast("string"),
@@ -172,9 +173,9 @@ def explore_catalog(spark: SparkSession, root: str, snapshot_dir: str | None = N
 def describe_snapshots(spark: SparkSession, folder: str, preview: int = 20) -> dict[str, DataFrame]:
     """The exploration's side outputs: each snapshot's inferred fields and
     types, a preview of the listing and a preview of resource category ids."""
-    categories = read_snapshot(spark, folder, "categories")
-    resources = read_snapshot(spark, folder, "resources")
-    events = read_snapshot(spark, folder, "events")
+    categories = read_snapshot(spark, folder, "categories", CATEGORIES)
+    resources = read_snapshot(spark, folder, "resources", RESOURCES)
+    events = read_snapshot(spark, folder, "events", EVENTS)
     out = {
         f"schema_{name}": spark.createDataFrame(
             [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "field string, type string"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from snaptally.functions.payload import strip_space
 from snaptally.functions.time import millis_between, processing_day, utc_hour
@@ -17,6 +18,8 @@ from snaptally.operators.joins import EVENT_COLUMNS, pair_counts_with_resources
 from snaptally.operators.percentiles import nearest_rank_percentiles
 from snaptally.operators.ranking import top_k_per_group
 from snaptally.operators.sessions import sessionize
+from snaptally.schemas import EVENTS
+from snaptally.sinks.stores import read_written
 from snaptally.sources.tables import read_categories, read_events, read_resources, read_users
 
 
@@ -305,7 +308,8 @@ def dedup_events(spark: SparkSession, root: str, out_dir: str | None = None) ->
         .partitionBy("day")
         .parquet(target)
     )
-    return spark.read.parquet(target).select(*EVENT_COLUMNS, "copies")
+    stored = StructType([*EVENTS, StructField("copies", LongType()), StructField("day", DateType())])
+    return read_written(spark, target, stored).select(*EVENT_COLUMNS, "copies")
 
 
 # --- per-group rankings and users --------------------------------------------

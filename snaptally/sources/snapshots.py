@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from snaptally.config import configure, work_dir
 from snaptally.functions.payload import json_type
@@ -35,10 +35,13 @@ def write_snapshots(
     return folder
 
 
-def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A snapshot read back with the schema inferred from its files."""
+def read_snapshot(spark: SparkSession, folder: str, name: str, expected: StructType | None = None) -> DataFrame:
+    """A snapshot read back with the schema inferred from its files. Fields of
+    ``expected`` that no line has, as in an empty snapshot, are null text."""
     configure(spark)
-    return spark.read.json(f"{folder}/{name}")
+    found = spark.read.json(f"{folder}/{name}")
+    missing = [field.name for field in expected or [] if field.name not in found.columns]
+    return found.withColumns({column: F.lit(None).cast("string") for column in missing})
 
 
 def profile_json_fields(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
