@@ -75,32 +75,30 @@ def _hashes(length: int, copies: str):
                     by_group.setdefault(group, []).append(np.unique(cut_by_content(_bytes(text), length)[2]))
             for group, found in by_group.items():
                 values, texts = np.unique(np.concatenate(found), return_counts=True)
-                # Two owners stand for a hash that several texts here share.
-                again = values[texts > 1]
-                owner = np.concatenate([np.full(len(values), group), np.full(len(again), -group - 1)])
-                yield pa.record_batch(
-                    [pa.array(np.concatenate([values, again]).view(np.int64)), pa.array(owner)], names=["hash", "owner"]
-                )
+                # A second row stands for a hash that several texts here share.
+                sent = np.repeat(values, np.minimum(texts, 2)).view(np.int64)
+                yield pa.record_batch([pa.array(sent), pa.array(np.full(len(sent), group))], names=["hash", "group"])
 
     return hashes
 
 
 def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by hash and owner, those next to one with the same hash and another owner."""
+    """Of rows sorted by hash, those next to one with the same hash.
+
+    Any second row means a second text, also one of the same group: each batch
+    of a group sends its own rows.
+    """
     held = np.empty((2, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], 1)
         if rows.shape[1] < 2:
             held = rows
             continue
-        pair = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
+        pair = rows[0, 1:] == rows[0, :-1]
         shared = np.append(False, pair) | np.append(pair, False)
         # The last row is seen again beside the next batch's first.
         held = rows[:, -1:]
-        owner = rows[1, shared]
-        yield pa.record_batch(
-            [pa.array(rows[0, shared]), pa.array(np.where(owner < 0, -owner - 1, owner))], names=["hash", "group"]
-        )
+        yield pa.record_batch([pa.array(column) for column in rows[:, shared]], names=["hash", "group"])
 
 
 def _shared_pieces(text: np.ndarray, length: int, shared: dict[str, np.ndarray]):
@@ -252,8 +250,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = heads.groupBy("version").agg(F.min("rank").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
     copies = by_group(heads.join(first, "version").select("version", "first", "group").distinct(), "copies")
 
-    hashes = texts.select("group", "version", "rank", "text").mapInArrow(_hashes(length, copies), "hash long, owner long")
-    shared = hashes.repartition("hash").sortWithinPartitions("hash", "owner").mapInArrow(_shared_hashes, "hash long, group long")
+    hashes = texts.select("group", "version", "rank", "text").mapInArrow(_hashes(length, copies), "hash long, group long")
+    shared = hashes.repartition("hash").sortWithinPartitions("hash").mapInArrow(_shared_hashes, "hash long, group long")
     shared = by_group(shared, "shared_hashes")
 
     pieces = texts.select("group", "version", "rank", "text").mapInArrow(

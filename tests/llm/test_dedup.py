@@ -138,6 +138,23 @@ def test_repeated_strings_equal_brute_force(spark):
     assert {r.doc_id: without_spans(r.text, r.starts, r.ends) for r in spans} == removed_by_brute_force(rows)
 
 
+@pytest.fixture()
+def small_batches(spark):
+    """Python workers get two rows at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_strings_shared_by_distant_rows_of_one_partition(spark, small_batches):
+    rows = [(i, f"{prose(i, 30)} {prose(500 + i % 6, 12)} {prose(i + 100, 20)}") for i in range(12)]
+    spans = repeated_spans(frame(spark, rows).coalesce(1)).collect()
+    assert sum(bool(r.starts) for r in spans) == 6
+    assert {r.doc_id: without_spans(r.text, r.starts, r.ends) for r in spans} == removed_by_brute_force(rows)
+
+
 def test_repeated_strings_on_odd_rows(spark):
     got = repeated_spans(frame(spark, ODD)).collect()
     assert len(got) == len(ODD) and not any(r.starts for r in got)
