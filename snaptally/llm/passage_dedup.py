@@ -112,30 +112,31 @@ def _banded(count: int):
                     np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True
                 )
                 bands = np.concatenate([p[1] for p in parts])[first]
-                # A second owner stands for a paragraph that several texts here share.
+                # A second row stands for a paragraph that several texts here share.
                 again = texts > 1
                 band = np.concatenate([bands.ravel(), bands[again, 0]])
                 key = np.concatenate([np.repeat(keys, count), keys[again]])
-                owner = np.concatenate([np.full(bands.size, group), np.full(again.sum(), -group - 1)])
-                yield pa.record_batch([pa.array(band), pa.array(key), pa.array(owner)], names=["band", "paragraph", "owner"])
+                yield pa.record_batch(
+                    [pa.array(band), pa.array(key), pa.array(np.full(len(band), group))], names=["band", "paragraph", "group"]
+                )
 
     return banded
 
 
 def _colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted rows, those next to one with the same band and another paragraph or owner."""
+    """Of sorted rows, those next to one with the same band.
+
+    Any second row means a second text, also one of the same group: each batch
+    of a group sends its own rows.
+    """
     held = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], 1)
         if rows.shape[1]:
-            pair = (rows[0, 1:] == rows[0, :-1]) & (rows[1:, 1:] != rows[1:, :-1]).any(0)
+            pair = rows[0, 1:] == rows[0, :-1]
             meets = np.append(False, pair) | np.append(pair, False)
             held = rows[:, -1:]
-            owner = rows[2, meets]
-            group = np.where(owner < 0, -owner - 1, owner)
-            yield pa.record_batch(
-                [pa.array(rows[0, meets]), pa.array(rows[1, meets]), pa.array(group)], names=["band", "paragraph", "group"]
-            )
+            yield pa.record_batch([pa.array(column) for column in rows[:, meets]], names=["band", "paragraph", "group"])
 
 
 def _shared_texts(folder: str):
@@ -244,10 +245,10 @@ def repeated_passages(
         "texts",
     )
     rows = texts.select("group", "rank", "text")
-    banded = rows.mapInArrow(_banded(bands_for(similarity, recall)), "band long, paragraph long, owner long")
+    banded = rows.mapInArrow(_banded(bands_for(similarity, recall)), "band long, paragraph long, group long")
     colliding = saved(
         banded.repartition("band")
-        .sortWithinPartitions("band", "paragraph", "owner")
+        .sortWithinPartitions("band", "paragraph")
         .mapInArrow(_colliding, "band long, paragraph long, group long"),
         "colliding_paragraphs",
     )

@@ -174,3 +174,9 @@ def test_passages_inside_other_text_are_found(spark):
             assert hashlib.sha256(kept).hexdigest()
     assert {i for i, n in removed.items() if n} == set(range(1, 20))
     assert repeated_passages(frame(spark, ODD).limit(0)).count() == 0
+
+
+def test_passages_shared_by_distant_rows_of_one_partition(spark, small_batches):
+    rows = frame(spark, [(i, prose(i % 6, 120)) for i in range(12)]).coalesce(1)
+    removed = {r.doc_id: sum(r.ends) - sum(r.starts) for r in repeated_passages(rows).collect()}
+    assert {i for i, n in removed.items() if n} == set(range(6, 12))
