@@ -6,6 +6,10 @@ around. Inside a copied passage the cuts fall at the same words as in the
 original. MinHash bands bring similar paragraphs together, their shingles decide
 whether they are, and components of similar paragraphs form clusters, of which
 the earliest document keeps its own.
+
+A short passage may lie between two cuts. Exact copies are therefore also found
+by every run of ``RUN`` words, wherever it begins. Runs meet by the smallest hash
+among their pieces, and only those that may be in two texts are compared.
 """
 
 from __future__ import annotations
@@ -17,18 +21,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptally.llm.components import connected_components
 from snaptally.llm.group_tables import by_group, for_group, is_in
 from snaptally.llm.tables import saved
-from snaptally.llm.text_windows import mixed, window_minima
+from snaptally.llm.text_windows import mixed, window_hashes, window_minima
 
 # A cut is the smallest hash among this many word pairs to either side.
 REACH = 10
 SHINGLE = 5
+RUN, PIECE = 25, 8
 BAND_ROWS = 2
 LAST = (1 << 63) - 1
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -39,19 +44,31 @@ def bands_for(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**BAND_ROWS))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def word_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each run of ``RUN`` words, and the smallest among its pieces."""
+    if len(hashes) < RUN:
+        return (np.empty(0, np.int64),) * 2
+    least = window_minima(window_hashes(hashes, PIECE), RUN - PIECE + 1)
+    return window_hashes(hashes, RUN).view(np.int64), least.view(np.int64)
+
+
 class Paragraphs:
     """The paragraphs of more than ``REACH`` words in a text, by numpy columns.
 
     ``words`` are the text's words in lower case, ``begins`` and ``ends`` (exclusive)
-    number a paragraph's words, ``starts`` and ``stops`` are its bytes, and
-    ``keys`` are hashes of its words.
+    number a paragraph's words, and ``keys`` are hashes of them. ``starts`` and
+    ``stops`` are the bytes of each word of the text.
     """
 
     def __init__(self, text: str | None):
         data = (text or "").encode("utf-8", "surrogatepass")
         self.words = data.lower().split()
         count = len(self.words)
-        self.hashes = np.fromiter(map(hash, self.words), np.int64, count).view(np.uint64)
+        self.hashes = word_hashes(self.words)
         cuts = [0, count]
         if count > 1:
             with np.errstate(over="ignore"):
@@ -64,8 +81,7 @@ class Paragraphs:
         self.begins, self.ends = self.begins[long], self.ends[long]
         space = _SPACES[np.frombuffer(data, np.uint8)]
         edges = np.diff(np.concatenate([[True], space, [True]]).astype(np.int8))
-        self.starts = np.flatnonzero(edges == -1)[self.begins]
-        self.stops = np.flatnonzero(edges == 1)[self.ends - 1] if count else self.ends
+        self.starts, self.stops = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
         self.keys = np.array([hash(self.text(i)) for i in range(len(self.begins))], np.int64)
 
     def text(self, at: int) -> bytes:
@@ -99,14 +115,23 @@ def _texts(batch: pa.RecordBatch):
 
 
 def _banded(count: int):
+    """Bands of paragraphs, and the pieces of runs as rows whose paragraph is the band itself."""
+
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = defaultdict(list)
+            found, pieces = defaultdict(list), defaultdict(list)
             for group, rank, text in _texts(batch):
                 paragraphs = Paragraphs(text.as_py())
+                pieces[group].append(np.unique(word_runs(paragraphs.hashes)[1]))
                 keys, first = np.unique(paragraphs.keys, return_index=True)
                 if len(keys):
                     found[group].append((keys, paragraphs.bands(count)[first]))
+            for group, parts in pieces.items():
+                piece, texts = np.unique(np.concatenate(parts), return_counts=True)
+                piece = np.repeat(piece, np.minimum(texts, 2))
+                yield pa.record_batch(
+                    [pa.array(piece), pa.array(piece), pa.array(np.full(len(piece), group))], names=["band", "paragraph", "group"]
+                )
             for group, parts in found.items():
                 keys, first, texts = np.unique(
                     np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True
@@ -160,6 +185,33 @@ def _shared_texts(folder: str):
     return texts
 
 
+def _shared_runs(folder: str):
+    """The runs of each group whose piece is in two texts, with their first and last document here."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = defaultdict(list)
+            for group, rank, text in _texts(batch):
+                known = for_group(folder, group)
+                if known:
+                    words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
+                    runs, pieces = word_runs(word_hashes(words))
+                    runs = np.unique(runs[is_in(known["band"], pieces)])
+                    if len(runs):
+                        found[group].append((runs, np.full(len(runs), rank)))
+            for group, parts in found.items():
+                runs, ranks = (np.concatenate(p) for p in zip(*parts))
+                order = np.argsort(runs, kind="stable")
+                runs, ranks = runs[order], ranks[order]
+                begins = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+                columns = [runs[begins], np.minimum.reduceat(ranks, begins), np.maximum.reduceat(ranks, begins)]
+                yield pa.record_batch(
+                    [pa.array(c) for c in (*columns, np.full(len(begins), group))], names=["run", "first", "last", "group"]
+                )
+
+    return shared
+
+
 def _similar(similarity: float):
     """Links between the paragraphs of each band, in rows sorted by band."""
 
@@ -198,20 +250,23 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _cleaned(folder: str):
+def _cleaned(folder: str, run_folder: str):
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, ends = [], []
             for group, rank, text in _texts(batch):
-                known, spans = for_group(folder, group), []
-                if known:
-                    paragraphs = Paragraphs(text.as_py())
-                    for at in np.flatnonzero(is_in(known["paragraph"], paragraphs.keys)).tolist():
-                        first = known["first"][np.searchsorted(known["paragraph"], paragraphs.keys[at])]
-                        if first < rank:
-                            spans.append((int(paragraphs.starts[at]), int(paragraphs.stops[at])))
-                starts.append([s[0] for s in spans])
-                ends.append([s[1] for s in spans])
+                paragraphs = Paragraphs(text.as_py())
+                # How many removed parts begin at each word, less those that end before it.
+                edges = np.zeros(len(paragraphs.words) + 1, np.int64)
+                at = _earlier(for_group(folder, group), "paragraph", paragraphs.keys, rank)
+                edges[paragraphs.begins[at]] += 1
+                edges[paragraphs.ends[at]] -= 1
+                at = _earlier(for_group(run_folder, group), "run", word_runs(paragraphs.hashes)[0], rank)
+                edges[at] += 1
+                edges[at + RUN] -= 1
+                bounds = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
+                starts.append(paragraphs.starts[bounds[::2]])
+                ends.append(paragraphs.stops[bounds[1::2] - 1])
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("text"), pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))],
                 names=["doc_id", "text", "starts", "ends"],
@@ -220,6 +275,12 @@ def _cleaned(folder: str):
     return cleaned
 
 
+def _earlier(known: dict[str, np.ndarray], name: str, keys: np.ndarray, rank: int) -> np.ndarray:
+    """Which of ``keys`` a document before ``rank`` has."""
+    at = np.flatnonzero(is_in(known.get(name), keys))
+    return at[known["first"][np.searchsorted(known[name], keys[at])] < rank] if len(at) else at
+
+
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, recall: float = 0.99
 ) -> DataFrame:
@@ -229,7 +290,8 @@ def repeated_passages(
     words alone; A to Z are compared in lower case. Two are similar if their
     five-word shingles have at least this Jaccard similarity, and bands are as
     many as bring the wanted share of such pairs together. The document with the
-    smallest id, a whole number, keeps a paragraph of each cluster.
+    smallest id, a whole number, keeps a paragraph of each cluster. Besides, every
+    run of 25 words that an earlier document has is removed.
 
     Returns ``doc_id``, ``text`` and the bytes to remove, ``starts`` and ``ends``
     (exclusive), for every row. Null and short texts keep everything. Rows
@@ -252,6 +314,12 @@ def repeated_passages(
         .mapInArrow(_colliding, "band long, paragraph long, group long"),
         "colliding_paragraphs",
     )
+    pieces = colliding.filter("band = paragraph").select("band", "group").distinct()
+    runs = rows.mapInArrow(_shared_runs(by_group(pieces, "shared_pieces")), "run long, first long, last long, group long")
+    runs = runs.withColumn("first", F.min("first").over(Window.partitionBy("run"))).filter("first < last")
+    runs = by_group(runs.select("run", "first", "group"), "first_runs")
+
+    colliding = colliding.filter("band <> paragraph")
     places = colliding.select("paragraph", "group").distinct()
     shared = rows.mapInArrow(_shared_texts(by_group(places, "shared_paragraphs")), "paragraph long, rank long, words binary")
     shared = saved(
@@ -273,7 +341,7 @@ def repeated_passages(
     known = places.join(clustered.join(first, "root").select("paragraph", "first"), "paragraph")
     bounds = T.ArrayType(T.LongType())
     return texts.mapInArrow(
-        _cleaned(by_group(known.select("paragraph", "first", "group"), "first_documents")),
+        _cleaned(by_group(known.select("paragraph", "first", "group"), "first_documents"), runs),
         T.StructType(
             [
                 T.StructField("doc_id", texts.schema["doc_id"].dataType),

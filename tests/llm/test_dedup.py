@@ -180,3 +180,16 @@ def test_passages_shared_by_distant_rows_of_one_partition(spark, small_batches):
     rows = frame(spark, [(i, prose(i % 6, 120)) for i in range(12)]).coalesce(1)
     removed = {r.doc_id: sum(r.ends) - sum(r.starts) for r in repeated_passages(rows).collect()}
     assert {i for i, n in removed.items() if n} == set(range(6, 12))
+
+
+def test_short_passages_are_removed_whole(spark):
+    passages = [prose(700 + i, 25 + i) for i in range(36)]
+    rows = [(i + at, f"{prose(i + at, 30)} {p} {prose(i + at + 300, 30)}") for i, p in enumerate(passages) for at in (0, 100)]
+    for row in repeated_passages(frame(spark, rows)).collect():
+        if row.doc_id < 100:
+            assert not row.starts
+        else:
+            passage = passages[row.doc_id - 100]
+            at = row.text.index(passage)
+            assert any(a <= at and at + len(passage) <= b for a, b in zip(row.starts, row.ends))
+            assert sum(row.ends) - sum(row.starts) < len(passage) + 60
