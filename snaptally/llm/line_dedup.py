@@ -102,6 +102,22 @@ def _marks(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, fields)], names=[f.name for f in fields])
 
 
+def _crossing_keys(marks: DataFrame, min_documents: int) -> DataFrame:
+    """Shared keys with OPEN rows, two for each range at most, and their last document."""
+    return (
+        marks.filter(F.col("mark") != DROP)
+        .groupBy("line_key")
+        .agg(
+            F.max("doc_id").alias("last_id"),
+            F.count_distinct("doc_id").alias("ids"),
+            F.max(F.col("doc_id").isNull().cast("int")).alias("without_id"),
+            F.max(F.col("mark") == SETTLED).alias("settled"),
+            F.max(F.col("mark") == OPEN).alias("open"),
+        )
+        .filter(F.col("open") & (F.col("settled") | (F.col("ids") + F.col("without_id") >= min_documents)))
+    )
+
+
 def _keep_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dropped_lines, bitmaps = [], []
@@ -153,21 +169,9 @@ def shared_line_bitmaps(
         .mapInArrow(_first_occurrences(min_documents), T.StructType([*key_schema, T.StructField("mark", T.IntegerType())])),
         "line_marks",
     )
-    # Keys that cross from one range to the next, two for each range at most.
-    crossing = (
-        marks.filter(F.col("mark") != DROP)
-        .groupBy("line_key")
-        .agg(
-            F.max("doc_id").alias("last_id"),
-            F.count_distinct("doc_id").alias("ids"),
-            F.max(F.col("doc_id").isNull().cast("int")).alias("without_id"),
-            F.max(F.col("mark") == SETTLED).alias("settled"),
-        )
-        .filter(F.col("settled") | (F.col("ids") + F.col("without_id") >= min_documents))
-    )
     open_rows = (
         marks.filter(F.col("mark") == OPEN)
-        .join(F.broadcast(crossing), "line_key")
+        .join(F.broadcast(_crossing_keys(marks, min_documents)), "line_key")
         .filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
     )
     columns = ["doc_id", "version", "places"]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from snaptally.llm.components import connected_components
-from snaptally.llm.line_dedup import drop_shared_lines, kept_text, shared_line_bitmaps
+from snaptally.llm.line_dedup import OPEN, SETTLED, _crossing_keys, drop_shared_lines, kept_text, shared_line_bitmaps
 from snaptally.llm.passage_dedup import repeated_passages
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
 from snaptally.llm.shingle_join import close_pairs, drop_near_duplicates, similar_components
@@ -36,6 +36,12 @@ def test_a_line_in_most_documents_crosses_ranges(spark):
     assert shared_line_bitmaps(rows.limit(0)).count() == 0
 
 
+def test_only_keys_with_open_rows_cross_ranges(spark):
+    rows = [("inside", 9, SETTLED), ("across", 8, SETTLED), ("across", 3, OPEN), ("rare", 2, OPEN)]
+    marks = spark.createDataFrame(rows, "line_key string, doc_id long, mark int")
+    assert [(r.line_key, r.last_id) for r in _crossing_keys(marks, 5).collect()] == [("across", 8)]
+
+
 def components_of(nodes, links):
     root = {n: n for n in nodes}
 
