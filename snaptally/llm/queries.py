@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptally.llm.chat_format import format_conversations, read_loss, read_turns, text_part
 from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.passage_dedup import repeated_passages
@@ -129,3 +130,27 @@ def _digests(spans: DataFrame) -> DataFrame:
     return spans.mapInArrow(
         _span_digests, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations of plain texts formatted for chat training, then read back and summed up.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Digests cover what was
+    read: all turns, and the texts under the loss mask.
+    """
+    formatted = format_conversations(turns.withColumn("parts", text_part(F.col("text"))))
+    read = formatted.select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(read_loss(F.col("formatted"), F.col("loss")), "").alias("trained"),
+    )
+    line = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(line, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
