@@ -1,0 +1,26 @@
+"""Joins of many rows to a table of unique keys, some of which most rows may share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 10_000
+
+
+def join_to_unique(rows: DataFrame, found: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``found``, which has each ``key`` at most once.
+
+    Keys of more than one in ``MAX_HOT_KEYS`` rows are at most that many, so what
+    was found for them is broadcast and their rows stay where they are. The rest
+    is shuffled, and no key of it fills a task. Both inputs are read twice, so
+    they should be stored tables.
+    """
+    keys = [key] if isinstance(key, str) else key
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total = rows.agg(F.count("*").alias("n")).select(F.floor(F.col("n") / MAX_HOT_KEYS)).scalar()
+    hot = F.broadcast(counts.filter(F.col("_rows") > total).select(*keys))
+    return (
+        rows.join(F.broadcast(found.join(hot, keys, "left_semi")), keys)
+        .unionByName(rows.join(hot, keys, "left_anti").join(found, keys))
+    )
