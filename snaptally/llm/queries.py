@@ -14,6 +14,7 @@ from snaptally.llm.chat_format import format_conversations, read_loss, read_turn
 from snaptally.llm.decontamination import find_passages
 from snaptally.llm.line_dedup import drop_shared_lines
 from snaptally.llm.passage_dedup import repeated_passages
+from snaptally.llm.phrases import collocations
 from snaptally.llm.quality_classifier import score_quality
 from snaptally.llm.quality_rules import judge_quality, measure_text
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
@@ -132,6 +133,11 @@ def _digests(spans: DataFrame) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 collocations of two or three words that stand out most in each language."""
+    return collocations(read_documents(spark, tables_dir, "text", "lang"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Conversations of plain texts formatted for chat training, then read back and summed up.
 
