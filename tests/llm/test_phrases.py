@@ -78,7 +78,7 @@ def test_collocations_equal_brute_force(spark):
 @pytest.mark.parametrize("shards", [1, 3])
 def test_no_frequent_phrase_is_lost(spark, monkeypatch, shards):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 1000)
-    rows = chatter(2, 500)
+    rows = chatter(2, 500) + ODD
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     got = {(r.lang, *r.phrase.split(" ")): r.n for r in frequent_phrases(docs, longest=4, least=12, shards=shards).filter("size > 0").collect()}
     want = {key: n for key, n in count_phrases(rows, 4).items() if n >= 12}
