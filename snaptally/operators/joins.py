@@ -105,3 +105,22 @@ def guarded_lookup(
         out,
         F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.col("_value")),
     ).drop("_matches", "_value")
+
+
+MAX_HOT_KEYS = 10_000
+
+
+def join_to_unique(rows: DataFrame, found: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``found``, which has each ``key`` at most once.
+
+    Keys of more than one in ``MAX_HOT_KEYS`` rows are at most that many, so what
+    was found for them is broadcast and their rows stay where they are. The rest
+    is shuffled, and no key of it fills a task. Both inputs are read several
+    times, so they should be stored tables.
+    """
+    keys = [key] if isinstance(key, str) else key
+    average = rows.agg(F.count(F.lit(1)).alias("n")).select(F.floor(F.col("n") / MAX_HOT_KEYS)).scalar()
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") > average).select(*keys))
+    few = rows.join(F.broadcast(found.join(hot, keys, "left_semi")), keys)
+    return few.unionByName(rows.join(hot, keys, "left_anti").join(found, keys))

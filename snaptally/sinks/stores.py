@@ -38,6 +38,17 @@ def _write(df: DataFrame, path: str, batch_id: int, partitions: list[str], fmt:
     )
 
 
+def replace_table(df: DataFrame, path: str, partitions: list[str] = []) -> DataFrame:
+    """Write ``df`` as the whole table at ``path``, in place of any rows there, and read it back."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table_rows(rows: DataFrame, root: str, entity: str, batch_id: int) -> None:
     _write(rows, store_path(root, TABLES, entity), batch_id, [])
 
