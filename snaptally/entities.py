@@ -18,6 +18,7 @@ from snaptally.functions.payload import (
     as_utc_timestamp,
     as_whole_number,
     field,
+    fields_with_number_text,
     scalar_text,
     type_of_schema,
 )
@@ -136,6 +137,17 @@ def field_columns(name: str) -> tuple[Column, Column, Column]:
     return F.col(f"_v_{name}"), F.col(f"_s_{name}"), F.col(f"_t_{name}")
 
 
+def _with_number_text(df: DataFrame) -> DataFrame:
+    """Replace numbers in text fields by strings with their JSON text. Only
+    payloads that have such a number are parsed a second time."""
+    names = [name for name, kind in field_kinds().items() if kind == TEXT]
+    is_number = {name: F.coalesce(F.col(f"_t_{name}") == "number", F.lit(False)) for name in names}
+    reread = df.withColumn("_texts", F.when(F.greatest(*is_number.values()), fields_with_number_text("payload")))
+    return reread.withColumns(
+        {f"_v_{n}": F.when(is_number[n], field(F.col("_texts"), n)).otherwise(F.col(f"_v_{n}")) for n in names}
+    ).drop("_texts")
+
+
 def with_field_columns(df: DataFrame) -> DataFrame:
     """Adds, for every field the specs read, its variant value, schema text,
     JSON type, converted value and verdict, each computed once per row from
@@ -147,7 +159,7 @@ def with_field_columns(df: DataFrame) -> DataFrame:
     types = [
         type_of_schema(F.col(f"_s_{n}"), F.col(f"_v_{n}")).alias(f"_t_{n}") for n in field_names()
     ]
-    with_types = with_schemas.select("*", *types)
+    with_types = _with_number_text(with_schemas.select("*", *types))
     converted = []
     for name, kind in field_kinds().items():
         value, ok = CONVERTERS[kind](*field_columns(name))

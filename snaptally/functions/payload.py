@@ -36,6 +36,19 @@ def payload_fields(payload: str | Column = "payload") -> Column:
     return F.when(single, F.try_variant_get(F.get(listed, F.lit(0)), "$", "map<string,variant>"))
 
 
+# Up to and including the next number outside strings, from where the last match ended.
+_TO_NUMBER = r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*)'
+
+
+def fields_with_number_text(payload: str | Column = "payload") -> Column:
+    """Like :func:`payload_fields`, for a payload known to be one object, with
+    every number as a string that holds its JSON text: parsing would turn
+    ``1.50`` into 1.5 and shorten long ids."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    quoted = F.regexp_replace(p, _TO_NUMBER, '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), "$", "map<string,variant>")
+
+
 def field(fields: Column, name: str) -> Column:
     """A top-level field as variant; SQL null when the key is missing."""
     return F.try_element_at(fields, F.lit(name))

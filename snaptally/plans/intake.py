@@ -128,7 +128,7 @@ def table_rows(validated: DataFrame, entity: str, extra: tuple[str, ...] = ()) -
     # The entity's own verdicts only: the same rows as ``table_ok``, with a far
     # smaller filter expression than the CASE over every entity.
     accepted = validated.where((F.col("entity") == entity) & spec.table_ok())
-    return accepted.select("source", "seq", *spec.row(F.col("stamp")), *extra)
+    return accepted.select("source", "seq", *spec.row(F.col("createdAt")), *extra)
 
 
 def archive_rows(validated: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snaptally.functions.payload import payload_fields
 from snaptally.operators.decay import decayed_scores
 from snaptally.plans import catalog, intake, models, sketches
+from snaptally.schemas import TABLES
 from snaptally.sources.tables import read_events
 
 PAYLOADS = {
@@ -92,3 +93,32 @@ def test_no_dead_letters_for_clean_deliveries(spark, tmp_path):
     assert intake.dead_letters(spark, f"{tmp_path}/in").count() == 0
     archived = intake.archive_raw_payloads(spark, f"{tmp_path}/in").first()
     assert archived.createdAt.microsecond == 123456
+
+
+def intake_folder(spark, folder, payloads, entity="users", step="1 microsecond"):
+    """Deliveries with the given payloads, each arriving ``step`` after the one before."""
+    rows = spark.createDataFrame(
+        [(entity, "made-up.json", i, p) for i, p in enumerate(payloads, 1)], "entity string, source string, seq long, payload string"
+    )
+    stamp = F.expr(f"TIMESTAMP_NTZ '2026-12-01 10:00:00.000100' + seq * INTERVAL {step}")
+    rows.withColumn("createdAt", stamp).write.mode("overwrite").parquet(f"{folder}/intake_records.parquet")
+    return folder
+
+
+def test_numbers_keep_their_json_text(spark, scratch):
+    numbers = ["1.50", "1.0", "1e3", "-0", "1234567890" * 4 + "12", "1234567890" * 4 + "13", "7"]
+    payloads = [f'{{"note": "\\\\\\" 5, [6]", "userId" :{n}, "name": {n},"age":3, "prefs": {{"userId": 9}}}}' for n in numbers]
+    root = intake_folder(spark, scratch, [*payloads, '{"userId": "1.50", "name": "' + "x1 " * 20_000 + '"}'])
+    assert [r.record_id for r in intake.parse_intake_records(spark, root).orderBy("seq").collect()] == [*numbers, "1.50"]
+    rows = intake.project_user_rows(spark, root).orderBy("seq").collect()
+    assert [(r.userId, r.name, r.age) for r in rows[:-1]] == [(n, n, 3) for n in numbers]
+    assert intake.latest_archive_versions(spark, root).count() == len(numbers)
+
+
+def test_stamps_keep_their_microseconds(spark, scratch):
+    payloads = [f'{{"resourceId": "r", "resourceName": "{n}"}}' for n in ("older", "newer")]
+    root = intake_folder(spark, scratch, payloads, "resources")
+    rows = intake.project_resource_rows(spark, root).orderBy("seq").collect()
+    assert [r.createdAt.microsecond for r in rows] == [101, 102]
+    spark.createDataFrame([], TABLES["resources"]).write.parquet(f"{root}/resources.parquet")
+    assert intake.upsert_resource_snapshot(spark, root).first().resourceName == "newer"
