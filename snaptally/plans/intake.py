@@ -153,6 +153,8 @@ def document_rows(validated: DataFrame) -> DataFrame:
         "source",
         "seq",
         F.col("stamped").alias("doc"),
+        F.col("record_id").alias("id"),
+        "createdAt",
     )
 
 
@@ -175,7 +177,9 @@ DEAD_LETTER_SCHEMA = "source string, seq long, sink string, error string, payloa
 ARCHIVE_SCHEMA = (
     "id string, payload string, createdAt timestamp_ntz, source string, seq long, entity string, day date"
 )
-DOCUMENT_SCHEMA = "externalId string, source string, seq long, doc string, entity string"
+DOCUMENT_SCHEMA = (
+    "externalId string, source string, seq long, doc string, id string, createdAt timestamp_ntz, entity string"
+)
 
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from snaptally.config import configure, work_dir
 from snaptally.functions.payload import json_type
-from snaptally.functions.time import iso_timestamp
 from snaptally.sources.tables import read_table
 
 
+# To the microsecond, so that a snapshot holds the values of its table.
+STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
 def write_snapshots(
     spark: SparkSession, root: str, names: dict[str, str], folder: str | None = None
 ) -> str:
@@ -21,7 +24,7 @@ def write_snapshots(
     for name, table in names.items():
         df = read_table(spark, root, table)
         cols = [
-            iso_timestamp(f.name).alias(f.name)
+            F.date_format(f.name, STAMP_FORMAT).alias(f.name)
             if isinstance(f.dataType, (TimestampNTZType, TimestampType))
             else F.col(f.name)
             for f in df.schema.fields

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import pytest
 
-from snaptally.plans import catalog, engagement, facts, people, report
+from snaptally.plans import catalog, engagement, erasure, facts, people, report
 from tests.helpers import assert_same_rows, duckdb_rows
 
-MODULES = [report, catalog, engagement, facts, people]
+MODULES = [report, catalog, engagement, facts, people, erasure]
 
 CASES = [
     (module, name[: -len("_SQL")].lower(), getattr(module, name))
