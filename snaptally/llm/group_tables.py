@@ -15,12 +15,12 @@ import pyarrow.dataset
 import pyarrow.fs
 from pyspark.sql import DataFrame
 
-from snaptally.config import work_dir
+from snaptally.llm.tables import new_table_dir
 
 
 def by_group(rows: DataFrame, name: str) -> str:
     """Write ``rows`` with one folder for each value of ``group``; returns the path."""
-    path = work_dir(rows.sparkSession, f"llm/{name}")
+    path = new_table_dir(rows.sparkSession, name)
     rows.repartition("group").write.partitionBy("group").option("compression", "zstd").parquet(path)
     return path
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptally.config import work_dir
+from snaptally.sinks.scratch import remove_folder
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -23,6 +26,36 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_tables(paths: list[str]) -> Iterator[None]:
+    """Add the folder of every table that is stored in this block to ``paths``."""
+    token = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def new_table_dir(spark: SparkSession, name: str) -> str:
+    """A folder below the shared checkpoint folder for one stored table."""
+    path = work_dir(spark, f"llm/{name}")
+    if (paths := _noted.get()) is not None:
+        paths.append(path)
+    return path
+
+
+def remove_tables(paths: list[str], unless_read_by: DataFrame) -> None:
+    """Remove the noted tables, but for those that ``unless_read_by`` still reads."""
+    files = unless_read_by.inputFiles()
+    kept = [path for path in paths if any(path.split("/snaptally/")[-1] in file for file in files)]
+    for path in set(paths) - set(kept):
+        remove_folder(unless_read_by.sparkSession, path)
+    paths[:] = kept
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -31,7 +64,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     bound_batches(spark)
-    path = work_dir(spark, f"llm/{name}")
+    path = new_table_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
