@@ -14,7 +14,8 @@ a short vector of counts, whose own Jaccard distance is a metric too and never
 more than that of the sets. Members go to the nearest pivot and, if the triangle
 inequality lets them have a partner there, to others; the parts are joined in
 the same way until they are small. Pairs that remain are compared by longer
-vectors, which grow with the text, and in the end by the texts themselves.
+vectors, which grow with the text, before they leave the region, and in the end by
+the texts themselves.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ COMMON_SHARE = 0.001
 SMALL_REGION = 128
 # Shingles for each count of the longer vectors.
 PER_COUNT = 8
+COMPARED_BYTES = 4 << 20
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -84,11 +86,52 @@ def _members(width: int):
     return members
 
 
+def _count_vector(shingles: np.ndarray) -> np.ndarray:
+    """Shingles counted by hash, about ``PER_COUNT`` in each byte; the length is a power of two."""
+    length = max(FOLDS, 1 << (len(shingles) // PER_COUNT).bit_length())
+    while True:
+        counted = np.bincount((shingles >> np.uint64(7)) % np.uint64(length), minlength=length)
+        if counted.max() < 256:
+            return counted.astype(np.uint8)
+        length *= 2
+
+
+def _folded(counts: np.ndarray, length: int) -> np.ndarray:
+    """Count vectors of equal length (as bytes) as the rows of a matrix, added up to ``length`` columns."""
+    longer = np.frombuffer(b"".join(counts), np.uint8).reshape(len(counts), -1, length)
+    return longer.sum(1, dtype=np.int32)
+
+
+def _folds(counts: np.ndarray) -> np.ndarray:
+    """All vectors at the length that even the shortest has."""
+    lengths = np.fromiter(map(len, counts), np.int64, len(counts))
+    folds = np.empty((len(counts), FOLDS), np.int64)
+    for length in np.unique(lengths):
+        folds[lengths == length] = _folded(counts[lengths == length], FOLDS)
+    return folds
+
+
+def _near_by_counts(counts: np.ndarray, pairs: np.ndarray, radius: float) -> np.ndarray:
+    """Which ``pairs`` (row numbers) stay within ``radius`` by their whole vectors."""
+    lengths = np.fromiter(map(len, counts), np.int64, len(counts))[pairs]
+    near = np.zeros(len(pairs), bool)
+    for one, other in np.unique(lengths, axis=0):
+        length = min(one, other)
+        chosen = np.flatnonzero((lengths[:, 0] == one) & (lengths[:, 1] == other))
+        step = max(COMPARED_BYTES // max(one, other), 1)
+        for begin in range(0, len(chosen), step):
+            at = chosen[begin : begin + step]
+            a, b = (_folded(counts[pairs[at, side]], length) for side in (0, 1))
+            apart = np.abs(a - b).sum(1)
+            near[at] = 2 * apart <= (radius + 1e-9) * (a.sum(1) + b.sum(1) + apart)
+    return near
+
+
 def _placed(width: int, similarity: float, common):
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
         for batch in batches:
-            regions, folds, counts = [], [], []
+            regions, counts = [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 size = len(shingles)
@@ -96,19 +139,15 @@ def _placed(width: int, similarity: float, common):
                 is_common = last[at] == shingles if len(last) else np.zeros(size, bool)
                 ordered = np.concatenate([shingles[~is_common], shingles[is_common]])
                 regions.append(ordered[: size - math.ceil(similarity * size - 1e-9) + 1].view(np.int64))
-                length = max(FOLDS, 1 << (size // PER_COUNT).bit_length())
-                counted = np.bincount((shingles >> np.uint64(7)) % np.uint64(length), minlength=length)
-                counts.append(counted.astype("<i4").tobytes())
-                folds.append(counted.reshape(-1, FOLDS).sum(0).astype("<i4").tobytes())
+                counts.append(_count_vector(shingles).tobytes())
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
                     batch.column("version"),
                     pa.array(regions, pa.list_(pa.int64())),
-                    pa.array(folds, pa.binary()),
                     pa.array(counts, pa.binary()),
                 ],
-                names=["doc_id", "version", "regions", "fold", "counts"],
+                names=["doc_id", "version", "regions", "counts"],
             )
 
     return placed
@@ -156,11 +195,12 @@ def _join_regions(radius: float, first_only: bool):
     with all partners in other groups.
     """
 
-    def pairs_of(nodes, groups, vectors) -> np.ndarray:
+    def pairs_of(nodes, groups, counts, folds) -> np.ndarray:
         if (groups == groups[0]).all():
             return np.empty((0, 2), np.int64)
-        pairs = close_pairs(vectors, radius)
+        pairs = close_pairs(folds, radius)
         pairs = pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]
+        pairs = pairs[_near_by_counts(counts, pairs, radius)]
         if first_only and len(pairs):
             pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
             pairs = pairs[np.unique(pairs[:, 0], return_index=True)[1]]
@@ -170,8 +210,8 @@ def _join_regions(radius: float, first_only: bool):
         waiting = None
         for batch in _with_end(batches):
             if batch is not None:
-                fold = np.frombuffer(b"".join(batch.column("fold").to_pylist()), "<i4").reshape(-1, FOLDS)
-                columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "group")] + [fold]
+                columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "group", "counts")]
+                columns.append(_folds(columns[-1]))
                 waiting = columns if waiting is None else [np.concatenate(pair) for pair in zip(waiting, columns)]
             if waiting is None or not len(waiting[0]):
                 continue
@@ -181,13 +221,14 @@ def _join_regions(radius: float, first_only: bool):
             ends = np.append(starts[1:], len(region) if batch is None else starts[-1])
             runs = ends > starts + 1
             twos = starts[runs & (ends == starts + 2)]
-            _, node, group, fold = waiting
+            _, node, group, counts, fold = waiting
             apart = np.abs(fold[twos] - fold[twos + 1]).sum(1)
             both = fold[twos].sum(1) + fold[twos + 1].sum(1)
             near = twos[(2 * apart <= (radius + 1e-9) * (both + apart)) & (group[twos] != group[twos + 1])]
+            near = near[_near_by_counts(counts, np.stack([near + 1, near], 1), radius)]
             found = [np.stack([node[near + 1], node[near]], 1)]
             for begin, end in zip(starts[runs & (ends > starts + 2)], ends[runs & (ends > starts + 2)]):
-                found.append(pairs_of(node[begin:end], group[begin:end], fold[begin:end]))
+                found.append(pairs_of(*(column[begin:end] for column in (node, group, counts, fold))))
             pairs = np.concatenate(found)
             pairs = np.unique(np.stack([pairs.max(1), pairs.min(1)], 1), axis=0) if len(pairs) else pairs
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -201,22 +242,6 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _may_be_similar(similarity: float):
-    """Drops pairs whose count vectors are too far apart. Halves of the longer one are added up."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("counts_a"), batch.column("counts_b")):
-                a, b = np.frombuffer(a.as_buffer(), "<i4"), np.frombuffer(b.as_buffer(), "<i4")
-                length = min(len(a), len(b))
-                a, b = a.reshape(-1, length).sum(0), b.reshape(-1, length).sum(0)
-                keep.append(np.minimum(a, b).sum() >= similarity * np.maximum(a, b).sum() - 1e-6)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return check
-
-
 def _similar(width: int, similarity: float):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,9 +309,9 @@ def similar_components(
     )
     sketches = rows.mapInArrow(
         _placed(width, similarity, common),
-        T.StructType([*id_fields, T.StructField("regions", T.ArrayType(T.LongType())), T.StructField("fold", T.BinaryType()), T.StructField("counts", T.BinaryType())]),
+        T.StructType([*id_fields, T.StructField("regions", T.ArrayType(T.LongType())), T.StructField("counts", T.BinaryType())]),
     )
-    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "fold", "counts"), "shingle_sketches")
+    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "counts"), "shingle_sketches")
     links = _links(rows, nodes, sketches, width, similarity)
 
     found = members.drop("frequent").distinct().join(nodes.select("set_key", "node"), "set_key", "left")
@@ -310,7 +335,7 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     radius = 1 - similarity
     places = sketches.select(F.explode("regions").alias("region"), "node")
     shared = places.repartition("region").sortWithinPartitions("region").mapInArrow(_shared_regions, "region long, node long")
-    regions = saved(shared.join(sketches.select("node", "fold"), "node"), "shingle_regions")
+    regions = saved(shared.join(sketches.select("node", "counts"), "node"), "shingle_regions")
     involved = nodes.join(regions.select("node").distinct(), "node", "left_semi")
     texts = saved(rows.join(involved, _is_first()).select("node", "text"), "compared_texts")
 
@@ -320,8 +345,7 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
             grouped = regions.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
         ordered = grouped.repartition("region").sortWithinPartitions("region", "node")
         pairs = ordered.mapInArrow(_join_regions(radius, first_only=groups is None), "a long, b long")
-        near = _with_both(pairs.distinct(), sketches, "counts").mapInArrow(_may_be_similar(similarity), "a long, b long")
-        return saved(near, "candidate_pairs")
+        return saved(pairs.distinct(), "candidate_pairs")
 
     def linked(pairs: DataFrame) -> DataFrame:
         return saved(_with_both(pairs, texts, "text").mapInArrow(_similar(width, similarity), "a long, b long"), "similar_pairs")
