@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptally.config import work_dir
 from snaptally.operators.ranking import top_k_global
-from snaptally.sinks.stores import replace_table
+from snaptally.sinks.stores import write_new_table
 from snaptally.sources.tables import read_events, read_intake, read_users
 
 # The value of every "userId" key in a text, whether or not the text is whole JSON.
@@ -63,7 +63,8 @@ def erase_users(
     """Write events, users and deliveries anew below ``out_dir`` without the given users.
 
     Without ``user_ids`` the ten busiest users go. The tables in ``root`` stay as
-    they are; the caller puts the new ones in their place. Returns the rows
+    they are; the caller puts the new ones in their place. ``out_dir`` must not
+    hold an earlier run. Returns the rows
     removed per user and store, after a second search of the written tables has
     found none.
     """
@@ -77,14 +78,14 @@ def erase_users(
         rows = read(spark, root)
         # Null where no value matches but some are null: those rows stay too.
         hit = F.coalesce(F.arrays_overlap(users(), requested), F.lit(False))
-        written[store] = replace_table(rows.where(~hit), f"{target}/{store}")
+        written[store] = write_new_table(rows.where(~hit), f"{target}/{store}")
         counts.append(_found(rows, store, wanted))
     check_erased(written, wanted)
     asked = spark.range(1).select(F.explode(requested).alias("userId"), F.array(*map(F.lit, STORES)).alias("store"))
     erased = asked.select("userId", F.explode("store").alias("store")).join(
         reduce(DataFrame.unionByName, counts), ["userId", "store"], "left"
     )
-    return replace_table(
+    return write_new_table(
         erased.select("userId", "store", F.coalesce("erased", F.lit(0)).alias("erased")), f"{target}/account"
     )
 

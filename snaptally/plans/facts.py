@@ -7,6 +7,8 @@ user's previous event.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from snaptally.operators.joins import count_values_with_null
 from snaptally.operators.timelines import last_before
 from snaptally.plans.engagement import EVENT_COLUMNS, first_arrivals, normalized_country
 from snaptally.sinks.scratch import scratch_tables
-from snaptally.sinks.stores import read_written, replace_table
+from snaptally.sinks.stores import current_run, publish_run, read_written, write_new_table
 from snaptally.sources.tables import read_categories, read_events, read_resources
 
 FACTS = "facts"
@@ -88,25 +90,29 @@ def with_version_in_force(events: DataFrame, versions: DataFrame) -> DataFrame:
 def build_engagement_facts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write each event once, with the resource version in force when it arrived.
 
-    The facts are a table split by day below ``out_dir``. Beside it, ``quarantine``
-    keeps the rows without an event id and the events without a known resource,
-    each with its reason. A rerun replaces both. Returns the facts as stored.
+    The facts are a table split by day. Beside it, ``quarantine`` keeps the rows
+    without an event id and the events without a known resource, each with its
+    reason. Each run writes both to a folder of its own below ``out_dir``; readers
+    see them in place of the earlier run's once both are complete. Returns the
+    facts as stored.
     """
     target = out_dir or work_dir(spark, "engagement_facts")
+    run = uuid.uuid4().hex
     events = read_events(spark, root)
     versions = resource_versions(read_resources(spark, root), read_categories(spark, root))
     with scratch_tables(spark, "engagement_facts") as stored:
         firsts = stored(first_arrivals(events).select(*EVENT_COLUMNS), "first_arrivals")
         placed = stored(with_version_in_force(firsts, stored(versions, "versions")), "placed")
-        _write_facts(placed, f"{target}/{FACTS}")
+        _write_facts(placed, f"{target}/{run}/{FACTS}")
         refused = events.where(F.col("eventId").isNull()).select(*EVENT_COLUMNS, F.lit(NO_EVENT_ID).alias("reason"))
         for unusable, reason in (
             (firsts.where(F.col("resourceId").isNull()), NO_RESOURCE_ID),
             (placed.where(F.col("version").isNull()).drop("version"), UNKNOWN_RESOURCE),
         ):
             refused = refused.unionByName(unusable.withColumn("reason", F.lit(reason)))
-        replace_table(refused, f"{target}/{QUARANTINE}")
-    return read_written(spark, f"{target}/{FACTS}", FACT_SCHEMA).select(*FACT_COLUMNS)
+        write_new_table(refused, f"{target}/{run}/{QUARANTINE}")
+    publish_run(spark, target, run)
+    return read_facts(spark, target)
 
 
 def _write_facts(placed: DataFrame, path: str) -> None:
@@ -116,12 +122,17 @@ def _write_facts(placed: DataFrame, path: str) -> None:
         processing_day().alias("day"),
     )
     # Each task writes one or two days, instead of a file for every day.
-    replace_table(facts.repartitionByRange("day", "eventId"), path, ["day"])
+    write_new_table(facts.repartitionByRange("day", "eventId"), path, ("day",))
+
+
+def read_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The facts as the last complete run left them."""
+    return read_written(spark, f"{current_run(spark, out_dir)}/{FACTS}", FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows that :func:`build_engagement_facts` kept out of the facts."""
-    return read_written(spark, f"{out_dir}/{QUARANTINE}", QUARANTINE_SCHEMA)
+    """The rows that the last complete run kept out of the facts."""
+    return read_written(spark, f"{current_run(spark, out_dir)}/{QUARANTINE}", QUARANTINE_SCHEMA)
 
 
 def resource_transitions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
@@ -130,7 +141,7 @@ def resource_transitions(spark: SparkSession, root: str, gap: str = "30 minutes"
     visits = firsts.select("userId", "resourceId", "eventProcessingTime", "eventId")
     with scratch_tables(spark, "resource_transitions") as stored:
         counts = _count_steps(stored(visits, "visits"), gap)
-        return replace_table(counts, work_dir(spark, "resource_transitions"))
+        return write_new_table(counts, work_dir(spark, "resource_transitions"))
 
 
 def _count_steps(visits: DataFrame, gap: str) -> DataFrame:

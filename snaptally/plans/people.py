@@ -15,7 +15,7 @@ from snaptally.functions.payload import strip_space
 from snaptally.operators.components import connected_components
 from snaptally.operators.joins import join_to_unique
 from snaptally.sinks.scratch import scratch_tables
-from snaptally.sinks.stores import replace_table
+from snaptally.sinks.stores import write_new_table
 from snaptally.sources.tables import read_events, read_users
 
 
@@ -43,7 +43,7 @@ def linked_user_accounts(spark: SparkSession, root: str) -> DataFrame:
         )
         sizes = accounts.groupBy("personId").agg(F.count(F.lit(1)).alias("accounts"))
         result = join_to_unique(accounts, sizes, "personId").select("userId", "personId", "accounts")
-        return replace_table(result, work_dir(spark, "linked_user_accounts"))
+        return write_new_table(result, work_dir(spark, "linked_user_accounts"))
 
 
 def weekly_user_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +154,7 @@ def user_return_forecast(
         result = scored.join(came, "userId", "left").select(
             "userId", F.col("chance").alias("probability"), returned.alias("returned")
         )
-        return replace_table(result, work_dir(spark, "user_return_forecast"))
+        return write_new_table(result, work_dir(spark, "user_return_forecast"))
 
 
 # --- the same results in SQL ---------------------------------------------------

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptally.config import work_dir
-from snaptally.sinks.stores import replace_table
+from snaptally.sinks.stores import write_new_table
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -26,6 +26,6 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFram
     """
     root = work_dir(spark, f"scratch/{job}")
     try:
-        yield lambda df, name: replace_table(df, f"{root}/{name}")
+        yield lambda df, name: write_new_table(df, f"{root}/{name}")
     finally:
         remove_folder(spark, root)

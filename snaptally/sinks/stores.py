@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TABLES = "tables"
@@ -38,17 +39,27 @@ def _write(df: DataFrame, path: str, batch_id: int, partitions: list[str], fmt:
     )
 
 
-def replace_table(df: DataFrame, path: str, partitions: list[str] = []) -> DataFrame:
-    """Write ``df`` as the whole table at ``path``, in place of any rows there, and read it back."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def write_new_table(df: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new table and read it back; fails if ``path`` exists."""
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+RUNS_SCHEMA = "version long, run string"
+
+
+def publish_run(spark: SparkSession, root: str, run: str) -> None:
+    """Make ``<root>/<run>`` what :func:`current_run` names. Earlier runs keep their files."""
+    done = read_written(spark, f"{root}/runs", RUNS_SCHEMA).agg(F.coalesce(F.max("version"), F.lit(0)) + 1)
+    done.toDF("version").withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{root}/runs")
+
+
+def current_run(spark: SparkSession, root: str) -> str:
+    """The folder of the last published run."""
+    last = read_written(spark, f"{root}/runs", RUNS_SCHEMA).agg(F.max_by("run", "version")).first()[0]
+    return f"{root}/{last}"
+
+
 def write_table_rows(rows: DataFrame, root: str, entity: str, batch_id: int) -> None:
     _write(rows, store_path(root, TABLES, entity), batch_id, [])
 
