@@ -1,4 +1,4 @@
-"""What stored profiles and events say about people: linked accounts, growth and return."""
+"""What stored profiles and events say about people: linked accounts, growth, return and reach."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from snaptally.operators.components import connected_components
 from snaptally.operators.joins import join_to_unique
 from snaptally.sinks.scratch import scratch_tables
 from snaptally.sinks.stores import write_new_table
-from snaptally.sources.tables import read_events, read_users
+from snaptally.sources.tables import read_events, read_resources, read_users
 
 
 def linked_user_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +157,34 @@ def user_return_forecast(
         return write_new_table(result, work_dir(spark, "user_return_forecast"))
 
 
+PLAN_SCHEMA = "place int, resourceId string, new_users long, reached long, share double"
+
+
+def plan_promotion_reach(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Up to ``k`` resources that together reach the most users, each chosen for the users it adds.
+
+    Users are taken out once a chosen resource reaches them, so every round reads
+    less than the one before. Ties go to the least resource id, and the plan ends
+    when no resource adds a user.
+    """
+    candidates = read_resources(spark, root).select("resourceId").distinct()
+    events = read_events(spark, root).where(F.col("userId").isNotNull())
+    plan, reached = [], 0
+    with scratch_tables(spark, "promotion_reach") as stored:
+        links = stored(events.select("resourceId", "userId").distinct().join(candidates, "resourceId"), "links_0")
+        everyone = links.agg(F.count_distinct("userId")).first()[0]
+        for place in range(1, k + 1):
+            adds = links.groupBy("resourceId").agg(F.count(F.lit(1)).alias("users"))
+            best = adds.orderBy(F.col("users").desc(), "resourceId").first()
+            if best is None:
+                break
+            reached += best.users
+            plan.append((place, best.resourceId, best.users, reached, reached / everyone))
+            covered = links.where(F.col("resourceId") == best.resourceId).select("userId")
+            links = stored(links.join(covered, "userId", "left_anti"), f"links_{place}")
+    return spark.createDataFrame(plan, PLAN_SCHEMA)
+
+
 # --- the same results in SQL ---------------------------------------------------
 
 LINKED_USER_ACCOUNTS_SQL = """

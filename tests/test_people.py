@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptally.plans import people
 from snaptally.schemas import TABLES
-from snaptally.sources.tables import read_events
+from snaptally.sources.tables import read_events, read_resources
 
 
 def users_folder(spark, folder, rows):
@@ -81,3 +81,23 @@ def test_forecasts_without_a_past_or_a_future(spark, scratch):
     assert {r.userId: r.returned for r in open_end} == {"a": None, "b": None, "c": None}
     empty = events_folder(spark, scratch, [])
     assert people.user_return_forecast(spark, empty).count() == people.weekly_user_growth(spark, empty).count() == 0
+
+
+def test_promotions_are_chosen_for_the_users_they_add(spark, sf001, scratch):
+    audience = {r.resourceId: set() for r in read_resources(spark, sf001).collect() if r.resourceId is not None}
+    for r in read_events(spark, sf001).collect():
+        if r.userId is not None and r.resourceId in audience:
+            audience[r.resourceId].add(r.userId)
+    everyone, reached, want = set().union(*audience.values()), set(), []
+    for place in range(1, 9):
+        best = min(audience, key=lambda r: (-len(audience[r] - reached), r.encode()))
+        added = len(audience[best] - reached)
+        reached |= audience[best]
+        want.append((place, best, added, len(reached), pytest.approx(len(reached) / len(everyone))))
+    assert [tuple(r) for r in people.plan_promotion_reach(spark, sf001, k=8).orderBy("place").collect()] == want
+
+    # Only one resource is known, so one place reaches everyone it can.
+    root = events_folder(spark, scratch, [("a", 0), ("b", 1), (None, 2)])
+    resources = [("r", None, None, None, None, dt.datetime(2026, 9, 1)), ("unseen", None, None, None, None, dt.datetime(2026, 9, 1))]
+    spark.createDataFrame(resources, TABLES["resources"]).write.parquet(f"{root}/resources.parquet")
+    assert [tuple(r) for r in people.plan_promotion_reach(spark, root).collect()] == [(1, "r", 2, 2, 1.0)]
