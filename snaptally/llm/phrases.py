@@ -19,10 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.config import work_dir
-from snaptally.llm.joins import join_to_unique
-from snaptally.llm.tables import bound_batches, saved
+from snaptally.llm.tables import bound_batches, new_table_dir, saved
 from snaptally.llm.text_windows import mixed
+from snaptally.operators.joins import join_to_unique
 
 # What each byte of a text counts as: letters A to Z lower-cased, tabs as blanks,
 # and all characters that end a piece of text as line feeds.
@@ -150,7 +149,8 @@ def _exact_counter(shared, longest: int) -> Callable:
     """Counts by text the phrases known to be frequent, and all words (as length 0)."""
 
     def rows(size: int, langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array(np.full(len(counts), size, np.int8)), langs, phrases.cast(pa.string()), pa.array(counts)]
+        langs, phrases = langs.cast(pa.string()), phrases.cast(pa.string())
+        columns = [pa.array(np.full(len(counts), size, np.int8)), langs, phrases, pa.array(counts)]
         return pa.record_batch(columns, names=["size", "lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,7 @@ def frequent_phrases(
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    path = work_dir(spark, "llm/phrase_shards")
+    path = new_table_dir(spark, "phrase_shards")
     texts = docs.select(
         F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
