@@ -15,7 +15,7 @@ import pyarrow.dataset
 import pyarrow.fs
 from pyspark.sql import DataFrame
 
-from snaptally.llm.tables import new_table_dir
+from snaptally.llm.tables import file_system, new_table_dir
 
 
 def by_group(rows: DataFrame, name: str) -> str:
@@ -28,7 +28,7 @@ def by_group(rows: DataFrame, name: str) -> str:
 @lru_cache(maxsize=3)
 def for_group(folder: str, group: int) -> dict[str, np.ndarray]:
     """The columns that :func:`by_group` wrote for ``group``, sorted by the first; empty if none."""
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = file_system(folder)
     path = f"{root}/group={group}"
     if files.get_file_info(path).type != pyarrow.fs.FileType.Directory:
         return {}

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,26 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def arrow_address(address: str) -> str:
+    """An address as Spark writes it, in the form that Arrow's file systems know."""
+    scheme, colon, rest = address.partition(":")
+    if colon and scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if colon and scheme == "dbfs":
+        # Mounted as a folder on every machine.
+        return f"/dbfs/{rest.lstrip('/')}"
+    return address
+
+
+def file_system(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that holds ``address``, and the path in it, for use inside tasks.
+
+    Object stores take their credentials, region and endpoint from the
+    environment of the process (such as ``AWS_REGION``), not from Spark's settings.
+    """
+    return pyarrow.fs.FileSystem.from_uri(arrow_address(address))
+
+
 _noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
 

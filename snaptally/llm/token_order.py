@@ -17,14 +17,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptally.config import work_dir
-from snaptally.llm.tables import saved
+from snaptally.llm.tables import file_system, saved
 
 # How the vocabulary's texts are cut before its merges apply.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,7 +111,7 @@ def _write_shards(folder: str, length: int, per_shard: int):
     stride = 2 * length
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pa.fs.FileSystem.from_uri(folder)
+        files, root = file_system(folder)
         zstd = pa.Codec("zstd")
         attempt = TaskContext.get().taskAttemptId()
         shard, out, partial = None, None, None
@@ -199,7 +198,7 @@ def write_in_training_order(
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(place_in_order(index.to_numpy(), total, key))
 
-    files, root = pa.fs.FileSystem.from_uri(out_dir)
+    files, root = file_system(out_dir)
     files.create_dir(root, recursive=True)
     placed = (
         sequences.join(F.broadcast(starts.drop("sequences")), "part")
@@ -229,7 +228,7 @@ def write_in_training_order(
 
 def read_sequences(folder: str, start: int = 0) -> Iterator[np.ndarray]:
     """The sequences of a folder of shards in training order, from place ``start`` on."""
-    files, root = pa.fs.FileSystem.from_uri(folder)
+    files, root = file_system(folder)
     with files.open_input_stream(f"{root}/{MANIFEST}", compression=None) as file:
         about = json.loads(file.read())
     stride = 2 * about["sequence_length"]

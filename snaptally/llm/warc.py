@@ -18,13 +18,12 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.config import work_dir
-from snaptally.llm.tables import bound_batches, saved
+from snaptally.llm.tables import bound_batches, file_system, saved
 
 CHUNK_BYTES = 1 << 20
 RECORD_ID = "<urn:x-page:{}>"
@@ -68,7 +67,7 @@ def _write_record(out: BinaryIO, page_id, url: str | None, refers_to, is_revisit
 
 def _archive_writer(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pa.fs.FileSystem.from_uri(folder)
+        files, root = file_system(folder)
         task = TaskContext.get()
         name = f"pages-{task.partitionId():06d}.warc.gz"
         partial = f"{root}/.{name}.{task.taskAttemptId()}"
@@ -115,43 +114,58 @@ def write_archives(
     records = rows.join(first, "digest").select(
         "page_id", "url", F.when(again & large, F.col("first_id")).alias("refers_to"), (again & large).alias("is_revisit"), "html"
     )
-    files, root = pa.fs.FileSystem.from_uri(out_dir)
+    files, root = file_system(out_dir)
     files.create_dir(root, recursive=True)
     return saved(records.mapInArrow(_archive_writer(out_dir, date), "archive string, records long"), "archives")
 
 
-def _headers(file: BinaryIO) -> tuple[dict[str, str], int]:
-    """The header fields up to the next empty line, and the bytes read."""
+def _headers(file: BinaryIO, left: int | None = None) -> tuple[dict[str, str], int]:
+    """The header fields up to the next empty line, and the bytes read, at most ``left``."""
     fields, size = {}, 0
-    while (line := file.readline()) not in (b"\r\n", b""):
+    while line := file.readline(CHUNK_BYTES if left is None else min(left - size, CHUNK_BYTES)):
         size += len(line)
-        name, _, value = line.decode().partition(":")
-        fields[name.lower()] = value.strip()
-    return fields, size + 2
+        if line in (b"\r\n", b"\n"):
+            break
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        fields[name.strip().lower()] = value.strip()
+    return fields, size
+
+
+def _next_record(file: BinaryIO) -> dict[str, str] | None:
+    """The header of the next record, after the empty lines that end the one before."""
+    while line := file.readline(CHUNK_BYTES):
+        if line.startswith(b"WARC/"):
+            return _headers(file)[0]
+        if line.strip():
+            raise ValueError(f"expected a WARC record, found {line[:40]!r}")
+    return None
 
 
 def read_chunks(file: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
-    """Rows of :data:`CHUNK_SCHEMA` for every record of an uncompressed WARC stream."""
-    while file.readline():
-        head, _ = _headers(file)
-        http, http_size = _headers(file)
-        record = head["warc-record-id"], head["warc-type"], head.get("warc-refers-to")
-        left = int(head["content-length"]) - http_size
+    """Rows of :data:`CHUNK_SCHEMA` for every record of an uncompressed WARC stream.
+
+    The payload of an HTTP message is what follows its head, as it was sent; that
+    of any other record is its whole block.
+    """
+    while head := _next_record(file):
+        record = head.get("warc-record-id"), head.get("warc-type"), head.get("warc-refers-to")
+        left, http = int(head["content-length"]), {}
+        if head.get("content-type", "").lower().startswith("application/http"):
+            http, http_size = _headers(file, left)
+            left -= http_size
         if record[1] == "revisit":
-            yield (*record, 0, None, int(http["content-length"]), head["warc-payload-digest"].partition(":")[2], True)
-        else:
-            digest, size, number = hashlib.sha1(), 0, 0
-            while True:
-                chunk = file.read(min(left, chunk_bytes))
-                if left and not chunk:
-                    raise EOFError(f"{record[0]} ends {left} bytes too early")
-                digest.update(chunk)
-                left, size = left - len(chunk), size + len(chunk)
-                yield (*record, number, chunk, size, _base32(digest), left == 0)
-                number += 1
-                if not left:
-                    break
-        file.readline(), file.readline()
+            size = http.get("content-length", "")
+            digest = head.get("warc-payload-digest", "").rpartition(":")[2]
+            yield (*record, 0, None, int(size) if size.isdecimal() else None, digest or None, True)
+        digest, size, number = hashlib.sha1(), 0, 0
+        while left or not number:
+            chunk = file.read(min(left, chunk_bytes))
+            if left and not chunk:
+                raise EOFError(f"{record[0]} ends {left} bytes too early")
+            digest.update(chunk)
+            left, size, number = left - len(chunk), size + len(chunk), number + 1
+            if record[1] != "revisit":
+                yield (*record, number - 1, chunk, size, _base32(digest), left == 0)
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -162,7 +176,11 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     ``with_payload``), and ``payload_bytes`` and ``payload_digest`` (base32
     SHA-1) of the payload up to the end of the chunk. ``is_last`` marks a
     record's last chunk. An empty payload has one empty chunk; a revisit has one
-    without payload and states the size and digest of the payload it stands for.
+    without payload and states the size and digest of the payload it stands for,
+    or null where its header does not.
+
+    Records of every type are read, also those that hold no HTTP message, such as
+    ``warcinfo`` and ``metadata``.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -173,7 +191,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column("archive").to_pylist():
-                files, path = pa.fs.FileSystem.from_uri(archive)
+                files, path = file_system(archive)
                 rows, held = [], 0
                 with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
                     for row in read_chunks(stream):
