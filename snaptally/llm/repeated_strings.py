@@ -13,6 +13,7 @@ the task that reads the partition looks up.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,12 +53,12 @@ def cut_by_content(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return begins, ends, least[begins]
 
 
-def _is_copy(copies: str, group: int, version: int, rank: int) -> bool:
+def _is_copy(copies: str, group: int, version: bytes, rank: int) -> bool:
     """Whether a document with a smaller id has the same text."""
     known = for_group(copies, group)
     if not known:
         return False
-    at = np.searchsorted(known["version"], version)
+    at = bisect_left(known["version"], version)
     return at < len(known["version"]) and known["version"][at] == version and rank > known["first"][at]
 
 
@@ -240,7 +241,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         docs.select(
             F.col(doc_id).alias("doc_id"),
             F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("rank"),
-            F.xxhash64(text).alias("version"),
+            F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("version"),
             F.spark_partition_id().cast("long").alias("group"),
             F.col(text).alias("text"),
         ),
