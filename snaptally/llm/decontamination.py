@@ -25,6 +25,9 @@ GRAM = 12
 BLOCK_CHARS = 4_000_000
 # Characters of text searched at once.
 PIECE_CHARS = 1_000_000
+# Shared strings counted at once, and the longest run of one string taken as a whole.
+PAIRS_AT_ONCE = 1 << 17
+LONGEST_RUN = 64
 _SLOT_BITS = 22
 
 
@@ -36,12 +39,18 @@ def _codes(text: str) -> np.ndarray:
     return codes
 
 
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """How often each character occurs, with code points folded to 256."""
+    return np.bincount(codes & 255, minlength=256)
+
+
 @dataclass
 class Passages:
     """A block of passages, with their strings of ``GRAM`` characters sorted by hash."""
 
     ids: list
     codes: list[np.ndarray]
+    letters: list[np.ndarray]
     edits: np.ndarray
     needed: np.ndarray
     hashes: np.ndarray
@@ -60,7 +69,7 @@ class Passages:
         place = np.concatenate([np.arange(len(h)) for h in hashes])
         flat = np.concatenate(hashes)
         order = np.argsort(flat, kind="stable")
-        return cls(ids, codes, edits, lengths - GRAM + 1 - edits * GRAM, flat[order], item[order], place[order])
+        return cls(ids, codes, [_letters(c) for c in codes], edits, lengths - GRAM + 1 - edits * GRAM, flat[order], item[order], place[order])
 
     def slots(self) -> np.ndarray:
         """Which leading bits of a hash occur at all: a quick first test."""
@@ -85,26 +94,48 @@ def _fewest_edits(passage: np.ndarray, text: np.ndarray, free_start: bool) -> tu
     return int(row[end]), end
 
 
+def _full_bands(hashes: np.ndarray, passages: Passages, slots: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(passage, band) wherever a text with these string hashes shares enough strings.
+
+    Each diagonal is in two bands, so that any ``edits`` + 1 neighbours share one.
+    Shared strings are counted in slices of the text's order, and a band's count
+    is dropped once the text is past it, so that repetitive texts need no more memory.
+    """
+    at = np.flatnonzero(slots[hashes >> np.uint64(64 - _SLOT_BITS)])
+    if not len(at):
+        return
+    # A row of blanks or dashes repeats one string: neighbours are taken as a run.
+    new = np.append(True, (np.diff(at) > 1) | (hashes[at[1:]] != hashes[at[:-1]]) | (at[1:] % LONGEST_RUN == 0))
+    first, last = at[new], at[np.append(new[1:], True)]
+    low = np.searchsorted(passages.hashes, hashes[first], "left")
+    upto = np.cumsum(np.searchsorted(passages.hashes, hashes[first], "right") - low)
+    longest = max(map(len, passages.codes))
+    low_band, bands_each = -longest - 2, len(hashes) + longest + 4
+    lengths = np.array([len(codes) for codes in passages.codes])
+    keys, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+    for begin in range(0, int(upto[-1]), PAIRS_AT_ONCE):
+        pair = np.arange(begin, min(begin + PAIRS_AT_ONCE, int(upto[-1])))
+        run = np.searchsorted(upto, pair, "right")
+        entry = low[run] + pair - np.append(0, upto)[run]
+        item, place = passages.item[entry], passages.place[entry]
+        width = passages.edits[item] + 1
+        band = (first[run] - place) // width - 1
+        count = (last[run] - place) // width - band + 1
+        found = np.repeat(item * bands_each + band - low_band - np.cumsum(count) + count, count) + np.arange(count.sum())
+        keys, of = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        shared = np.bincount(of, np.concatenate([shared, np.ones(len(found), np.int64)])).astype(np.int64)
+        item, band = keys // bands_each, keys % bands_each + low_band
+        done = (band + 2) * (passages.edits[item] + 1) + lengths[item] <= first[run[-1]]
+        done |= pair[-1] + 1 == upto[-1]
+        full = done & (shared >= passages.needed[item])
+        yield from zip(item[full].tolist(), band[full].tolist())
+        keys, shared = keys[~done], shared[~done]
+
+
 def _matches(text: np.ndarray, passages: Passages, slots: np.ndarray) -> list[tuple[int, int, int, int]]:
     """(passage, start, end, edits) of the occurrences in one piece of text."""
-    hashes = window_hashes(text, GRAM)
-    at = np.flatnonzero(slots[hashes >> np.uint64(64 - _SLOT_BITS)])
-    low = np.searchsorted(passages.hashes, hashes[at], "left")
-    count = np.searchsorted(passages.hashes, hashes[at], "right") - low
-    if not count.any():
-        return []
-    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    item, diagonal = passages.item[entry], np.repeat(at, count) - passages.place[entry]
-    width = passages.edits[item] + 1
-    # Each diagonal is in two bands, so that any width neighbours share a band.
-    band = np.floor_divide(diagonal, width)
-    low_band, bands_each = int(band.min()) - 1, int(band.max()) - int(band.min()) + 2
-    keys, shared = np.unique(
-        np.concatenate([item * bands_each + band - low_band, item * bands_each + band - 1 - low_band]), return_counts=True
-    )
-    keys = keys[shared >= passages.needed[keys // bands_each]]
     found = {}
-    for which, band_at in zip((keys // bands_each).tolist(), (keys % bands_each + low_band).tolist()):
+    for which, band_at in _full_bands(window_hashes(text, GRAM), passages, slots):
         passage, most = passages.codes[which], int(passages.edits[which])
         begin = max(band_at * (most + 1), 0)
         window = text[begin : max((band_at + 2) * (most + 1), 0) + len(passage) + most]
@@ -113,8 +144,11 @@ def _matches(text: np.ndarray, passages: Passages, slots: np.ndarray) -> list[tu
             end = begin + same // 4 + len(passage)
             found[which, end] = (which, end - len(passage), end, 0)
             continue
+        # Each edit supplies one missing character at most.
+        if np.maximum(passages.letters[which] - _letters(window), 0).sum() > most:
+            continue
         edits, end = _fewest_edits(passage, window, free_start=True)
-        if edits <= most:
+        if edits <= most and edits < found.get((which, begin + end), (0, 0, 0, most + 1))[3]:
             backward, length = _fewest_edits(passage[::-1], window[:end][::-1], free_start=False)
             found[which, begin + end] = (which, begin + end - length, begin + end, edits)
     return list(found.values())

@@ -2,13 +2,18 @@ import base64
 import hashlib
 import io
 import os
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snaptally.llm.decontamination import drop_contaminated, find_passages
+from snaptally.llm import decontamination
+from snaptally.llm.decontamination import GRAM, Passages, _codes, _full_bands, _matches, drop_contaminated, find_passages
 from snaptally.llm.source_mix import mix_sources, round_by_pivots, source_targets, take_copies
+from snaptally.llm.tables import arrow_address
+from snaptally.llm.text_windows import window_hashes
 from snaptally.llm.token_order import _encoding, place_in_order, read_sequences, write_in_training_order
 from snaptally.llm.warc import page_id_of, read_archives, read_chunks, write_archives
 
@@ -79,6 +84,80 @@ def test_a_cut_archive_is_noticed():
         list(read_chunks(io.BytesIO(record)))
 
 
+def warc_record(kind, content_type, block, **more):
+    head = {"WARC-Type": kind, "WARC-Record-ID": f"<{kind}>", "Content-Type": content_type, "Content-Length": len(block), **more}
+    return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_records_of_all_types_are_read():
+    # A made-up archive as crawlers write them.
+    http = "application/http; msgtype=response"
+    archive = (
+        warc_record("warcinfo", "application/warc-fields", b"software: made up\r\n\r\nformat: WARC\r\n")
+        + warc_record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n")
+        + warc_record("response", http, b"HTTP/1.1 200 OK\r\nX: \xff\r\n\r\n<p>page\r\n\r\nWARC/1.1")
+        + warc_record("metadata", "application/warc-fields", b"")
+        + warc_record("revisit", http, b"", **{"WARC-Refers-To": "<response>"})
+        + warc_record("resource", "application/http", b"a head without end")
+    )
+    got = list(read_chunks(io.BytesIO(archive), chunk_bytes=16))
+    whole = {}
+    for record_id, _, _, _, chunk, *_ in got:
+        whole[record_id] = whole.get(record_id, b"") + (chunk or b"")
+    assert whole == {
+        "<warcinfo>": b"software: made up\r\n\r\nformat: WARC\r\n",
+        "<request>": b"",
+        "<response>": b"<p>page\r\n\r\nWARC/1.1",
+        "<metadata>": b"",
+        "<revisit>": b"",
+        "<resource>": b"",
+    }
+    assert [row[1:] for row in got if row[1] == "revisit"] == [("revisit", "<response>", 0, None, None, None, True)]
+    assert sum(row[-1] for row in got) == 6
+    with pytest.raises(ValueError, match="expected a WARC record"):
+        list(read_chunks(io.BytesIO(b"<html>")))
+
+
+def test_addresses_of_object_stores():
+    assert arrow_address("s3a://bucket/a b/c") == "s3://bucket/a b/c"
+    assert arrow_address("dbfs:/corpus/x") == "/dbfs/corpus/x"
+    assert arrow_address("/local/a:b") == "/local/a:b"
+    assert arrow_address("hdfs://name:8020/x") == "hdfs://name:8020/x"
+
+
+def bands_by_brute_force(text, passages):
+    counts = Counter()
+    for item, codes in enumerate(passages.codes):
+        width = int(passages.edits[item]) + 1
+        grams = [codes[p : p + GRAM].tobytes() for p in range(len(codes) - GRAM + 1)]
+        for place, gram in enumerate(grams):
+            at = [i for i in range(len(text) - GRAM + 1) if text[i : i + GRAM].tobytes() == gram]
+            for band in {b for i in at for b in ((i - place) // width, (i - place) // width - 1)}:
+                counts[item, band] += 1
+    return {key for key, n in counts.items() if n >= passages.needed[key[0]]}
+
+
+def test_bands_with_enough_shared_strings(monkeypatch):
+    passages = Passages.of([(0, prose(1, 9)), (1, "x = 1" + " " * 40 + prose(2, 4)), (2, "-=" * 20)], edit_rate=0.05)
+    text = _codes(f"{prose(3, 20)} {prose(1, 9)}{' ' * 150}{prose(2, 4)} {'-=' * 60} {prose(1, 9)[:40]}")
+    want = bands_by_brute_force(text, passages)
+    for pairs in (7, 1 << 17):
+        monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", pairs)
+        got = list(_full_bands(window_hashes(text, GRAM), passages, passages.slots()))
+        assert want <= set(got) and len(got) == len(set(got))
+
+
+def test_repetitive_texts_need_little_memory():
+    passages = Passages.of([(0, prose(1, 30) + " " * 400 + prose(2, 30))], edit_rate=0.05)
+    slots, text = passages.slots(), _codes(" " * 200_000 + prose(1, 30) + " " * 400 + prose(2, 30))
+    tracemalloc.start()
+    found = _matches(text, passages, slots)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (0, 200_000, len(text), 0) in found
+    assert peak < 150 << 20
+
+
 def test_edited_passages_are_found(spark):
     passages = [(i, prose(900 + i, 40)) for i in range(5)]
     benchmark = spark.createDataFrame([*passages, (7, None), (8, "tiny")], "item_id long, text string")
