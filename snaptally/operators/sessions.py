@@ -14,31 +14,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(
-    df: DataFrame, key: str, ts: str, gap: str, distinct_of: str, chunk: str = "hour", count: str | None = None
-) -> DataFrame:
-    """One row per session of each ``key``: a row starts a new session when it is
-    the key's first or comes more than ``gap`` after the previous row. Rows with
-    equal stamps share a session.
+def session_pieces(df: DataFrame, key: str, ts: str, gap: str, distinct_of: str, chunk: str = "hour") -> DataFrame:
+    """The parts of sessions that lie within one ``chunk`` of time.
 
-    Returns (key, session_start, session_end, events, resources), where
-    ``resources`` counts distinct non-null ``distinct_of`` values. With
-    ``count``, each row stands for that many events.
+    Returns (key, _start, _end, _events, _values), where ``_values`` are the
+    distinct non-null values of ``distinct_of``.
     """
-    gap_expr = F.expr(f"INTERVAL {gap}")
-    events = F.sum(count) if count else F.count(F.lit(1))
     stamps = (
         df.groupBy(key, ts)
-        .agg(events.alias("_events"), F.collect_set(distinct_of).alias("_values"))
+        .agg(F.count(F.lit(1)).alias("_events"), F.collect_set(distinct_of).alias("_values"))
         .withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
     )
-
-    # 1. Pieces: sessions within one (key, chunk).
-    w1 = Window.partitionBy(key, "_chunk").orderBy(ts)
-    prev = F.lag(ts).over(w1)
-    pieces = (
-        stamps.withColumn("_new", F.when(prev.isNull() | (F.col(ts) > prev + gap_expr), 1).otherwise(0))
-        .withColumn("_piece", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(ts)
+    prev = F.lag(ts).over(in_chunk)
+    return (
+        stamps.withColumn("_new", F.when(prev.isNull() | (F.col(ts) > prev + F.expr(f"INTERVAL {gap}")), 1).otherwise(0))
+        .withColumn("_piece", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy(key, "_chunk", "_piece")
         .agg(
             F.min(ts).alias("_start"),
@@ -46,20 +37,37 @@ def sessionize(
             F.sum("_events").alias("_events"),
             F.array_distinct(F.flatten(F.collect_list("_values"))).alias("_values"),
         )
+        .drop("_chunk", "_piece")
     )
 
-    # 2. Chain pieces across chunks: a piece continues the previous session when
-    # it starts within the gap of the previous piece's end.
-    w2 = Window.partitionBy(key).orderBy("_start")
-    prev_end = F.lag("_end").over(w2)
-    chained = (
-        pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap_expr), 1).otherwise(0))
-        .withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("session_start", F.min("_start").over(Window.partitionBy(key, "_session")))
+
+def chain_pieces(pieces: DataFrame, key: str, gap: str) -> DataFrame:
+    """``pieces`` with the number ``_session`` that those of one session share.
+
+    A piece continues the session before it unless it starts more than ``gap``
+    after all that came before. Pieces may overlap.
+    """
+    in_order = Window.partitionBy(key).orderBy("_start", "_end")
+    reached = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(reached.isNull() | (F.col("_start") > reached + F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
+    return pieces.withColumn("_new", new).withColumn(
+        "_session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    # 3. Totals. A piece's events go with its first value, so that the distinct
-    # count spreads over the values.
+
+def sessionize(df: DataFrame, key: str, ts: str, gap: str, distinct_of: str, chunk: str = "hour") -> DataFrame:
+    """One row per session of each ``key``: a row starts a new session when it is
+    the key's first or comes more than ``gap`` after the previous row. Rows with
+    equal stamps share a session.
+
+    Returns (key, session_start, session_end, events, resources), where
+    ``resources`` counts distinct non-null ``distinct_of`` values.
+    """
+    chained = chain_pieces(session_pieces(df, key, ts, gap, distinct_of, chunk), key, gap).withColumn(
+        "session_start", F.min("_start").over(Window.partitionBy(key, "_session"))
+    )
+    # A piece's events go with its first value, so that the distinct count
+    # spreads over the values.
     values = chained.select(
         key, "session_start", "_end", "_events", F.posexplode_outer("_values").alias("_at", "_value")
     )

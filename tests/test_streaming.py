@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptally.plans import engagement, intake, report
+from snaptally.schemas import EVENTS
 from snaptally.sources.tables import read_events, read_intake, read_resources
 from snaptally.streaming import engagement as streaming
 from snaptally.streaming import ingest, sessions
@@ -126,6 +127,44 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark, shuffled, sf001,
     assert _rows(again) == want
 
 
+def test_sessions_close_and_late_rows_correct_them(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    def at(day, hour, minute):
+        return dt.datetime(2026, 3, day, hour, minute)
+
+    def arrive(*rows):
+        """Made-up events of (user, stamp, resource)."""
+        given = {"userId": 0, "eventProcessingTime": 1, "resourceId": 2}
+        full = [tuple(row[given[name]] if name in given else None for name in EVENTS.names) for row in rows]
+        spark.createDataFrame(full, EVENTS).coalesce(1).write.mode("append").parquet(f"{landing}/resource_events.parquet")
+        every = sessions.streaming_user_sessions(spark, landing, out)
+        return {tuple(r) for r in every.collect()}, {tuple(r) for r in sessions.published_sessions(spark, out).collect()}
+
+    # Two sessions around midnight, the second still open.
+    a, b = ("u", at(1, 23, 0), at(1, 23, 10), 2, 1), ("u", at(2, 0, 5), at(2, 0, 5), 1, 1)
+    every, closed = arrive(("u", at(1, 23, 0), "r"), ("u", at(1, 23, 10), "r"), ("u", at(2, 0, 5), "s"), (None, at(5, 0, 0), "r"))
+    assert every == {a, b} and closed == {a}
+    # Another user's event closes it.
+    c = ("v", at(9, 8, 0), at(9, 8, 0), 1, 0)
+    every, closed = arrive(("v", at(9, 8, 0), None))
+    assert every == {a, b, c} and closed == {a, b}
+    # A late row joins both, and a repeated one adds to the session without moving it.
+    joined = ("u", at(1, 23, 0), at(2, 0, 5), 4, 2)
+    every, closed = arrive(("u", at(1, 23, 38), "s"))
+    assert every == {joined, c} and closed == {joined}
+    every, closed = arrive(("u", at(1, 23, 38), "t"))
+    assert every == {("u", at(1, 23, 0), at(2, 0, 5), 5, 3), c}
+
+
+def test_a_batch_reads_the_days_around_its_events(spark, shuffled, scratch):
+    sessions.streaming_user_sessions(spark, shuffled, scratch)
+    events = read_events(spark, shuffled).where("eventProcessingTime >= '2026-10-01' AND eventProcessingTime < '2026-10-02'")
+    stored = spark.read.parquet(f"{scratch}/sessions")
+    near = stored.where(sessions._near(events, "30 minutes"))
+    days = {r[0] for r in near.select("start_day").distinct().collect()}
+    assert days and days <= {dt.date(2026, 9, 30), dt.date(2026, 10, 1), dt.date(2026, 10, 2)}
+
+
 def test_late_deliveries_are_stored_once(spark, shuffled, sf001, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     events = read_intake(spark, shuffled).where("entity = 'events'")
