@@ -41,6 +41,8 @@ SMALL_REGION = 128
 # Shingles for each count of the longer vectors.
 PER_COUNT = 8
 COMPARED_BYTES = 4 << 20
+# Each member of a region also names this many of its first regions.
+LEADERS = 4
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -188,18 +190,36 @@ def close_pairs(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.concatenate(found) if found else np.empty((0, 2), int)
 
 
+def _before_region(leaders: np.ndarray, region: np.ndarray) -> np.ndarray:
+    """Each row's first regions, in order, with 0 from the row's own region on."""
+    own = leaders == region[:, None]
+    return np.where(np.logical_or.accumulate(own, 1), 0, leaders)
+
+
+def _met_before(leaders: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which ``pairs`` (row numbers) share an earlier region, so that they meet there as well."""
+    met = np.zeros(len(pairs), bool)
+    for one in range(LEADERS):
+        first = leaders[pairs[:, 0], one]
+        for other in range(LEADERS):
+            met |= (first == leaders[pairs[:, 1], other]) & (first != 0)
+    return met
+
+
 def _join_regions(radius: float, first_only: bool):
     """Pairs of nodes in the runs of equal ``region``, in batches sorted by it.
 
     With ``first_only`` each node is paired with its smallest partner; otherwise
-    with all partners in other groups.
+    with all partners in other groups, unless an earlier region pairs them.
     """
 
-    def pairs_of(nodes, groups, counts, folds) -> np.ndarray:
+    def pairs_of(nodes, groups, counts, folds, leaders) -> np.ndarray:
         if (groups == groups[0]).all():
             return np.empty((0, 2), np.int64)
         pairs = close_pairs(folds, radius)
         pairs = pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]
+        if not first_only:
+            pairs = pairs[~_met_before(leaders, pairs)]
         pairs = pairs[_near_by_counts(counts, pairs, radius)]
         if first_only and len(pairs):
             pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
@@ -212,6 +232,8 @@ def _join_regions(radius: float, first_only: bool):
             if batch is not None:
                 columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "group", "counts")]
                 columns.append(_folds(columns[-1]))
+                leaders = np.stack([batch.column(f"leader{i}").to_numpy() for i in range(LEADERS)], 1)
+                columns.append(_before_region(leaders, columns[0]))
                 waiting = columns if waiting is None else [np.concatenate(pair) for pair in zip(waiting, columns)]
             if waiting is None or not len(waiting[0]):
                 continue
@@ -221,14 +243,16 @@ def _join_regions(radius: float, first_only: bool):
             ends = np.append(starts[1:], len(region) if batch is None else starts[-1])
             runs = ends > starts + 1
             twos = starts[runs & (ends == starts + 2)]
-            _, node, group, counts, fold = waiting
+            _, node, group, counts, fold, leaders = waiting
             apart = np.abs(fold[twos] - fold[twos + 1]).sum(1)
             both = fold[twos].sum(1) + fold[twos + 1].sum(1)
             near = twos[(2 * apart <= (radius + 1e-9) * (both + apart)) & (group[twos] != group[twos + 1])]
+            if not first_only:
+                near = near[~_met_before(leaders, np.stack([near + 1, near], 1))]
             near = near[_near_by_counts(counts, np.stack([near + 1, near], 1), radius)]
             found = [np.stack([node[near + 1], node[near]], 1)]
             for begin, end in zip(starts[runs & (ends > starts + 2)], ends[runs & (ends > starts + 2)]):
-                found.append(pairs_of(*(column[begin:end] for column in (node, group, counts, fold))))
+                found.append(pairs_of(*(column[begin:end] for column in waiting[1:])))
             pairs = np.concatenate(found)
             pairs = np.unique(np.stack([pairs.max(1), pairs.min(1)], 1), axis=0) if len(pairs) else pairs
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -335,7 +359,8 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     radius = 1 - similarity
     places = sketches.select(F.explode("regions").alias("region"), "node")
     shared = places.repartition("region").sortWithinPartitions("region").mapInArrow(_shared_regions, "region long, node long")
-    regions = saved(shared.join(sketches.select("node", "counts"), "node"), "shingle_regions")
+    leaders = [F.coalesce(F.get("regions", F.lit(i)), F.lit(0)).alias(f"leader{i}") for i in range(LEADERS)]
+    regions = saved(shared.join(sketches.select("node", "counts", *leaders), "node"), "shingle_regions")
     involved = nodes.join(regions.select("node").distinct(), "node", "left_semi")
     texts = saved(rows.join(involved, _is_first()).select("node", "text"), "compared_texts")
 
