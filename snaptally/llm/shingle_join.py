@@ -23,6 +23,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ SMALL_REGION = 128
 PER_COUNT = 8
 COMPARED_BYTES = 4 << 20
 # Each member of a region also names this many of its first regions.
-LEADERS = 4
+LEADERS = 2
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -365,8 +367,10 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     texts = saved(rows.join(involved, _is_first()).select("node", "text"), "compared_texts")
 
     def candidates(groups: DataFrame | None = None) -> DataFrame:
-        grouped = regions.withColumn("group", F.col("node"))
-        if groups is not None:
+        if groups is None:
+            in_first = reduce(or_, (F.col("region") == F.col(f"leader{i}") for i in range(LEADERS)))
+            grouped = regions.filter(in_first).withColumn("group", F.col("node"))
+        else:
             grouped = regions.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
         ordered = grouped.repartition("region").sortWithinPartitions("region", "node")
         pairs = ordered.mapInArrow(_join_regions(radius, first_only=groups is None), "a long, b long")
@@ -375,8 +379,8 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     def linked(pairs: DataFrame) -> DataFrame:
         return saved(_with_both(pairs, texts, "text").mapInArrow(_similar(width, similarity), "a long, b long"), "similar_pairs")
 
-    # Most links are found through each node's first partner. Only pairs between
-    # the groups that this leaves apart need a look after that.
+    # Most links are found through each node's first partner in its first regions.
+    # All regions then look at the pairs between the groups that this leaves apart.
     links = linked(candidates())
     return links.unionByName(linked(candidates(connected_components(links))))
 

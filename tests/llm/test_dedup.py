@@ -9,7 +9,7 @@ from snaptally.llm.components import connected_components
 from snaptally.llm.line_dedup import OPEN, SETTLED, _crossing_keys, drop_shared_lines, kept_text, shared_line_bitmaps
 from snaptally.llm.passage_dedup import repeated_passages
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
-from snaptally.llm.shingle_join import _before_region, _met_before, close_pairs, drop_near_duplicates, similar_components
+from snaptally.llm.shingle_join import LEADERS, _before_region, _met_before, close_pairs, drop_near_duplicates, similar_components
 from snaptally.llm.suffix_array import common_prefixes, suffix_array
 
 from .texts import ODD, frame, prose
@@ -87,7 +87,7 @@ def test_pairs_meet_in_their_first_shared_region():
     met = defaultdict(list)
     for region in range(1, 30):
         inside = [m for m in members if region in m]
-        leaders = np.array([[*m[:4], 0, 0, 0, 0][:4] for m in inside]).reshape(-1, 4)
+        leaders = np.array([[*m, *[0] * LEADERS][:LEADERS] for m in inside]).reshape(-1, LEADERS)
         before = _before_region(leaders, np.full(len(inside), region))
         pairs = np.array([(a, b) for a in range(len(inside)) for b in range(a)]).reshape(-1, 2)
         for a, b in pairs[~_met_before(before, pairs)]:
