@@ -41,6 +41,17 @@ def test_co_occurrence_over_many_blocks(spark, light_degree, pairs_per_slice):
     assert got == want
 
 
+def test_co_occurrence_counts_leave_their_task_complete(spark):
+    links = [(f"u{u}", f"i{i}") for u in range(12) for i in range(9) if (u * i) % 4 != 1]
+    df = spark.createDataFrame(links, "owner string, item string")
+    every = {tuple(r) for r in co_occurrence_counts(df, "owner", "item", items_per_block=4).collect()}
+    counts = co_occurrence_counts(df, "owner", "item", items_per_block=4, least=7)
+    got = [tuple(r) for r in counts.collect()]
+    assert sorted(got) == sorted(r for r in every if r[2] >= 7) and 0 < len(got) < len(every)
+    # No rows of pairs are shuffled to be added up.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().startswith("FlatMapCoGroupsInArrow")
+
+
 def test_decay_across_epochs(spark):
     start = dt.date(2020, 1, 1)
     counts = [("r", start + dt.timedelta(days=d), (d * 7) % 5 + 1) for d in range(0, 700, 3)]
