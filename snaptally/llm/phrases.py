@@ -32,12 +32,14 @@ _BYTES[ord("\t")] = _BLANK
 _BYTES[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 
 SLICE_BYTES = 8 << 20
-SLOTS_PER_PHRASE = 64
-MAX_SLOTS = 1 << 28
+# Each frequent phrase sets up to three bits in one 64-bit word of a table; where they stand in its hash.
+BITS_PER_PHRASE = 16
+MAX_TABLE_WORDS = 1 << 24
+_BIT_AT = (46, 52, 58)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# For each length, the scan from which longer phrases may hold a phrase with that hash; 0: none.
-Known = dict[int, np.ndarray]
+# For each length, tables of bits for the phrases found, by the scan from which longer phrases may hold them.
+Known = dict[int, list[tuple[int, np.ndarray]]]
 
 
 class _Words:
@@ -95,9 +97,16 @@ def _read_words(batch: pa.RecordBatch) -> Iterator[_Words]:
 
 
 def _look_up(known: Known, size: int, hashes: np.ndarray) -> np.ndarray:
+    """The scan from which longer phrases may hold each phrase; 0: it is not known."""
+    found = np.zeros(len(hashes), np.uint8)
     if size not in known:
-        return np.zeros(len(hashes), np.uint8)
-    return known[size][hashes & np.uint64(len(known[size]) - 1)]
+        return found
+    bits = np.zeros(len(hashes), np.uint64)
+    for at in _BIT_AT:
+        bits |= np.uint64(1) << (hashes >> np.uint64(at) & np.uint64(63))
+    for scan, table in reversed(known[size]):
+        found[table[hashes & np.uint64(len(table) - 1)] & bits == bits] = scan
+    return found
 
 
 def _phrases(words: _Words, known: Known, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,7 +122,8 @@ def _phrases(words: _Words, known: Known, longest: int) -> Iterator[tuple[int, n
         left, right = found[:-1], found[1:]
         since = np.where((left > 0) & (right > 0) & possible, np.maximum(left, right), 0).astype(np.uint8)
         hashes = mixed(hashes[:-1] * _FACTOR + words.hash[size - 1 :])
-        found = np.where(since > 0, _look_up(known, size, hashes), 0)
+        found, at = np.zeros(len(hashes), np.uint8), np.flatnonzero(since)
+        found[at] = _look_up(known, size, hashes[at])
         possible = np.True_
         yield size, hashes, since, found
 
@@ -177,31 +187,27 @@ def _exact_counter(shared, longest: int) -> Callable:
 
 
 def _add_known(known: Known, reached: DataFrame, scan: int) -> set[int]:
-    """Mark the hashes of phrases that reached the threshold; returns the lengths with new marks.
+    """Note the phrases that reached the threshold in a scan; returns their lengths.
 
-    What comes to the driver is a bit for each slot, however many phrases there are.
+    What comes to the driver, and later to each task, is two to four bytes for each phrase.
     """
-    for row in reached.groupBy("size").count().collect():
-        if row["size"] not in known:
-            slots = 1 << int(row["count"] * SLOTS_PER_PHRASE).bit_length()
-            known[row["size"]] = np.zeros(min(max(slots, 1 << 16), MAX_SLOTS), np.uint8)
-    grown = set()
-    for size, marks in known.items():
-        slot = F.col("hash").bitwiseAND(len(marks) - 1)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-        bits = (
+    bits = F.lit(0).cast("long")
+    for start in _BIT_AT:
+        place = F.call_function("shiftrightunsigned", F.col("hash"), F.lit(start)).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    grown = {row["size"]: row["count"] for row in reached.groupBy("size").count().collect()}
+    for size, count in grown.items():
+        words = 1 << (count * BITS_PER_PHRASE // 64).bit_length()
+        table = np.zeros(min(max(words, 1 << 10), MAX_TABLE_WORDS), np.uint64)
+        rows = (
             reached.filter(F.col("size") == size)
-            .groupBy(F.call_function("shiftright", slot, F.lit(6)).alias("at"))
-            .agg(F.bit_or(bit).alias("bits"))
+            .groupBy(F.col("hash").bitwiseAND(len(table) - 1).alias("at"))
+            .agg(F.bit_or(bits).alias("bits"))
             .toArrow()
         )
-        packed = np.zeros(len(marks) // 64, np.int64)
-        packed[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-        new = np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool) & (marks == 0)
-        if new.any():
-            marks[new] = scan + 1
-            grown.add(size)
-    return grown
+        table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+        known.setdefault(size, []).append((scan + 1, table))
+    return set(grown)
 
 
 def frequent_phrases(
@@ -246,11 +252,14 @@ def frequent_phrases(
         shared.unpersist()
         scan += 1
 
+    shared = spark.sparkContext.broadcast(known)
     counted = stored.select("lang", "text").mapInArrow(
-        _exact_counter(spark.sparkContext.broadcast(known), longest), "size byte, lang string, phrase string, n long"
+        _exact_counter(shared, longest), "size byte, lang string, phrase string, n long"
     )
     exact = counted.groupBy("size", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return saved(exact.filter((F.col("n") >= least) | (F.col("size") == 0)), "frequent_phrases")
+    result = saved(exact.filter((F.col("n") >= least) | (F.col("size") == 0)), "frequent_phrases")
+    shared.unpersist()
+    return result
 
 
 def _best(rows: DataFrame, k: int) -> DataFrame:

@@ -1,7 +1,9 @@
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from snaptally.llm import phrases
@@ -85,6 +87,18 @@ def test_no_frequent_phrase_is_lost(spark, monkeypatch, shards):
     assert got == want and max(map(len, want)) == 5
 
 
+def test_known_phrases_take_few_bytes(spark):
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 400_000)
+    rows = spark.createDataFrame([(h,) for h in hashes[:200_000].tolist()], "hash long").selectExpr("2Y AS size", "hash")
+    known = {}
+    assert phrases._add_known(known, rows.limit(150_000), 0) == {2}
+    assert phrases._add_known(known, rows, 1) == {2}
+    found = phrases._look_up(known, 2, hashes.view(np.uint64))
+    assert (found[:200_000] > 0).all() and set(found) == {0, 1, 2}
+    assert (found[200_000:] > 0).mean() < 0.03
+    assert len(pickle.dumps(known)) < 10 * 200_000
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 3_000_000_001, 9_000_000_007, 8_000_000_011
     exact = spark.sql(
