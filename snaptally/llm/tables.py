@@ -10,7 +10,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptally.config import work_dir
+from snaptally.config import bound_batches, work_dir
 from snaptally.sinks.scratch import remove_folder
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -18,15 +18,6 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
-# Long texts would make batches of Spark's default 10,000 rows too large for a worker.
-BATCH_BYTES = 16 << 20
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Limit the bytes that Spark hands to Python at once, in this session."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-
-
 def arrow_address(address: str) -> str:
     """An address as Spark writes it, in the form that Arrow's file systems know."""
     scheme, colon, rest = address.partition(":")
