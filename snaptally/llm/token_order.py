@@ -67,13 +67,12 @@ def _packed_sequences(vocabulary, length: int, end: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoding(vocabulary.value).encode_ordinary
         part = TaskContext.get().partitionId()
-        zstd = pa.Codec("zstd", compression_level=3)
         buffer, owners, at, id_type = [], [], 0, None
 
         def sequence(tokens: list[int]) -> tuple:
             padded = np.full(length, end, np.uint16)
             padded[: len(tokens)] = tokens
-            return part, at, len(tokens), zstd.compress(padded.tobytes(), asbytes=True), list(dict.fromkeys(owners))
+            return part, at, len(tokens), padded.tobytes(), list(dict.fromkeys(owners))
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
@@ -198,14 +197,21 @@ def write_in_training_order(
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(place_in_order(index.to_numpy(), total, key))
 
+    # The stored table compresses many sequences together, which takes less room than
+    # one by one. On their way to the shards they are in no order that would help.
+    @F.pandas_udf("binary")
+    def compressed(tokens: pd.Series) -> pd.Series:
+        zstd = pa.Codec("zstd", compression_level=3)
+        return tokens.map(lambda sequence: zstd.compress(sequence, asbytes=True))
+
     files, root = file_system(out_dir)
     files.create_dir(root, recursive=True)
     placed = (
         sequences.join(F.broadcast(starts.drop("sequences")), "part")
-        .withColumn("slot", slot_of(F.col("start") + F.col("at")))
+        .select("*", slot_of(F.col("start") + F.col("at")).alias("slot"), compressed("tokens").alias("packed"))
         .withColumn("shard", F.floor(F.col("slot") / sequences_per_shard))
         .withColumn("byte_offset", (F.col("slot") % sequences_per_shard) * 2 * sequence_length)
-        .select("slot", "shard", "byte_offset", "n_tokens", "doc_ids", "tokens")
+        .select("slot", "shard", "byte_offset", "n_tokens", "doc_ids", F.col("packed").alias("tokens"))
     )
     ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot")
     written = saved(

@@ -4,15 +4,17 @@ import io
 import os
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from snaptally.llm import decontamination
 from snaptally.llm.decontamination import GRAM, Passages, _codes, _full_bands, _matches, drop_contaminated, find_passages
 from snaptally.llm.source_mix import mix_sources, round_by_pivots, source_targets, take_copies
-from snaptally.llm.tables import arrow_address
+from snaptally.llm.tables import arrow_address, noting_tables
 from snaptally.llm.text_windows import window_hashes
 from snaptally.llm.token_order import _encoding, place_in_order, read_sequences, write_in_training_order
 from snaptally.llm.warc import page_id_of, read_archives, read_chunks, write_archives
@@ -49,6 +51,18 @@ def test_token_shards_round_trip(spark, tmp_path):
     assert sum(r.n_tokens for r in about) == sum(len(encoding.encode_ordinary(t)) + 1 for t in want)
 
 
+def test_stored_sequences_are_compressed_together(spark, tmp_path):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = frame(spark, [(i, prose(i, 400)) for i in range(200)]).coalesce(1)
+    paths = []
+    with noting_tables(paths):
+        write_in_training_order(docs, vocabulary, out_dir=str(tmp_path), sequence_length=256)
+    folder = next(path for path in paths if "token_sequences" in path)
+    stored = sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))
+    zstd = pa.Codec("zstd", compression_level=3)
+    assert stored < sum(len(zstd.compress(s.tobytes(), asbytes=True)) for s in read_sequences(str(tmp_path)))
+
+
 def test_no_tokens(spark, tmp_path):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert write_in_training_order(frame(spark, ODD[:2]), vocabulary, out_dir=str(tmp_path)).count() == 0
