@@ -187,8 +187,10 @@ def prefix_trie(
         "conv_id", "turn", "role", F.unhex(F.sha2(spelled, 256)).alias("digest"), F.length("text").cast("long").alias("chars")
     )
     marked = rows.unionByName(ids.distinct().withColumn("chars", F.lit(0).cast("long")), allowMissingColumns=True)
+    # By hash: where both sides of the union lie by conversation already, Spark would leave
+    # out a shuffle by conversation, but may still merge the partitions of each side differently.
     paths = saved(
-        marked.repartition("conv_id")
+        marked.repartition(F.xxhash64("conv_id"))
         .sortWithinPartitions("conv_id", F.col("digest").isNotNull(), "turn", "role", "digest")
         .select("conv_id", "digest", "chars")
         .mapInArrow(_paths(height), "conv_id long, depth long, node binary, chars long, up array<array<binary>>, is_end boolean"),

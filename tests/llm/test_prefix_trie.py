@@ -3,6 +3,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from snaptally.llm.prefix_trie import prefix_trie
 
@@ -67,6 +69,26 @@ def test_totals_equal_brute_force(spark, height):
     assert rows_of(spark, turns, ids, height=height) == brute_force(turns, ids)
 
 
+def test_turns_that_lie_by_conversation_already(spark):
+    turns = talk(3, 400, 12, 2)
+    in_order = Window.partitionBy("conv_id").orderBy("turn")
+    numbered = spark.createDataFrame(turns, SCHEMA).withColumn("turn", F.row_number().over(in_order).cast("long"))
+    # Small enough that partitions are merged, and by their sizes.
+    small = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        assert sorted(tuple(r) for r in prefix_trie(numbered).collect()) == brute_force(turns, [])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_long_lists_of_equal_conversations(spark):
     turns = [(c * 40_000, 0, "user", "hi", None) for c in range(50)]
     assert rows_of(spark, turns) == brute_force(turns, [])
