@@ -14,8 +14,12 @@ a short vector of counts, whose own Jaccard distance is a metric too and never
 more than that of the sets. Members go to the nearest pivot and, if the triangle
 inequality lets them have a partner there, to others; the parts are joined in
 the same way until they are small. Pairs that remain are compared by longer
-vectors, which grow with the text, before they leave the region, and in the end by
-the texts themselves.
+vectors, which grow with the text.
+
+Pairs do not leave a region: many near copies would make too many. A region only
+tells which of its members hang together by such pairs, and all texts that hang
+together are a family. Every similar pair lies within one, so the members of a
+family meet once more and are compared by their shingles.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ SMALL_REGION = 128
 # Shingles for each count of the longer vectors.
 PER_COUNT = 8
 COMPARED_BYTES = 4 << 20
+# Families of more texts are compared in blocks of about this many, two blocks at a time.
+BLOCK_TEXTS = 512
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -188,29 +194,38 @@ def close_pairs(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.concatenate(found) if found else np.empty((0, 2), int)
 
 
-def _join_regions(radius: float, first_only: bool):
-    """Pairs of nodes in the runs of equal ``region``, in batches sorted by it.
+def _roots(count: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbers, the smallest that ``pairs`` link it to, itself included."""
+    roots = np.arange(count)
+    while len(pairs):
+        low, high = np.sort(roots[pairs], 1).T
+        apart = low < high
+        if not apart.any():
+            break
+        pairs = pairs[apart]
+        np.minimum.at(roots, high[apart], low[apart])
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
 
-    With ``first_only`` each node is paired with its smallest partner; otherwise
-    with all partners in other groups.
+def _join_regions(radius: float):
+    """Links between the nodes in runs of equal ``region``, in batches sorted by it.
+
+    Nodes joined by near pairs are linked to the first of them, not to each other.
     """
 
-    def pairs_of(nodes, groups, counts, folds) -> np.ndarray:
-        if (groups == groups[0]).all():
-            return np.empty((0, 2), np.int64)
+    def links_of(nodes, counts, folds) -> np.ndarray:
         pairs = close_pairs(folds, radius)
-        pairs = pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]
-        pairs = pairs[_near_by_counts(counts, pairs, radius)]
-        if first_only and len(pairs):
-            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-            pairs = pairs[np.unique(pairs[:, 0], return_index=True)[1]]
-        return nodes[pairs]
+        roots = _roots(len(nodes), pairs[_near_by_counts(counts, pairs, radius)])
+        linked = np.flatnonzero(roots != np.arange(len(nodes)))
+        return np.stack([nodes[linked], nodes[roots[linked]]], 1)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for batch in _with_end(batches):
             if batch is not None:
-                columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "group", "counts")]
+                columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "counts")]
                 columns.append(_folds(columns[-1]))
                 waiting = columns if waiting is None else [np.concatenate(pair) for pair in zip(waiting, columns)]
             if waiting is None or not len(waiting[0]):
@@ -221,14 +236,14 @@ def _join_regions(radius: float, first_only: bool):
             ends = np.append(starts[1:], len(region) if batch is None else starts[-1])
             runs = ends > starts + 1
             twos = starts[runs & (ends == starts + 2)]
-            _, node, group, counts, fold = waiting
+            _, node, counts, fold = waiting
             apart = np.abs(fold[twos] - fold[twos + 1]).sum(1)
             both = fold[twos].sum(1) + fold[twos + 1].sum(1)
-            near = twos[(2 * apart <= (radius + 1e-9) * (both + apart)) & (group[twos] != group[twos + 1])]
+            near = twos[2 * apart <= (radius + 1e-9) * (both + apart)]
             near = near[_near_by_counts(counts, np.stack([near + 1, near], 1), radius)]
             found = [np.stack([node[near + 1], node[near]], 1)]
             for begin, end in zip(starts[runs & (ends > starts + 2)], ends[runs & (ends > starts + 2)]):
-                found.append(pairs_of(*(column[begin:end] for column in (node, group, counts, fold))))
+                found.append(links_of(*(column[begin:end] for column in (node, counts, fold))))
             pairs = np.concatenate(found)
             pairs = np.unique(np.stack([pairs.max(1), pairs.min(1)], 1), axis=0) if len(pairs) else pairs
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -242,22 +257,58 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _similar(width: int, similarity: float):
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep, known = [], {}
-            for row in zip(*(batch.column(name) for name in ("a", "b", "text_a", "text_b"))):
-                a, b = row[0].as_py(), row[1].as_py()
-                for node, text in ((a, row[2]), (b, row[3])):
-                    if node not in known:
-                        known[node] = shingle_set(text.as_py(), width)
-                shared = len(np.intersect1d(known[a], known[b], assume_unique=True))
-                keep.append(shared >= similarity * (len(known[a]) + len(known[b]) - shared) - 1e-9)
-                if len(known) > 2000:
-                    known = {}
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return similar
+def _similar_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set, the first that similar pairs link it to, itself included."""
+    count = len(sets)
+    sizes = np.fromiter(map(len, sets), np.int64, count)
+    shared = np.zeros((count, count), np.float32)
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    columns = int((found > 1).sum())  # a shingle of one set only is shared by none
+    number = np.cumsum(found > 1) - 1
+    kept = found[column] > 1
+    row, column = np.repeat(np.arange(count), sizes)[kept], number[column[kept]]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    step = max(COMPARED_BYTES // count, 1)
+    for begin in range(0, columns, step):
+        low, high = np.searchsorted(column, (begin, begin + step))
+        has = np.zeros((count, min(step, columns - begin)), np.float32)
+        has[row[low:high], column[low:high] - begin] = 1
+        shared += has @ has.T
+    # Counts below 2 ** 24 are exact in this type.
+    near = shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)) - 1e-9
+    return _roots(count, np.argwhere(np.tril(near, -1)))
+
+
+def _compared(width: int, similarity: float):
+    """Links between similar texts; rows come by family and pair of blocks."""
+
+    def links_of(nodes: list[int], sets: list[np.ndarray]) -> np.ndarray:
+        roots = _similar_links(sets, similarity)
+        linked = np.flatnonzero(roots != np.arange(len(nodes)))
+        names = np.array(nodes, np.int64)
+        return np.stack([names[linked], names[roots[linked]]], 1)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nodes, sets = None, [], []
+        for batch in _with_end(batches):
+            found = [np.empty((0, 2), np.int64)]
+            keys = [] if batch is None else zip(*(batch.column(n).to_pylist() for n in ("family", "low", "high", "node")))
+            for (*key, node), text in zip(keys, [] if batch is None else batch.column("text")):
+                if key != current:
+                    if nodes:
+                        found.append(links_of(nodes, sets))
+                    current, nodes, sets = key, [], []
+                elif node == nodes[-1]:
+                    continue  # a repeated row
+                nodes.append(node)
+                sets.append(shingle_set(text.as_py(), width))
+            if batch is None and nodes:
+                found.append(links_of(nodes, sets))
+            links = np.concatenate(found)
+            yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    return compared
 
 
 def similar_components(
@@ -336,31 +387,27 @@ def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, s
     places = sketches.select(F.explode("regions").alias("region"), "node")
     shared = places.repartition("region").sortWithinPartitions("region").mapInArrow(_shared_regions, "region long, node long")
     regions = saved(shared.join(sketches.select("node", "counts"), "node"), "shingle_regions")
-    involved = nodes.join(regions.select("node").distinct(), "node", "left_semi")
-    texts = saved(rows.join(involved, _is_first()).select("node", "text"), "compared_texts")
-
-    def candidates(groups: DataFrame | None = None) -> DataFrame:
-        grouped = regions.withColumn("group", F.col("node"))
-        if groups is not None:
-            grouped = regions.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
-        ordered = grouped.repartition("region").sortWithinPartitions("region", "node")
-        pairs = ordered.mapInArrow(_join_regions(radius, first_only=groups is None), "a long, b long")
-        return saved(pairs.distinct(), "candidate_pairs")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return saved(_with_both(pairs, texts, "text").mapInArrow(_similar(width, similarity), "a long, b long"), "similar_pairs")
-
-    # Most links are found through each node's first partner. Only pairs between
-    # the groups that this leaves apart need a look after that.
-    links = linked(candidates())
-    return links.unionByName(linked(candidates(connected_components(links))))
-
-
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with the column of node ``a`` and that of node ``b``."""
-    for end in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-    return pairs
+    ordered = regions.repartition("region").sortWithinPartitions("region", "node")
+    near = saved(ordered.mapInArrow(_join_regions(radius), "a long, b long").distinct(), "near_texts")
+    families = saved(connected_components(near).withColumnRenamed("root", "family"), "text_families")
+
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    # Each block meets every other one; in a family of two or more it need not meet itself alone.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda o: (o != F.col("block")) | (F.col("blocks") == 1))
+    placed = (
+        families.join(sizes, "family")
+        .withColumn("block", block)
+        .select("node", "family", "block", F.explode(others).alias("other"))
+        .select("node", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    involved = nodes.join(families.select("node"), "node")
+    texts = rows.join(involved, _is_first()).select("node", "text")
+    meeting = texts.join(placed, "node").repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "node")
+    return saved(
+        meeting.select("family", "low", "high", "node", "text").mapInArrow(_compared(width, similarity), "a long, b long"),
+        "similar_texts",
+    )
 
 
 def drop_near_duplicates(

@@ -3,8 +3,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from snaptally.llm import shingle_join
 from snaptally.llm.components import connected_components
 from snaptally.llm.line_dedup import OPEN, SETTLED, _crossing_keys, drop_shared_lines, kept_text, shared_line_bitmaps
 from snaptally.llm.passage_dedup import repeated_passages
@@ -103,6 +105,30 @@ def test_similar_documents_equal_brute_force(spark, width, similarity):
     assert got == {i: (len(s), roots[i]) for i, s in sets.items()}
 
 
+def test_a_region_of_near_copies_gives_few_links():
+    rng = np.random.default_rng(2)
+    counts = [(rng.integers(0, 2, 32) + 9).astype(np.uint8).tobytes() for _ in range(300)]
+    columns = {"region": [7] * 300, "node": list(range(300)), "group": list(range(300)), "counts": counts}
+    links = pa.Table.from_batches(shingle_join._join_regions(0.15)(iter([pa.record_batch(columns)]))).to_pylist()
+    assert sorted(link["a"] for link in links) == list(range(1, 300))
+
+
+def test_large_families_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", 8)
+    rng = random.Random(3)
+    rows = []
+    for at in range(120):
+        words = prose(0, 120).split()
+        for _ in range(rng.randrange(2, 6)):
+            words[rng.randrange(120)] = f"edit{rng.randrange(40)}"
+        rows.append((at, " ".join(words)))
+    sets = {i: shingles(text, 4) for i, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    roots = components_of(sets, links)
+    got = {r.doc_id: r.component_id for r in similar_components(frame(spark, [*rows, rows[5]]), width=4, similarity=0.85).collect()}
+    assert got == roots and 1 < len(set(roots.values())) < 120
+
+
 def test_one_of_each_group_stays(spark):
     rows = [*ODD, *((i, prose(i % 5, 60)) for i in range(40))]
     kept = drop_near_duplicates(frame(spark, rows))
