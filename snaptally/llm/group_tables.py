@@ -43,3 +43,27 @@ def is_in(sorted_values: np.ndarray | None, wanted: np.ndarray) -> np.ndarray:
         return np.zeros(len(wanted), bool)
     at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
     return sorted_values[at] == wanted
+
+
+@lru_cache(maxsize=3)
+def _marks(folder: str, group: int) -> np.ndarray:
+    """Where the last bits of the first column's values lead, eight places or more for each value."""
+    values = next(iter(for_group(folder, group).values()))
+    marks = np.zeros(8 << len(values).bit_length(), bool)
+    marks[values & (len(marks) - 1)] = True
+    return marks
+
+
+def is_known(folder: str, group: int, wanted: np.ndarray) -> np.ndarray:
+    """Which of ``wanted``, hashes all, are in the first column that :func:`for_group` returns.
+
+    Most are not, and a look at one mark tells.
+    """
+    known = for_group(folder, group)
+    if not known:
+        return np.zeros(len(wanted), bool)
+    marks = _marks(folder, group)
+    found = marks[wanted & (len(marks) - 1)]
+    at = np.flatnonzero(found)
+    found[at] = is_in(next(iter(known.values())), wanted[at])
+    return found

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptally.llm.components import connected_components
-from snaptally.llm.group_tables import by_group, for_group, is_in
+from snaptally.llm.group_tables import by_group, for_group, is_known
 from snaptally.llm.tables import saved
 from snaptally.llm.text_windows import mixed, window_hashes, window_minima
 
@@ -60,30 +60,34 @@ class Paragraphs:
     """The paragraphs of more than ``REACH`` words in a text, by numpy columns.
 
     ``words`` are the text's words in lower case, ``begins`` and ``ends`` (exclusive)
-    number a paragraph's words, and ``keys`` are hashes of them. ``starts`` and
-    ``stops`` are the bytes of each word of the text.
+    number a paragraph's words, and ``keys`` are hashes of them.
     """
 
     def __init__(self, text: str | None):
-        data = (text or "").encode("utf-8", "surrogatepass")
-        self.words = data.lower().split()
+        self.data = (text or "").encode("utf-8", "surrogatepass")
+        self.words = self.data.lower().split()
         count = len(self.words)
         self.hashes = word_hashes(self.words)
         cuts = [0, count]
         if count > 1:
             with np.errstate(over="ignore"):
                 pairs = mixed(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
-            padded = np.pad(pairs, REACH, constant_values=np.uint64((1 << 64) - 1))
+            margin = np.full(REACH, (1 << 64) - 1, np.uint64)
+            padded = np.concatenate([margin, pairs, margin])
             least = window_minima(padded, 2 * REACH + 1)
             cuts = np.unique(np.concatenate([[0, count], np.flatnonzero(pairs == least) + 1]))
         self.begins, self.ends = np.array(cuts[:-1], np.int64), np.array(cuts[1:], np.int64)
         long = self.ends - self.begins > REACH
         self.begins, self.ends = self.begins[long], self.ends[long]
-        space = _SPACES[np.frombuffer(data, np.uint8)]
-        edges = np.diff(np.concatenate([[True], space, [True]]).astype(np.int8))
-        self.starts, self.stops = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
         self.keys = np.array([hash(self.text(i)) for i in range(len(self.begins))], np.int64)
 
+    def word_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word of the text starts and stops, in bytes."""
+        space = np.ones(len(self.data) + 2, bool)
+        space[1:-1] = _SPACES[np.frombuffer(self.data, np.uint8)]
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        return edges[::2], edges[1::2]
+
     def text(self, at: int) -> bytes:
         return b" ".join(self.words[self.begins[at] : self.ends[at]])
 
@@ -99,7 +103,7 @@ class Paragraphs:
                 shingles[:-1] += self.hashes[at : at + len(shingles) - 1]
                 shingles *= np.uint64(0x9E3779B97F4A7C15)
                 shingles ^= shingles >> np.uint64(32)
-            minima = np.stack([np.minimum.reduceat(shingles * f, bounds)[::2] for f in _factors(count * BAND_ROWS)], 1)
+            minima = np.minimum.reduceat(_factors(count * BAND_ROWS)[:, None] * shingles, bounds, 1)[:, ::2].T
             joined = minima[:, ::2] * np.uint64(3) + minima[:, 1::2] + np.arange(count, dtype=np.uint64)
         return mixed(joined).view(np.int64)
 
@@ -169,11 +173,10 @@ def _shared_texts(folder: str):
         for batch in batches:
             found: dict[int, list] = {}
             for group, rank, text in _texts(batch):
-                shared = for_group(folder, group).get("paragraph")
-                if shared is None:
+                if not for_group(folder, group):
                     continue
                 paragraphs = Paragraphs(text.as_py())
-                for at in np.flatnonzero(is_in(shared, paragraphs.keys)).tolist():
+                for at in np.flatnonzero(is_known(folder, group, paragraphs.keys)).tolist():
                     known = found.setdefault(int(paragraphs.keys[at]), [rank, None])
                     known[:] = min(known[0], rank), known[1] or paragraphs.text(at)
             ranks, words = zip(*found.values()) if found else ((), ())
@@ -192,11 +195,10 @@ def _shared_runs(folder: str):
         for batch in batches:
             found = defaultdict(list)
             for group, rank, text in _texts(batch):
-                known = for_group(folder, group)
-                if known:
+                if for_group(folder, group):
                     words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
                     runs, pieces = word_runs(word_hashes(words))
-                    runs = np.unique(runs[is_in(known["band"], pieces)])
+                    runs = np.unique(runs[is_known(folder, group, pieces)])
                     if len(runs):
                         found[group].append((runs, np.full(len(runs), rank)))
             for group, parts in found.items():
@@ -258,15 +260,16 @@ def _cleaned(folder: str, run_folder: str):
                 paragraphs = Paragraphs(text.as_py())
                 # How many removed parts begin at each word, less those that end before it.
                 edges = np.zeros(len(paragraphs.words) + 1, np.int64)
-                at = _earlier(for_group(folder, group), "paragraph", paragraphs.keys, rank)
+                at = _earlier(folder, group, paragraphs.keys, rank)
                 edges[paragraphs.begins[at]] += 1
                 edges[paragraphs.ends[at]] -= 1
-                at = _earlier(for_group(run_folder, group), "run", word_runs(paragraphs.hashes)[0], rank)
+                at = _earlier(run_folder, group, window_hashes(paragraphs.hashes, RUN).view(np.int64), rank)
                 edges[at] += 1
                 edges[at + RUN] -= 1
                 bounds = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
-                starts.append(paragraphs.starts[bounds[::2]])
-                ends.append(paragraphs.stops[bounds[1::2] - 1])
+                word_starts, word_stops = paragraphs.word_bytes() if len(bounds) else (bounds, bounds)
+                starts.append(word_starts[bounds[::2]])
+                ends.append(word_stops[bounds[1::2] - 1])
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("text"), pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))],
                 names=["doc_id", "text", "starts", "ends"],
@@ -275,10 +278,13 @@ def _cleaned(folder: str, run_folder: str):
     return cleaned
 
 
-def _earlier(known: dict[str, np.ndarray], name: str, keys: np.ndarray, rank: int) -> np.ndarray:
+def _earlier(folder: str, group: int, keys: np.ndarray, rank: int) -> np.ndarray:
     """Which of ``keys`` a document before ``rank`` has."""
-    at = np.flatnonzero(is_in(known.get(name), keys))
-    return at[known["first"][np.searchsorted(known[name], keys[at])] < rank] if len(at) else at
+    at = np.flatnonzero(is_known(folder, group, keys))
+    if not len(at):
+        return at
+    known = for_group(folder, group)
+    return at[known["first"][np.searchsorted(next(iter(known.values())), keys[at])] < rank]
 
 
 def repeated_passages(
@@ -310,7 +316,7 @@ def repeated_passages(
     banded = rows.mapInArrow(_banded(bands_for(similarity, recall)), "band long, paragraph long, group long")
     colliding = saved(
         banded.repartition("band")
-        .sortWithinPartitions("band", "paragraph")
+        .sortWithinPartitions("band")  # numbers of one column sort several times faster than pairs
         .mapInArrow(_colliding, "band long, paragraph long, group long"),
         "colliding_paragraphs",
     )
@@ -331,7 +337,9 @@ def repeated_passages(
     )
     members = colliding.select("band", "paragraph").distinct().join(mixed_bands.select("band"), "band")
     compared = members.join(shared.select("paragraph", "words"), "paragraph").select("band", "paragraph", "words")
-    links = compared.repartition("band").sortWithinPartitions("band", "paragraph").mapInArrow(_similar(similarity), "a long, b long")
+    # Few bytes, but much to compare: a fixed number of tasks, so that they are not merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = compared.repartition(tasks, "band").sortWithinPartitions("band", "paragraph").mapInArrow(_similar(similarity), "a long, b long")
     roots = connected_components(links)
     clustered = shared.select("paragraph", "rank").join(
         roots.withColumnRenamed("node", "paragraph"), "paragraph", "left"

@@ -17,6 +17,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_BYTES = mixed(np.arange(256))
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash for each run of ``width`` values, by its first position.
 
@@ -25,8 +28,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """
     if len(values) < width:
         return np.empty(0, np.uint64)
-    table = mixed(np.arange(256)) if values.dtype == np.uint8 else None
-    power = table[values] if table is not None else mixed(values)
+    power = _BYTES[values] if values.dtype == np.uint8 else mixed(values)
     factor, size = _BASE | np.uint64(1), 1
     joined, joined_size = None, 0
     with np.errstate(over="ignore"):

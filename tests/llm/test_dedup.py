@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from snaptally.llm import shingle_join
+from snaptally.llm import group_tables, shingle_join
 from snaptally.llm.components import connected_components
 from snaptally.llm.line_dedup import OPEN, SETTLED, _crossing_keys, drop_shared_lines, kept_text, shared_line_bitmaps
-from snaptally.llm.passage_dedup import repeated_passages
+from snaptally.llm.passage_dedup import Paragraphs, repeated_passages
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
 from snaptally.llm.shingle_join import close_pairs, drop_near_duplicates, similar_components
 from snaptally.llm.suffix_array import common_prefixes, suffix_array
@@ -150,6 +150,14 @@ def test_suffix_arrays_equal_plain_sorting():
             assert shared[at] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_hashes_known_for_a_group(monkeypatch):
+    hashes = np.random.default_rng(4).integers(-(1 << 63), 1 << 63, 3000)
+    tables = {("found", 1): {"hash": np.sort(hashes[:1000])}}
+    monkeypatch.setattr(group_tables, "for_group", lambda folder, group: tables.get((folder, group), {}))
+    assert group_tables.is_known("found", 1, hashes).tolist() == [True] * 1000 + [False] * 2000
+    assert not group_tables.is_known("found", 2, hashes).any()
+
+
 def removed_by_brute_force(rows, length=50):
     first, kept = {}, {}
     for doc_id, text in sorted(rows):
@@ -214,6 +222,12 @@ def test_passages_shared_by_distant_rows_of_one_partition(spark, small_batches):
     assert {i for i, n in removed.items() if n} == set(range(6, 12))
 
 
+def test_words_are_found_in_the_bytes():
+    for text in ("", " ", "one", " Zwölf  Wörter\n\there ", *(row[1] for row in ODD if row[1])):
+        starts, stops = Paragraphs(text).word_bytes()
+        assert [text.encode()[a:b] for a, b in zip(starts, stops)] == text.encode().split()
+
+
 def test_short_passages_are_removed_whole(spark):
     passages = [prose(700 + i, 25 + i) for i in range(36)]
     rows = [(i + at, f"{prose(i + at, 30)} {p} {prose(i + at + 300, 30)}") for i, p in enumerate(passages) for at in (0, 100)]
