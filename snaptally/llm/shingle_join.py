@@ -7,7 +7,9 @@ every document into every region. Regions are therefore found in two steps.
 First, single shingles act as pivots. In a fixed order of all shingles, a set's
 region is that of its first shingle. A set within distance r of it lacks at most
 a share r of its shingles, so its first shingle is among the first few of the
-other: each set is also placed into the regions of those.
+other: each set is also placed into the regions of those. The smaller of two
+similar sets shares even more of its own, so one of fewer shingles, its leading
+ones, is among them. Regions that lead no set are left out.
 
 Then each region is split by pivots among its members. Shingles are folded into
 a short vector of counts, whose own Jaccard distance is a metric too and never
@@ -137,7 +139,7 @@ def _placed(width: int, similarity: float, common):
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
         for batch in batches:
-            regions, counts = [], []
+            regions, leading, counts = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 size = len(shingles)
@@ -145,15 +147,18 @@ def _placed(width: int, similarity: float, common):
                 is_common = last[at] == shingles if len(last) else np.zeros(size, bool)
                 ordered = np.concatenate([shingles[~is_common], shingles[is_common]])
                 regions.append(ordered[: size - math.ceil(similarity * size - 1e-9) + 1].view(np.int64))
+                # A set of at least this size shares 2s / (1 + s) of these shingles or more.
+                leading.append(size - math.ceil(2 * similarity / (1 + similarity) * size - 1e-9) + 1)
                 counts.append(_count_vector(shingles).tobytes())
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
                     batch.column("version"),
                     pa.array(regions, pa.list_(pa.int64())),
+                    pa.array(leading, pa.int32()),
                     pa.array(counts, pa.binary()),
                 ],
-                names=["doc_id", "version", "regions", "counts"],
+                names=["doc_id", "version", "regions", "leading", "counts"],
             )
 
     return placed
@@ -360,9 +365,16 @@ def similar_components(
     )
     sketches = rows.mapInArrow(
         _placed(width, similarity, common),
-        T.StructType([*id_fields, T.StructField("regions", T.ArrayType(T.LongType())), T.StructField("counts", T.BinaryType())]),
+        T.StructType(
+            [
+                *id_fields,
+                T.StructField("regions", T.ArrayType(T.LongType())),
+                T.StructField("leading", T.IntegerType()),
+                T.StructField("counts", T.BinaryType()),
+            ]
+        ),
     )
-    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "counts"), "shingle_sketches")
+    sketches = saved(sketches.join(nodes, _is_first()).select("node", "regions", "leading", "counts"), "shingle_sketches")
     links = _links(rows, nodes, sketches, width, similarity)
 
     found = members.drop("frequent").distinct().join(nodes.select("set_key", "node"), "set_key", "left")
@@ -384,7 +396,8 @@ def _is_first() -> Column:
 def _links(rows: DataFrame, nodes: DataFrame, sketches: DataFrame, width: int, similarity: float) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) that are similar, enough of them to connect every component."""
     radius = 1 - similarity
-    places = sketches.select(F.explode("regions").alias("region"), "node")
+    places = sketches.select(F.posexplode("regions").alias("at", "region"), "node", "leading")
+    places = places.select("region", "node", (F.col("at") < F.col("leading")).alias("leads"))
     shared = places.repartition("region").sortWithinPartitions("region").mapInArrow(_shared_regions, "region long, node long")
     regions = saved(shared.join(sketches.select("node", "counts"), "node"), "shingle_regions")
     ordered = regions.repartition("region").sortWithinPartitions("region", "node")
@@ -424,19 +437,19 @@ def drop_near_duplicates(
 
 
 def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by region, those whose region has another row."""
+    """Of rows sorted by region, those whose region has another row and leads a set."""
     held = None
     for batch in _with_end(batches):
-        columns = [] if batch is None else [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node")]
+        columns = [] if batch is None else [batch.column(n).to_numpy(zero_copy_only=False) for n in ("region", "node", "leads")]
         if held is not None:
-            columns = [np.concatenate(p) for p in zip(held, columns)] if columns else held[:]
+            columns = [np.concatenate(p) for p in zip(held, columns)] if columns else held
         if not columns or not len(columns[0]):
             continue
-        region, node = columns
-        same = region[1:] == region[:-1]
-        again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        # The last row waits for the next batch, with a mate if it has one.
-        wait = len(region) if batch is None else len(region) - 1 - int(again[-1])
-        wait = max(wait, 0)
-        yield pa.record_batch([pa.array(region[:wait][again[:wait]]), pa.array(node[:wait][again[:wait]])], names=["region", "node"])
-        held = [region[wait:], node[wait:]]
+        region, node, leads = columns
+        starts = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
+        sizes = np.diff(np.append(starts, len(region)))
+        useful = np.repeat((sizes > 1) & np.logical_or.reduceat(leads, starts), sizes)
+        # The last region may go on in the next batch.
+        done = len(region) if batch is None else starts[-1]
+        yield pa.record_batch([pa.array(column[:done][useful[:done]]) for column in (region, node)], names=["region", "node"])
+        held = [column[done:] for column in columns]

@@ -113,6 +113,13 @@ def test_a_region_of_near_copies_gives_few_links():
     assert sorted(link["a"] for link in links) == list(range(1, 300))
 
 
+def test_regions_that_lead_no_set_are_left_out():
+    rows = [(1, 10, True), (2, 10, False), (2, 11, False), (3, 10, True), (3, 11, False), (3, 12, False), (4, 11, False), (4, 12, True)]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*part)], names=["region", "node", "leads"]) for part in (rows[:4], rows[4:])]
+    left = pa.Table.from_batches(shingle_join._shared_regions(iter(batches))).to_pylist()
+    assert [(r["region"], r["node"]) for r in left] == [(3, 10), (3, 11), (3, 12), (4, 11), (4, 12)]
+
+
 def test_large_families_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", 8)
     rng = random.Random(3)
