@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptally.llm.group_tables import by_group, for_group, is_in
-from snaptally.llm.suffix_array import common_prefixes, suffix_array
+from snaptally.llm.group_tables import by_group, for_group, is_known
+from snaptally.llm.suffix_array import begins_anew, suffix_array
 from snaptally.llm.tables import saved
 from snaptally.llm.text_windows import window_hashes, window_minima
 
@@ -102,10 +102,13 @@ def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(column) for column in rows[:, shared]], names=["hash", "group"])
 
 
-def _shared_pieces(text: np.ndarray, length: int, shared: dict[str, np.ndarray]):
+def _shared_pieces(text: np.ndarray, length: int, shared: str, group: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """First window, hash and bytes of each piece whose hash is among the shared ones."""
     begins, ends, hashes = cut_by_content(text, length)
-    for at in np.flatnonzero(is_in(shared.get("hash"), hashes.view(np.int64))):
-        yield int(begins[at]), int(hashes[at].view(np.int64)), text[begins[at] : ends[at] + length - 1].tobytes()
+    hashes = hashes.view(np.int64)
+    at = np.flatnonzero(is_known(shared, group, hashes))
+    begins, data = begins[at], text.tobytes()
+    return begins, hashes[at], [data[a:b] for a, b in zip(begins.tolist(), (ends[at] + length - 1).tolist())]
 
 
 def _pieces(length: int, copies: str, shared: str):
@@ -115,7 +118,8 @@ def _pieces(length: int, copies: str, shared: str):
             for group, version, rank, text in _texts(batch):
                 if _is_copy(copies, group, version, rank):
                     continue
-                for _, piece_hash, piece in _shared_pieces(_bytes(text), length, for_group(shared, group)):
+                _, hashes, parts = _shared_pieces(_bytes(text), length, shared, group)
+                for piece_hash, piece in zip(hashes.tolist(), parts):
                     known = found.setdefault((piece_hash, piece, group), [rank, False])
                     if known[0] != rank:
                         known[:] = min(known[0], rank), True
@@ -135,60 +139,60 @@ def _first_owners(pieces: list[bytes], ranks: np.ndarray, length: int) -> tuple[
     """
     # Byte 255 does not occur in UTF-8 and keeps the pieces apart.
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
-    sizes = np.array([len(p) + 1 for p in pieces])
-    of = np.repeat(np.arange(len(pieces)), sizes)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = place + length < sizes[of]
+    windows = np.fromiter(map(len, pieces), np.int64, len(pieces)) - length + 1
+    of = np.repeat(np.arange(len(pieces)), windows)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    # The window that starts at each byte of the text, if a whole one does.
+    window = np.full(len(text), -1, np.int32)
+    window[np.arange(len(of)) + of * length] = np.arange(len(of))
     order = suffix_array(text)
-    shared = common_prefixes(text, order)
-    order = order[whole[order]]
-    new = shared[order] < length
-    new[:1] = True
-    starts = np.flatnonzero(new)
-    least = np.minimum.reduceat(ranks[of[order]], starts)
-    first = np.empty(len(text), np.int64)
-    first[order] = np.repeat(least, np.diff(np.append(starts, len(order))))
-    return of[whole], place[whole], first[whole]
+    in_order = window[order]
+    order, in_order = order[in_order >= 0], in_order[in_order >= 0]
+    starts = np.flatnonzero(begins_anew(text, order, length))
+    least = np.minimum.reduceat(ranks[of[in_order]], starts)
+    first = np.empty(len(of), np.int64)
+    first[in_order] = np.repeat(least, np.diff(np.append(starts, len(order))))
+    return of, place, first
 
 
 def _repeats(length: int):
-    def find(rows: list[tuple]) -> pa.RecordBatch:
-        number: dict[bytes, int] = {}
-        of = np.array([number.setdefault(row[1], len(number)) for row in rows])
-        own = np.array([row[3] for row in rows])
-        ranks = np.full(len(number), LAST)
+    def find(rows: pa.Table) -> pa.RecordBatch:
+        distinct = rows.column("piece").combine_chunks().dictionary_encode()
+        pieces, of = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+        own, group, several = (rows.column(name).to_numpy() for name in ("rank", "group", "several"))
+        ranks = np.full(len(pieces), LAST)
         np.minimum.at(ranks, of, own)
-        piece, place, first = _first_owners(list(number), ranks, length)
+        piece, place, first = _first_owners(pieces, ranks, length)
         begins = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (first[1:] != first[:-1])))
         ends = np.append(begins[1:], len(piece))
         low, high = np.searchsorted(piece[begins], of), np.searchsorted(piece[begins], of, "right")
-        row = np.repeat(np.arange(len(rows)), high - low)
+        row = np.repeat(np.arange(len(of)), high - low)
         part = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(row))
-        useful = (first[begins[part]] < own[row]) | np.array([r[4] for r in rows], bool)[row]
+        useful = (first[begins[part]] < own[row]) | several[row]
         row, part = row[useful], part[useful]
         # Spark gives all its Python workers the same seed, so their hashes of bytes agree.
-        keys = np.array([hash(r[1]) for r in rows], np.int64)
-        columns = [
-            keys[row],
-            place[begins[part]],
-            place[ends[part] - 1] + length,
-            first[begins[part]],
-            np.array([r[2] for r in rows], np.int64)[row],
-        ]
+        keys = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        columns = [keys[of[row]], place[begins[part]], place[ends[part] - 1] + length, first[begins[part]], group[row]]
         return pa.record_batch([pa.array(c) for c in columns], names=["piece", "start", "end", "first", "group"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        waiting: list[pa.RecordBatch] = []
         size = 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_BYTES and row[0] != rows[-1][0]:
-                    yield find(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[1])
-        if rows:
-            yield find(rows)
+            waiting.append(batch)
+            size += batch.nbytes
+            if size < SHARD_BYTES:
+                continue
+            rows = pa.Table.from_batches(waiting)
+            hashes = batch.column("hash").to_numpy()
+            # The last hash may go on in the next batch.
+            last = len(rows) - len(hashes) + int(np.searchsorted(hashes, hashes[-1]))
+            if hashes[0] != hashes[-1] or (len(waiting) > 1 and waiting[-2].column("hash")[-1].as_py() != hashes[0]):
+                yield find(rows.slice(0, last))
+                waiting = [batch.slice(last - len(rows) + len(hashes))]
+                size = waiting[0].nbytes
+        if waiting and size:
+            yield find(pa.Table.from_batches(waiting))
 
     return repeats
 
@@ -204,13 +208,13 @@ def _cleaned(length: int, copies: str, shared: str, repeats: str):
                     removed[1:-1] = len(text) >= length
                 else:
                     known = for_group(repeats, group)
-                    pieces = list(_shared_pieces(text, length, for_group(shared, group))) if known else []
-                    keys = np.array([hash(piece) for _, _, piece in pieces], np.int64)
-                    low = np.searchsorted(known["piece"], keys) if pieces else keys
-                    count = np.searchsorted(known["piece"], keys, "right") - low if pieces else keys
-                    row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    begin = np.repeat(np.array([piece[0] for piece in pieces], np.int64), count) + 1
-                    if len(row):
+                    begins, _, pieces = _shared_pieces(text, length, shared, group) if known else (None, None, [])
+                    if pieces:
+                        keys = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+                        low = np.searchsorted(known["piece"], keys)
+                        count = np.searchsorted(known["piece"], keys, "right") - low
+                        row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                        begin = np.repeat(begins, count) + 1
                         earlier = known["first"][row] < rank
                         row, begin = row[earlier], begin[earlier]
                         for start, end in zip((begin + known["start"][row]).tolist(), (begin + known["end"][row]).tolist()):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+SMALL = np.uint16(512)
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of ``text`` (bytes) in lexicographic order.
@@ -25,6 +27,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induced(codes, small, leftmost[np.argsort(ranks)])[1:]
 
 
+def _index_type(count: int) -> type:
+    """The type for places among ``count``; the shorter one keeps more of them in the processor's cache."""
+    return np.int32 if count < 1 << 31 else np.int64
+
+
 def _small(codes: np.ndarray) -> np.ndarray:
     rises = np.append(codes[:-1] < codes[1:], True)
     differs = np.append(codes[:-1] != codes[1:], True)
@@ -38,10 +45,73 @@ def _induced(codes: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.n
     kinds = int(codes.max()) + 1
     sizes = np.bincount(codes, minlength=kinds)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    order = np.zeros(len(codes), np.int64)
+    order = np.zeros(len(codes), _index_type(len(codes)))
+    # The character before each suffix, raised by SMALL if the suffix from there is small.
+    before = np.roll(codes + np.where(small, SMALL, np.uint16(0)), 1)
+    before[0] = 2 * SMALL  # none
+
+    def place(suffixes: np.ndarray, first: np.ndarray, room: np.ndarray, step: int) -> None:
+        """Append to their buckets, which grow from ``room`` in direction ``step``."""
+        if not len(suffixes):
+            return
+        counts = np.bincount(first, minlength=kinds)
+        begins = room - step * (np.cumsum(counts) - counts)
+        order[np.repeat(begins, counts) + step * np.arange(len(first))] = suffixes[np.argsort(first, kind="stable")]
+        room += step * counts
+
+    def place_large_before(found: np.ndarray) -> None:
+        first = before[found]
+        large = first < SMALL
+        place(found[large] - 1, first[large], heads, 1)
+
+    def place_small_before(found: np.ndarray) -> None:
+        first = before[found]
+        small = (first >= SMALL) & (first < 2 * SMALL)
+        place(found[small] - 1, first[small] - SMALL, tails, -1)
+
+    by_first = leftmost[np.argsort(codes[leftmost], kind="stable")]
+    seeds = np.split(by_first, np.cumsum(np.bincount(codes[leftmost], minlength=kinds))[:-1])
+    heads, tails = starts[:-1].copy(), starts[1:] - 1
+    for bucket in np.flatnonzero(sizes).tolist():
+        at = starts[bucket]
+        while at < heads[bucket]:  # it grows while suffixes start with equal characters
+            large, at = order[at : heads[bucket]], heads[bucket]
+            place_large_before(large)
+        place_large_before(seeds[bucket])
+    for bucket in np.flatnonzero(sizes)[::-1].tolist():
+        at = starts[bucket + 1] - 1
+        while at > tails[bucket]:
+            found, at = order[tails[bucket] + 1 : at + 1][::-1], tails[bucket]
+            place_small_before(found)
+        place_small_before(order[starts[bucket] : heads[bucket]][::-1])
+    order[0] = len(codes) - 1
+    return order
+
+
+def _index_type(count: int) -> type:
+    """The type for places among ``count``; the shorter one keeps more of them in the processor's cache."""
+    return np.int32 if count < 1 << 31 else np.int64
+
+
+def _small(codes: np.ndarray) -> np.ndarray:
+    rises = np.append(codes[:-1] < codes[1:], True)
+    differs = np.append(codes[:-1] != codes[1:], True)
+    # Equal neighbours are of the kind of the next that differ.
+    at = np.where(differs, np.arange(len(codes)), len(codes))
+    return rises[np.minimum.accumulate(at[::-1])[::-1]]
+
+
+def _induced(codes: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """All suffixes in order, given the leftmost small ones in order."""
+    kinds = int(codes.max()) + 1
+    sizes = np.bincount(codes, minlength=kinds)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    order = np.zeros(len(codes), _index_type(len(codes)))
 
     def place(suffixes: np.ndarray, room: np.ndarray, step: int) -> None:
         """Append to their buckets, which grow from ``room`` in direction ``step``."""
+        if not len(suffixes):
+            return
         first = codes[suffixes]
         by_bucket = np.argsort(first, kind="stable")
         counts = np.bincount(first, minlength=kinds)
@@ -94,13 +164,54 @@ def _names(codes: np.ndarray, in_order: np.ndarray, leftmost: np.ndarray) -> np.
 
 
 def _ranks(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of ``names``: pairs of names get names, until all differ."""
-    step = 1
-    while len(names) and names.max() < len(names) - 1:
-        following = np.append(names[step:] + 1, np.zeros(min(step, len(names)), np.int64))
-        names = np.unique(names * (len(names) + 1) + following, return_inverse=True)[1]
+    """The order of the suffixes of ``names``.
+
+    A suffix ranks at the first place among those that begin alike. Only suffixes that
+    still share a rank are told apart, by the rank of what follows, twice as far each time.
+    """
+    count = len(names)
+    ranks = np.zeros(count, np.int64)
+    left, key, step = np.arange(count), names, 1
+    while len(left):
+        by_key = np.argsort(key)
+        left, key = left[by_key], key[by_key]
+        before = ranks[left]
+        alike = np.maximum.accumulate(np.where(np.append(True, before[1:] != before[:-1]), np.arange(len(left)), 0))
+        new = np.append(True, key[1:] != key[:-1])
+        begins = np.flatnonzero(new)
+        ranks[left] = np.repeat((before + np.arange(len(left)) - alike)[begins], np.diff(np.append(begins, len(left))))
+        left = left[~(new & np.append(new[1:], True))]
+        following = left + step
+        inside = following < count
+        key = ranks[left] * (count + 1)
+        key[inside] += ranks[following[inside]] + 1
         step *= 2
-    return names
+    return ranks
+
+
+def begins_anew(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes in ``order`` differ in their first ``length`` characters from the one before.
+
+    All must be that long. The last characters are compared first, as neighbours begin alike.
+    """
+    packed = _packed(text)
+    new = np.ones(len(order), bool)
+    same = np.arange(1, len(order))
+    for at in sorted({*range(0, length - 7, 8), max(length - 8, 0)}, reverse=True):
+        words = packed[order[same] + at] ^ packed[order[same - 1] + at]
+        if length < 8:
+            words <<= np.uint64(8 * (8 - length))
+        same = same[words == 0]
+    new[same] = False
+    return new
+
+
+def _packed(text: np.ndarray) -> np.ndarray:
+    """The eight characters from each place on in one number, the first in its lowest byte."""
+    packed = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    for width in (1, 2, 4):
+        packed = packed[:-width] | (packed[width:] << np.uint64(8 * width))
+    return packed
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -112,11 +223,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     count = len(text)
     if not count:
         return np.empty(0, np.int64)
-    previous = np.full(count, -1)
+    previous = np.full(count, -1, _index_type(count))
     previous[order[1:]] = order[:-1]
-    packed = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    for width in (1, 2, 4):
-        packed = packed[:-width] | (packed[width:] << np.uint64(8 * width))
+    packed = _packed(text)
     starts = np.arange(count)
     compared = (previous >= 0) & (
         (starts == 0) | (previous == 0) | (text[starts - 1] != text[np.maximum(previous - 1, 0)])

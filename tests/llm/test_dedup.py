@@ -12,7 +12,7 @@ from snaptally.llm.line_dedup import OPEN, SETTLED, _crossing_keys, drop_shared_
 from snaptally.llm.passage_dedup import Paragraphs, repeated_passages
 from snaptally.llm.repeated_strings import repeated_spans, without_spans
 from snaptally.llm.shingle_join import close_pairs, drop_near_duplicates, similar_components
-from snaptally.llm.suffix_array import common_prefixes, suffix_array
+from snaptally.llm.suffix_array import begins_anew, common_prefixes, suffix_array
 
 from .texts import ODD, frame, prose
 
@@ -157,6 +157,17 @@ def test_suffix_arrays_equal_plain_sorting():
             assert shared[at] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+@pytest.mark.parametrize("length", [3, 8, 13, 50])
+def test_neighbours_in_order_that_begin_alike(length):
+    rng = random.Random(length)
+    text = bytes(rng.choice(b"ab") for _ in range(40)) * 3 + bytes(rng.choice(b"ab\xff") for _ in range(200))
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data)
+    order = order[order <= len(text) - length]
+    begins = [text[at : at + length] for at in order]
+    assert begins_anew(data, order, length).tolist() == [True, *(a != b for a, b in zip(begins, begins[1:]))]
+
+
 def test_hashes_known_for_a_group(monkeypatch):
     hashes = np.random.default_rng(4).integers(-(1 << 63), 1 << 63, 3000)
     tables = {("found", 1): {"hash": np.sort(hashes[:1000])}}
