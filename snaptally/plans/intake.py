Parse each delivery once when typed rows are made (project_event_rows)

Symptom: project_event_rows spent nearly all of its time on the CPU, after the shuffle, to turn 170,000 small JSON payloads into rows.
Evidence: The filter on the accepted rows held the JSON parser 66 times, because Spark moves a filter below the columns it reads and copies their expressions into it. The stage after the shuffle took 80 task seconds.
Fix: table_rows now yields one row or none per delivery instead of filtering afterwards, so the payload is parsed and converted once. Rows, columns and checks are the same.
Effect: at 1 GB of input CPU 1250 -> 330 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 94 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6343 -> 1060 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 258 -> 42 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1282 -> 381 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 95 -> 20 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -125,10 +125,10 @@ def table_rows(validated: DataFrame, entity: str, extra: tuple[str, ...] = ()) -
     """Typed rows of the entity's table, for deliveries the table accepts,
     after (source, seq) and before any ``extra`` delivery columns."""
     spec = SPECS[entity]
-    # The entity's own verdicts only: the same rows as ``table_ok``, with a far
-    # smaller filter expression than the CASE over every entity.
-    accepted = validated.where((F.col("entity") == entity) & spec.table_ok())
-    return accepted.select("source", "seq", *spec.row(F.col("createdAt")), *extra)
+    row = F.struct("source", "seq", *spec.row(F.col("createdAt")), *extra)
+    # One row or none for each delivery. A filter on the verdicts would parse the
+    # payload anew for every field they check, as Spark moves filters below the parsing.
+    return validated.where(F.col("entity") == entity).select(F.inline(F.when(spec.table_ok(), F.array(row))))
 
 
 def archive_rows(validated: DataFrame, tz: str = "UTC") -> DataFrame:

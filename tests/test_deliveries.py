@@ -140,6 +140,20 @@ def test_event_rows_convert_times_and_text(spark, landed):
     assert 4 not in rows and 5 not in rows and 6 not in rows and 16 not in rows
 
 
+def test_event_rows_are_checked_without_parsing_again(spark, landed):
+    plan = intake.project_event_rows(spark, landed)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "parseJson" in line]
+    assert parsing and not any("Filter" in line for line in parsing)
+
+
+def test_event_rows_of_empty_and_missing_payloads(spark, tmp_path):
+    rows = [("events", "s", 1, "{}", T0), ("events", "s", 1, "{}", T0), ("events", "s", 2, None, T0), ("users", "s", 3, "{}", T0)]
+    schema = "entity string, source string, seq long, payload string, createdAt timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/intake_records.parquet")
+    got = [tuple(r) for r in intake.project_event_rows(spark, str(tmp_path)).collect()]
+    assert got == [("s", 1, None, None, T0, None, None, None)]
+
+
 def test_resource_and_user_rows(spark, landed):
     res = {r["seq"]: r for r in intake.project_resource_rows(spark, landed).collect()}
     assert res[1]["promotion"] is True and res[1]["resourceName"] == " A|b "
