@@ -99,6 +99,24 @@ def test_stores_are_compared_by_what_they_hold(spark, request, folder, scratch):
     assert now["categories", lost][1] == 0 and now.keys() - got.keys() <= {("categories", lost)}
 
 
+def test_stores_with_missing_ids_and_days_are_counted_together(spark, scratch):
+    def write(rows, schema, *path):
+        frame = spark.createDataFrame(rows, schema).coalesce(1)
+        frame.write.format("json" if path[0] == stores.ARCHIVE else "parquet").save(stores.store_path(scratch, *path))
+
+    one, two = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
+    seen = [("users", "a", one), ("users", "a", one), ("users", "a", two), ("users", None, one), ("users", "b", one), ("users", "c", None)]
+    write(seen, "entity string, id string, createdAt timestamp_ntz", stores.DOCUMENTS)
+    archived = [("users", "a", one.date()), ("users", "b", one.date()), ("users", "d", one.date())]
+    write(archived, "entity string, id string, day date", stores.ARCHIVE)
+    write([("a",), ("a",), ("a",), (None,), ("b",)], "userId string", stores.TABLES, "users")
+
+    found = reconciliation.compare_stores(spark, scratch)
+    # One shuffle counts the days of all stores, another the records.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert report(found) == {("users", "a"): (3, 3, 2, 1), ("users", None): (1, 1, 1, 0), ("users", "c"): (1, 0, 0, 0)}
+
+
 # Made-up payloads that name user 7, and some that do not.
 NAMING_7 = ['{"userId": "7"}', '[{"userId":7}]', '{"userId" : 7, "userId": "8"}', '{"a": {"userId":\t"7"', '{"userId":7', '{"userId":"\\u0037"}']
 OTHERS = ['{"userId": 77}', '{"userId": "7 "}', '{"userId": 7.5}', '{"id": "7"}', '{"a": "\\"userId\\": 7"}', "", '{"userId": null}']
