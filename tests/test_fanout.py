@@ -7,9 +7,10 @@ import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaptally.plans import intake
-from snaptally.streaming.ingest import AllStoresFailed, ingest_batch
+from snaptally.streaming.ingest import AllStoresFailed, _unknown, ingest_batch
 
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 SCHEMA = "entity string, source string, seq long, payload string, createdAt timestamp_ntz"
@@ -59,3 +60,15 @@ def test_all_stores_failing_raises_after_writing_receipts(spark, tmp_path):
     receipt = spark.read.parquet(str(out / "receipts")).first()
     assert receipt["status"] == 500
     assert Path(out / "dead_letters").exists()
+
+
+def test_only_later_batches_are_read_to_find_known_deliveries(spark, tmp_path):
+    out = str(tmp_path)
+    # Made-up deliveries; one has no source, so it can't be recognised.
+    batch = spark.createDataFrame([("events", s, 1, '{"eventId":"e1"}', T0) for s in ("s", None)], SCHEMA)
+    unreadable = batch.withColumn("createdAt", F.raise_error(F.lit("it was read")).cast("timestamp_ntz"))
+    _unknown(unreadable, 0, out)
+    ingest_batch(batch, 0, out)
+    _unknown(unreadable, 0, out)
+    assert _unknown(batch, 0, out).count() == 2
+    assert [r["source"] for r in _unknown(batch, 1, out).collect()] == [None]
