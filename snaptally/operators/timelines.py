@@ -18,8 +18,10 @@ def last_before(rows: DataFrame, key: str, time: str, value: str, into: str, tie
     Rows with a null ``key`` are left out.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    average = keyed.agg(F.count(F.lit(1)).alias("n")).select(F.floor(F.col("n") / MAX_BUSY_KEYS)).scalar()
-    busy = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > average)
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # The total is summed from the same counts, so that Spark makes them once for both.
+    average = counts.agg(F.sum("_rows").alias("n")).select(F.floor(F.col("n") / MAX_BUSY_KEYS)).scalar()
+    busy = counts.where(F.col("_rows") > average)
     hour = F.date_trunc("hour", time).cast("timestamp_ntz")
     sliced = keyed.join(F.broadcast(busy), key, "left").withColumn("_hour", F.when(F.col("_rows").isNotNull(), hour))
     order = [time, *tie]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -98,6 +99,15 @@ def test_a_busy_resource_is_spread_over_hours(spark, scratch):
     assert "hashpartitioning(resourceId" in plan and "_hour" in plan.split("hashpartitioning(resourceId", 1)[1][:40]
 
 
+def test_rows_of_a_key_are_counted_once(spark, scratch):
+    root = write_tables(spark, scratch, resource_events=made_up_events(6, 2000))
+    events = spark.read.parquet(f"{root}/resource_events.parquet")
+    found = last_before(events, "resourceId", "eventProcessingTime", "eventId", "found")
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[[^]]*\], Exchange hashpartitioning\(resourceId", plan)
+
+
 def test_transitions_equal_a_loop(spark, scratch):
     events = made_up_events(7, 4000)
     root = write_tables(spark, scratch, resource_events=events + events[:50])
