@@ -121,8 +121,8 @@ def _write_facts(placed: DataFrame, path: str) -> None:
         *[f"version.{c}" for c in ("resourceName", "categoryId", "categoryName", "providerId", "promotion")],
         processing_day().alias("day"),
     )
-    # Each task writes one or two days, instead of a file for every day.
-    write_new_table(facts.repartitionByRange("day", "eventId"), path, ("day",))
+    # Each task writes a few days, instead of a file for every day; large days are split.
+    write_new_table(facts.hint("rebalance", "day"), path, ("day",))
 
 
 def read_facts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_facts_take_the_version_in_force(spark, scratch):
     assert facts.read_quarantine(spark, f"{scratch}/out").count() == sum(reasons.values())
 
 
+def test_facts_are_split_by_day_without_sampling_them_first(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(facts, "write_new_table", lambda df, *where: written.append(df))
+    version = "struct<resourceName: string, categoryId: string, providerId: string, promotion: boolean, categoryName: string>"
+    facts._write_facts(spark.createDataFrame([], f"{TABLES['resource_events'].simpleString()[7:-1]}, version {version}"), "")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
 def test_a_busy_resource_is_spread_over_hours(spark, scratch):
     root = write_tables(spark, scratch, resource_events=made_up_events(5, 5000))
     events = spark.read.parquet(f"{root}/resource_events.parquet").withColumn("value", F.col("eventId"))
